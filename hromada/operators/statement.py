@@ -171,9 +171,14 @@ def fiscal_table(income_current: DataFrame, expense_current: DataFrame, budget_c
     Columns: city, rep_period, fund_typ, one column per level-1 label,
     unclassified, total_revenues, current_surplus.
     """
+    return fiscal_from_lines(ledger_lines(income_current, expense_current), budget_codes, book, funds, spec)
+
+
+def fiscal_from_lines(lines: DataFrame, budget_codes: DataFrame, book: RuleBook,
+                      funds: tuple[str, ...] = ("T",), spec: IndicatorSpec = DEFAULT_SPEC) -> DataFrame:
+    """As :func:`fiscal_table`, from current lines already in ledger shape."""
     labels = statement_labels(book, 1)
-    parts = city_parts(label_parts(ledger_lines(income_current, expense_current), book, 1, funds),
-                       budget_codes)
+    parts = city_parts(label_parts(lines, book, 1, funds), budget_codes)
     dec = with_indicators(wide_values(parts, labels), labels, spec)
     value_cols = [snake(lb) for lb in labels] + [UNCLASSIFIED, "total_revenues", "current_surplus"]
     return in_millions(dec, value_cols)

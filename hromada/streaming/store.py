@@ -1,0 +1,172 @@
+"""Stored tables that incremental and streaming jobs update in place.
+
+``LineStore`` keeps the current version of every ledger line. It is
+partitioned by period and by a hash bucket of the budget code, so merging a
+load (normally one budget-month) rewrites only the few partitions the load
+touches. A merge unions the touched partitions with the incoming rows, keeps
+the newest version of each line, materialises that through a checkpoint (so
+the write never reads the folder it replaces) and overwrites just those
+partitions. The pick is a total order, so merging is idempotent and the result
+does not depend on the order or grouping of loads.
+
+``IndicatorStore`` holds the fiscal indicators partitioned by period and
+replaces only the community-months a batch touched.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from hromada.operators.dims import bounded_broadcast
+from hromada.session import checkpoint_root
+
+BUCKET = "_bucket"
+# At most this many (period, bucket) partitions are addressed by one merge.
+MAX_TOUCHED_PARTITIONS = 200_000
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS")) or (
+        fs.exists(jpath) and len(fs.listStatus(jpath)) > 0
+    )
+
+
+def partition_filter(touched: list, columns: tuple[str, ...]) -> Column:
+    """A predicate on partition columns selecting exactly ``touched`` tuples."""
+    cond = F.lit(False)
+    for values in touched:
+        term = F.lit(True)
+        for c, v in zip(columns, values):
+            term = term & (F.col(c) == F.lit(v))
+        cond = cond | term
+    return cond
+
+
+def touched_partitions(batch: DataFrame, columns: tuple[str, ...]) -> list:
+    rows = batch.select(*columns).distinct().limit(MAX_TOUCHED_PARTITIONS + 1).collect()
+    if len(rows) > MAX_TOUCHED_PARTITIONS:
+        raise ValueError("a single merge touches too many partitions; use smaller batches")
+    return [tuple(r) for r in rows]
+
+
+class LineStore:
+    """Current version of each line, stored at ``path``."""
+
+    def __init__(self, spark: SparkSession, path: str, key: list[str], order: list[Column],
+                 schema: T.StructType, n_buckets: int = 16):
+        self.spark = spark
+        self.path = path
+        self.key = key
+        self.order = order
+        self.schema = schema
+        self.n_buckets = n_buckets
+        checkpoint_root(spark)
+
+    def bucket(self) -> Column:
+        return F.pmod(F.xxhash64("cod_budget"), F.lit(self.n_buckets)).cast("int")
+
+    def exists(self) -> bool:
+        return _exists(self.spark, self.path)
+
+    def read(self) -> DataFrame:
+        cols = self.schema.fieldNames()
+        if not self.exists():
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.parquet(self.path).select(*cols)
+
+    def read_partitions(self, touched: list) -> DataFrame:
+        if not self.exists() or not touched:
+            return self.spark.createDataFrame([], self.schema).withColumn(BUCKET, F.lit(0))
+        df = self.spark.read.parquet(self.path)
+        return df.where(partition_filter(touched, ("rep_period", BUCKET))).select(
+            *self.schema.fieldNames(), BUCKET)
+
+    def read_partitions_for_periods(self, periods: list) -> DataFrame:
+        """Current rows of whole periods (all buckets), pruned to those partitions."""
+        if not self.exists() or not periods:
+            return self.spark.createDataFrame([], self.schema)
+        return (
+            self.spark.read.parquet(self.path).where(F.col("rep_period").isin(periods))
+            .select(*self.schema.fieldNames())
+        )
+
+    def merge(self, batch: DataFrame) -> list:
+        """Merge rows (store schema, valid periods) into the store.
+
+        Returns the touched (rep_period, bucket) partitions.
+        """
+        incoming = batch.select(*self.schema.fieldNames()).withColumn(BUCKET, self.bucket())
+        touched = touched_partitions(incoming, ("rep_period", BUCKET))
+        if not touched:
+            return touched
+        combined = self.read_partitions(touched).unionByName(incoming)
+        w = Window.partitionBy(*self.key).orderBy(*self.order)
+        newest = (
+            combined.withColumn("_v", F.row_number().over(w)).where(F.col("_v") == 1).drop("_v")
+            .checkpoint()
+        )
+        (
+            newest.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            .partitionBy("rep_period", BUCKET).parquet(self.path)
+        )
+        return touched
+
+
+class KeyedTable:
+    """Rows with a key, stored partitioned by one column; upserts rewrite only
+    the partitions they touch."""
+
+    def __init__(self, spark: SparkSession, path: str, partition: str):
+        self.spark = spark
+        self.path = path
+        self.partition = partition
+
+    def exists(self) -> bool:
+        return _exists(self.spark, self.path)
+
+    def read(self) -> DataFrame:
+        return self.spark.read.parquet(self.path)
+
+    def upsert(self, fresh: DataFrame, columns: list[str], touched: DataFrame | None = None,
+               touched_key: list[str] | None = None) -> None:
+        """Replace every stored row whose ``touched_key`` appears in ``touched``
+        by the rows of ``fresh`` (which carries ``self.partition``).
+
+        ``touched`` defaults to ``fresh`` itself; it must carry the partition
+        column so that only those partitions are read and rewritten.
+        """
+        touched = fresh if touched is None else touched
+        touched_key = touched_key or [c for c in columns if c in touched.columns]
+        parts = [p for (p,) in touched_partitions(touched, (self.partition,))]
+        if not parts:
+            return
+        if self.exists():
+            keys = touched.select(*touched_key).distinct()
+            old = (
+                self.read().where(F.col(self.partition).isin(parts)).select(*columns)
+                .join(bounded_broadcast(keys), touched_key, "left_anti")
+            )
+            rows = old.unionByName(fresh.select(*columns))
+        else:
+            rows = fresh.select(*columns)
+        rows = rows.checkpoint()
+        (
+            rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            .partitionBy(self.partition).parquet(self.path)
+        )
+
+
+class IndicatorStore(KeyedTable):
+    """Per-community monthly indicators, stored partitioned by period."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path, "rep_period")
+
+    def upsert(self, fresh: DataFrame, touched: DataFrame, columns: list[str]) -> None:
+        """Replace the rows of the touched (city, rep_period) pairs by ``fresh``."""
+        super().upsert(fresh, columns, touched.select("city", "rep_period"), ["city", "rep_period"])
