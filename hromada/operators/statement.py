@@ -56,8 +56,9 @@ def ledger_lines(income_current: DataFrame, expense_current: DataFrame) -> DataF
     return inc.unionByName(exp)
 
 
-def signed_amount(side: Column = F.col("side"), amount: Column = F.col("fakt_amt")) -> Column:
-    return F.when(side == "EXP", -amount).otherwise(amount)
+def signed_amount(side: str = "side", amount: str = "fakt_amt") -> Column:
+    """Income as published, expense negated."""
+    return F.when(F.col(side) == "EXP", -F.col(amount)).otherwise(F.col(amount))
 
 
 def label_parts(lines: DataFrame, book: RuleBook, level: int = 1,

@@ -12,7 +12,7 @@ def write_partitioned(df: DataFrame, path: str, partition_by: str = "year") -> N
     partition overwrite) and leaves the others, so the job is idempotent.
     """
     (
-        df.write.mode("overwrite")
+        df.repartition(partition_by).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition_by)
         .parquet(path)

@@ -11,18 +11,16 @@ nothing because every step is idempotent.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hromada.operators.ingest import version_order
+from hromada.operators.ingest import quarantine, valid_rows, version_order
 from hromada.plans.statements import FISCAL_COLUMNS
 from hromada.plans.tables import Tables
 from hromada.session import new_work_dir
 from hromada.sources.feeds import FEEDS
 from hromada.streaming.maintain import StatementMaintainer, raw_ledger
-from hromada.streaming.store import LineStore, _exists
+from hromada.streaming.store import LineStore, _exists, write_clustered
 
 # Upper bound on the number of batches one run plans (calendar units of load time).
 MAX_BATCHES = 100_000
@@ -79,19 +77,14 @@ def merge_revisions(spark: SparkSession, base_dir: str, table: str, state_dir: s
     schema = Tables(spark, base_dir).valid(table).schema
     store = LineStore(spark, f"{state}/current", feed.line_key, version_order(feed), schema)
     log = CommitLog(spark, f"{state}/commits")
-    from hromada.operators.ingest import quarantine, valid_rows
-
     after = log.watermark()
     for n, start in enumerate(plan_batches(raw, batch_unit, after)):
         if max_batches is not None and n >= max_batches:
             break
         batch = _in_batch(raw, batch_unit, start, after).checkpoint()
         batch_id = start.isoformat()
-        (
-            quarantine(batch).withColumn("batch_id", F.lit(batch_id))
-            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id").parquet(f"{state}/quarantine")
-        )
+        write_clustered(quarantine(batch).withColumn("batch_id", F.lit(batch_id)),
+                        f"{state}/quarantine", ["batch_id"])
         store.merge(valid_rows(batch, feed))
         log.commit(batch_id, batch.agg(F.max("loaded_at")).first()[0])
     return store.read()
@@ -99,16 +92,16 @@ def merge_revisions(spark: SparkSession, base_dir: str, table: str, state_dir: s
 
 def merge_income_revisions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stored current income lines after merging every load."""
-    return merge_revisions(spark, base_dir, "income_lines")
+    return merge_revisions(spark, base_dir, "income_lines", batch_unit="year")
 
 
 def merge_expense_revisions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stored current expense lines after merging every load."""
-    return merge_revisions(spark, base_dir, "expense_lines")
+    return merge_revisions(spark, base_dir, "expense_lines", batch_unit="year")
 
 
 def incremental_statement_refresh(spark: SparkSession, base_dir: str, state_dir: str | None = None,
-                                  batch_unit: str = "quarter", max_batches: int | None = None) -> DataFrame:
+                                  batch_unit: str = "year", max_batches: int | None = None) -> DataFrame:
     """Fiscal indicators kept current by processing only loads after the last commit.
 
     Each batch recomputes only the community-months it touches. Stopping after
@@ -129,6 +122,3 @@ def incremental_statement_refresh(spark: SparkSession, base_dir: str, state_dir:
         log.commit(start.isoformat(), batch.agg(F.max("loaded_at")).first()[0])
     return keeper.result()
 
-
-def union_all(frames: list[DataFrame]) -> DataFrame:
-    return reduce(lambda a, b: a.unionByName(b), frames)

@@ -25,7 +25,7 @@ from hromada.operators.classify import RuleBook
 from hromada.operators.dims import bounded_broadcast
 from hromada.operators.statement import fiscal_from_lines
 from hromada.sources.feeds import EXPENSE, INCOME, MONEY
-from hromada.streaming.store import IndicatorStore, LineStore
+from hromada.streaming.store import IndicatorStore, LineStore, write_clustered
 
 LINE_SCHEMA = T.StructType([
     T.StructField("side", T.StringType()),
@@ -38,11 +38,15 @@ LINE_SCHEMA = T.StructType([
     T.StructField("loaded_at", T.TimestampType()),
 ])
 LINE_KEY = ["side", "cod_budget", "rep_period", "fund_typ", "code"]
-LINE_ORDER = [
-    F.col("loaded_at").desc_nulls_last(),
-    F.col("fakt_amt").desc_nulls_last(),
-    F.col("zat_amt").desc_nulls_last(),
-]
+
+
+def line_order() -> list:
+    """Newest version first, then the largest amounts."""
+    return [
+        F.col("loaded_at").desc_nulls_last(),
+        F.col("fakt_amt").desc_nulls_last(),
+        F.col("zat_amt").desc_nulls_last(),
+    ]
 
 
 def raw_ledger(income_raw: DataFrame, expense_raw: DataFrame) -> DataFrame:
@@ -65,7 +69,7 @@ class StatementMaintainer:
         self.budget_codes = budget_codes
         self.book = book
         self.columns = columns
-        self.lines = LineStore(spark, f"{self.state_dir}/lines", LINE_KEY, LINE_ORDER, LINE_SCHEMA, n_buckets)
+        self.lines = LineStore(spark, f"{self.state_dir}/lines", LINE_KEY, line_order(), LINE_SCHEMA, n_buckets)
         self.indicators = IndicatorStore(spark, f"{self.state_dir}/indicators")
         self.quarantine_path = f"{self.state_dir}/quarantine"
 
@@ -76,10 +80,7 @@ class StatementMaintainer:
         }).checkpoint()
         bad = parsed.where(F.col("_period").isNull()).select(
             *batch.columns, F.col("_problem").alias("reason"), F.lit(str(batch_id)).alias("batch_id"))
-        (
-            bad.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id").parquet(self.quarantine_path)
-        )
+        write_clustered(bad, self.quarantine_path, ["batch_id"])
         valid = parsed.where(F.col("_period").isNotNull()).select(
             *[F.col("_period").alias("rep_period") if c == "rep_period" else F.col(c)
               for c in LINE_SCHEMA.fieldNames()]

@@ -36,6 +36,23 @@ def _exists(spark: SparkSession, path: str) -> bool:
     )
 
 
+def write_clustered(df: DataFrame, path: str, partition_by: list[str],
+                    max_records_per_file: int = 5_000_000) -> None:
+    """Overwrite the partitions present in ``df``, one file set per partition.
+
+    Rows are first clustered by the partition columns so that each partition
+    folder is written by one task (split into files of at most
+    ``max_records_per_file`` rows), instead of every task writing a small file
+    into every folder.
+    """
+    (
+        df.repartition(*partition_by).write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .option("maxRecordsPerFile", max_records_per_file)
+        .partitionBy(*partition_by).parquet(path)
+    )
+
+
 def partition_filter(touched: list, columns: tuple[str, ...]) -> Column:
     """A predicate on partition columns selecting exactly ``touched`` tuples."""
     cond = F.lit(False)
@@ -110,10 +127,7 @@ class LineStore:
             combined.withColumn("_v", F.row_number().over(w)).where(F.col("_v") == 1).drop("_v")
             .checkpoint()
         )
-        (
-            newest.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            .partitionBy("rep_period", BUCKET).parquet(self.path)
-        )
+        write_clustered(newest, self.path, ["rep_period", BUCKET])
         return touched
 
 
@@ -154,11 +168,7 @@ class KeyedTable:
             rows = old.unionByName(fresh.select(*columns))
         else:
             rows = fresh.select(*columns)
-        rows = rows.checkpoint()
-        (
-            rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            .partitionBy(self.partition).parquet(self.path)
-        )
+        write_clustered(rows.checkpoint(), self.path, [self.partition])
 
 
 class IndicatorStore(KeyedTable):
