@@ -3,7 +3,8 @@
 Each ``<report>.sql`` file is written against views named after the tables
 (income_lines, expense_lines, budget_codes, code_ranges, ...) and returns the
 report's columns. A file may include another report's SQL as a subquery by
-writing ``{{other_report}}``. The test suite runs the SQL in DuckDB and
+writing ``{{other_report}}``; files starting with ``_`` are shared parts,
+not reports. The test suite runs the SQL in DuckDB and
 compares it with the Spark report.
 """
 
@@ -30,5 +31,5 @@ def load_all() -> dict[str, str]:
     return {
         p.name[: -len(".sql")]: load(p.name[: -len(".sql")])
         for p in resources.files(__name__).iterdir()
-        if p.name.endswith(".sql")
+        if p.name.endswith(".sql") and not p.name.startswith("_")
     }
