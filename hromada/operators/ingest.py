@@ -49,12 +49,20 @@ def valid_rows(raw: DataFrame, feed: Feed) -> DataFrame:
 
 
 def version_order(feed: Feed) -> list:
-    """Newest version first; then largest amount; then every other column."""
-    rest = [c for c in feed.columns if c not in (*feed.line_key, "loaded_at", "fakt_amt")]
+    """Newest version first; then the largest executed amount (NULL last); then
+    the other amounts in feed order, the percentage and the name.
+
+    Amounts come before the name so that the order restricted to
+    (loaded_at, fakt_amt, zat_amt) is a prefix of this one: a narrow dedup
+    over those columns picks the same amounts as the full one.
+    """
+    amounts = [a for a in feed.amounts if a != "fakt_amt"]
     return [
         F.col("loaded_at").desc_nulls_last(),
         F.col("fakt_amt").desc_nulls_last(),
-        *[F.col(c).desc_nulls_last() for c in rest],
+        *[F.col(a).desc_nulls_last() for a in amounts],
+        F.col("done_corr_year_pct").desc_nulls_last(),
+        F.col(feed.name).desc_nulls_last(),
     ]
 
 
@@ -73,15 +81,28 @@ def ingest(raw: DataFrame, feed: Feed) -> DataFrame:
     return current_rows(valid_rows(raw, feed), feed)
 
 
-def ledger_view(current: DataFrame, feed: Feed) -> DataFrame:
-    """Current rows in the shared ledger shape used by the statements.
+def current_amounts(raw: DataFrame, feed: Feed) -> DataFrame:
+    """Current version of each line, narrowed to what statements need.
 
-    Columns: side, cod_budget, rep_period, fund_typ, code, fakt_amt, zat_amt.
+    Columns: cod_budget, rep_period (date), fund_typ, code, fakt_amt, zat_amt,
+    loaded_at. Only these columns are read and shuffled, and the pick orders by
+    (loaded_at, fakt_amt, zat_amt), a prefix of :func:`version_order`, so the
+    amounts equal those of the full current row.
     """
-    side = feed.side or feed.table
-    return current.select(
-        F.lit(side).alias("side"),
-        "cod_budget", "rep_period", "fund_typ",
+    narrow = raw.select(
+        "cod_budget",
+        parse_period(F.col("rep_period")).alias("rep_period"),
+        "fund_typ",
         F.col(feed.code).alias("code"),
-        "fakt_amt", "zat_amt",
+        "fakt_amt", "zat_amt", "loaded_at",
+    ).where(F.col("rep_period").isNotNull())
+    w = Window.partitionBy("cod_budget", "rep_period", "fund_typ", "code").orderBy(
+        F.col("loaded_at").desc_nulls_last(),
+        F.col("fakt_amt").desc_nulls_last(),
+        F.col("zat_amt").desc_nulls_last(),
+    )
+    return (
+        narrow.withColumn("_version", F.row_number().over(w))
+        .where(F.col("_version") == 1)
+        .drop("_version")
     )

@@ -18,27 +18,37 @@ from hromada.operators.ingest import valid_rows, version_order
 from hromada.sources.feeds import Feed
 
 
-def duplicate_line_report(raw: DataFrame, current: DataFrame, feed: Feed) -> DataFrame:
-    """Copies, invalid periods, superseded versions and current lines of one feed."""
-    parsed = raw.withColumn("_period", parse_period(F.col("rep_period")))
+def duplicate_line_report(raw: DataFrame, feed: Feed) -> DataFrame:
+    """Copies, invalid periods, superseded versions and current lines of one feed.
+
+    One ``distinct`` (all columns, NULLs equal) gives the copies; one window
+    over its valid rows, partitioned by line, gives both the versions older
+    than their line's latest load and the number of lines.
+    """
     tag = F.lit(feed.table).alias("feed")
+    parsed = raw.withColumn("_period", parse_period(F.col("rep_period")))
     counts = parsed.groupBy(tag).agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.count(F.when(F.col("_period").isNull(), 1)).alias("n_invalid_period"),
     )
-    n_distinct = raw.distinct().groupBy(tag).agg(F.count(F.lit(1)).alias("n_distinct"))
-    distinct_valid = parsed.where(F.col("_period").isNotNull()).distinct()
+    distinct_rows = parsed.distinct()
     line = Window.partitionBy("cod_budget", "_period", "fund_typ", feed.code)
-    superseded = (
-        distinct_valid.withColumn("_latest", F.max("loaded_at").over(line))
-        .groupBy(tag)
-        .agg(F.count(F.when(F.col("loaded_at") < F.col("_latest"), 1)).alias("n_superseded"))
+    first_of_line = line.orderBy(F.col("loaded_at").desc())
+    versions = (
+        distinct_rows.where(F.col("_period").isNotNull())
+        .withColumns({
+            "_latest": F.max("loaded_at").over(line),
+            "_n": F.row_number().over(first_of_line),
+        })
+    )
+    per_valid = versions.groupBy(tag).agg(
+        F.count(F.when(F.col("loaded_at") < F.col("_latest"), 1)).alias("n_superseded"),
+        F.count(F.when(F.col("_n") == 1, 1)).alias("n_current"),
     )
-    n_current = current.groupBy(tag).agg(F.count(F.lit(1)).alias("n_current"))
+    n_distinct = distinct_rows.groupBy(tag).agg(F.count(F.lit(1)).alias("n_distinct"))
     # Each part is one row per feed; they meet on the feed name.
     return (
-        counts.join(n_distinct, "feed", "left").join(superseded, "feed", "left")
-        .join(n_current, "feed", "left")
+        counts.join(n_distinct, "feed", "left").join(per_valid, "feed", "left")
         .select(
             "feed",
             "n_rows",

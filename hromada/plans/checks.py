@@ -20,7 +20,7 @@ def _union(frames: list[DataFrame]) -> DataFrame:
 def duplicate_line_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Copies, bad periods, superseded versions and current lines per feed."""
     t = Tables(spark, base_dir)
-    return _union([q.duplicate_line_report(t.raw(n), t.current(n), f) for n, f in FEEDS.items()])
+    return _union([q.duplicate_line_report(t.raw(n), f) for n, f in FEEDS.items()])
 
 
 def unmatched_budget_codes(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -11,10 +11,22 @@ from hromada.operators.classify import snake
 from hromada.operators.statement import UNCLASSIFIED
 from hromada.operators.waterfall import surplus_waterfall as build_waterfall
 from hromada.plans.tables import Tables
+from hromada.session import checkpoint_root
 
 
-def _fiscal(spark: SparkSession, base_dir: str) -> DataFrame:
-    return Tables(spark, base_dir).fiscal().drop("fund_typ")
+def _fiscal(spark: SparkSession, base_dir: str, reused: bool = False) -> DataFrame:
+    """The fiscal table; ``reused`` materialises it once through a checkpoint.
+
+    Reports that read the table several times (the waterfall reads it three
+    times with different filters, which defeats exchange reuse) would
+    otherwise rerun the whole ledger pipeline per reference. The table is one
+    row per community and month, so the checkpoint is small.
+    """
+    fiscal = Tables(spark, base_dir).fiscal().drop("fund_typ")
+    if reused:
+        checkpoint_root(spark)
+        return fiscal.checkpoint()
+    return fiscal
 
 
 def _panel(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -56,7 +68,7 @@ def seasonal_overlay(spark: SparkSession, base_dir: str, indicator: str = "total
 
 def latest_reported_month(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per year, the latest month reported and how many communities reached it."""
-    return cmp.latest_reported_month(_fiscal(spark, base_dir))
+    return cmp.latest_reported_month(_fiscal(spark, base_dir, reused=True))
 
 
 def annual_statement(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -75,12 +87,12 @@ def category_yoy_change(spark: SparkSession, base_dir: str, year: int = 2024,
     t = Tables(spark, base_dir)
     labels = st.statement_labels(t.rules, 1)
     columns = [(lb, snake(lb)) for lb in labels] + [(UNCLASSIFIED, UNCLASSIFIED)]
-    return cmp.category_yoy_change(t.fiscal().drop("fund_typ"), columns, year, base_year)
+    return cmp.category_yoy_change(_fiscal(spark, base_dir, reused=True), columns, year, base_year)
 
 
 def year_end_projection(spark: SparkSession, base_dir: str, year: int = 2024) -> DataFrame:
     """Projected year-end revenues from the latest month and past seasonality."""
-    return cmp.year_end_projection(_fiscal(spark, base_dir), year)
+    return cmp.year_end_projection(_fiscal(spark, base_dir, reused=True), year)
 
 
 def seasonal_profile(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -90,10 +102,10 @@ def seasonal_profile(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def reporting_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
     """Months missing inside each community's reporting span."""
-    return cmp.reporting_gaps(_fiscal(spark, base_dir))
+    return cmp.reporting_gaps(_fiscal(spark, base_dir, reused=True))
 
 
 def surplus_waterfall(spark: SparkSession, base_dir: str, base_year: int = 2021,
                       year: int = 2024, city: str | None = None) -> DataFrame:
     """Eleven-step bridge of current surplus from ``base_year`` to ``year``."""
-    return build_waterfall(_fiscal(spark, base_dir), base_year, year, city)
+    return build_waterfall(_fiscal(spark, base_dir, reused=True), base_year, year, city)

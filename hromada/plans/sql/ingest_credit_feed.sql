@@ -16,10 +16,11 @@ SELECT rep_period, fund_typ, cod_budget, cod_cred_kk, cod_cred_kk_name, zat_amt,
 FROM (
     SELECT *, row_number() OVER (PARTITION BY cod_budget, rep_period, fund_typ, cod_cred_kk
                                  ORDER BY loaded_at DESC, fakt_amt DESC NULLS LAST,
-                                          cod_cred_kk_name DESC NULLS LAST, zat_amt DESC NULLS LAST,
+                                          zat_amt DESC NULLS LAST,
                                           plans_amt DESC NULLS LAST,
                                           faktbn_amt DESC NULLS LAST,
-                                          done_corr_year_pct DESC NULLS LAST) AS rn
+                                          done_corr_year_pct DESC NULLS LAST,
+                                          cod_cred_kk_name DESC NULLS LAST) AS rn
     FROM valid
 )
 WHERE rn = 1

@@ -16,7 +16,7 @@ SELECT rep_period, fund_typ, cod_budget, cod_cons_ek, cod_cons_ek_name, zat_amt,
 FROM (
     SELECT *, row_number() OVER (PARTITION BY cod_budget, rep_period, fund_typ, cod_cons_ek
                                  ORDER BY loaded_at DESC, fakt_amt DESC NULLS LAST,
-                                          cod_cons_ek_name DESC NULLS LAST, zat_amt DESC NULLS LAST,
+                                          zat_amt DESC NULLS LAST,
                                           plans_amt DESC NULLS LAST,
                                           fakt_v2mb_amt DESC NULLS LAST,
                                           faktsik_amt DESC NULLS LAST,
@@ -25,7 +25,8 @@ FROM (
                                           faktspp_v2mb_amt DESC NULLS LAST,
                                           faktsid_amt DESC NULLS LAST,
                                           faktsid_v2mb_amt DESC NULLS LAST,
-                                          done_corr_year_pct DESC NULLS LAST) AS rn
+                                          done_corr_year_pct DESC NULLS LAST,
+                                          cod_cons_ek_name DESC NULLS LAST) AS rn
     FROM valid
 )
 WHERE rn = 1

@@ -6,10 +6,11 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hromada.operators import ingest as ing
 from hromada.operators.classify import RuleBook
-from hromada.operators.statement import fiscal_table, ledger_lines
+from hromada.operators.statement import fiscal_from_lines
 from hromada.session import apply_job_conf
 from hromada.sources.feeds import FEEDS, read_feed, read_lookup
 
@@ -48,12 +49,14 @@ class Tables:
         return RuleBook.from_df(self.code_ranges)
 
     def lines(self) -> DataFrame:
-        """Current income and expense lines in one ledger shape."""
-        return ledger_lines(self.current("income_lines"), self.current("expense_lines"))
+        """Current income and expense lines in one ledger shape: side,
+        cod_budget, rep_period, fund_typ, code, fakt_amt, zat_amt."""
+        def side(table: str, name: str) -> DataFrame:
+            cur = ing.current_amounts(self.raw(table), FEEDS[table])
+            return cur.select(F.lit(name).alias("side"), "cod_budget", "rep_period", "fund_typ",
+                              "code", "fakt_amt", "zat_amt")
+        return side("income_lines", "INC").unionByName(side("expense_lines", "EXP"))
 
     def fiscal(self, funds: tuple[str, ...] = ("T",)) -> DataFrame:
         """Statement and indicators per city, month and fund."""
-        return fiscal_table(
-            self.current("income_lines"), self.current("expense_lines"),
-            self.budget_codes, self.rules, funds,
-        )
+        return fiscal_from_lines(self.lines(), self.budget_codes, self.rules, funds)
