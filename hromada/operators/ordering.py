@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hromada.operators.dims import bounded_broadcast
-
 
 def number_rows(df: DataFrame, group: str, within: list[Column], name: str = "position") -> DataFrame:
     """Number rows from 1 in the order (group, *within).
@@ -20,8 +18,11 @@ def number_rows(df: DataFrame, group: str, within: list[Column], name: str = "po
     before = Window.orderBy(group).rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(group, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
     in_group = Window.partitionBy(group).orderBy(*within)
+    # The offsets are derived from ``df``; checking their size up front would
+    # run the whole plan twice, so the join strategy is left to adaptive
+    # execution, which broadcasts the per-group table from its real size.
     return (
-        df.join(bounded_broadcast(offsets), on=group, how="inner")
+        df.join(offsets, on=group, how="inner")
         .withColumn(name, (F.col("_offset") + F.row_number().over(in_group)).cast("long"))
         .drop("_offset")
     )
