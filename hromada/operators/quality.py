@@ -22,42 +22,40 @@ def duplicate_line_report(raw: DataFrame, feed: Feed) -> DataFrame:
     """Copies, invalid periods, superseded versions and current lines of one feed.
 
     One ``distinct`` (all columns, NULLs equal) gives the copies; one window
-    over its valid rows, partitioned by line, gives both the versions older
-    than their line's latest load and the number of lines.
+    over it, partitioned by line, gives both the valid versions older than
+    their line's latest load and the number of lines. The row-level and
+    distinct-level indicators are stacked and summed in a single aggregation.
     """
     tag = F.lit(feed.table).alias("feed")
+    zero = F.lit(0)
     parsed = raw.withColumn("_period", parse_period(F.col("rep_period")))
-    counts = parsed.groupBy(tag).agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.count(F.when(F.col("_period").isNull(), 1)).alias("n_invalid_period"),
+    row_level = parsed.select(
+        tag, F.lit(1).alias("n_rows"),
+        F.when(F.col("_period").isNull(), 1).otherwise(0).alias("n_invalid_period"),
+        zero.alias("n_distinct"), zero.alias("n_superseded"), zero.alias("n_current"),
     )
-    distinct_rows = parsed.distinct()
     line = Window.partitionBy("cod_budget", "_period", "fund_typ", feed.code)
-    first_of_line = line.orderBy(F.col("loaded_at").desc())
-    versions = (
-        distinct_rows.where(F.col("_period").isNotNull())
+    valid = F.col("_period").isNotNull()
+    distinct_level = (
+        parsed.distinct()
         .withColumns({
             "_latest": F.max("loaded_at").over(line),
-            "_n": F.row_number().over(first_of_line),
+            "_n": F.row_number().over(line.orderBy(F.col("loaded_at").desc())),
         })
-    )
-    per_valid = versions.groupBy(tag).agg(
-        F.count(F.when(F.col("loaded_at") < F.col("_latest"), 1)).alias("n_superseded"),
-        F.count(F.when(F.col("_n") == 1, 1)).alias("n_current"),
-    )
-    n_distinct = distinct_rows.groupBy(tag).agg(F.count(F.lit(1)).alias("n_distinct"))
-    # Each part is one row per feed; they meet on the feed name.
-    return (
-        counts.join(n_distinct, "feed", "left").join(per_valid, "feed", "left")
         .select(
-            "feed",
-            "n_rows",
-            (F.col("n_rows") - F.coalesce("n_distinct", F.lit(0))).alias("n_copies"),
-            "n_invalid_period",
-            F.coalesce("n_superseded", F.lit(0)).cast("long").alias("n_superseded"),
-            F.coalesce("n_current", F.lit(0)).cast("long").alias("n_current"),
+            tag, zero.alias("n_rows"), zero.alias("n_invalid_period"), F.lit(1).alias("n_distinct"),
+            F.when(valid & (F.col("loaded_at") < F.col("_latest")), 1).otherwise(0).alias("n_superseded"),
+            F.when(valid & (F.col("_n") == 1), 1).otherwise(0).alias("n_current"),
         )
     )
+    totals = row_level.unionByName(distinct_level).groupBy("feed").agg(
+        *[F.sum(c).cast("long").alias(c) for c in
+          ("n_rows", "n_invalid_period", "n_distinct", "n_superseded", "n_current")]
+    )
+    return totals.select(
+        "feed", "n_rows", (F.col("n_rows") - F.col("n_distinct")).alias("n_copies"),
+        "n_invalid_period", "n_superseded", "n_current",
+    )
 
 
 def unmatched_budget_codes(raw: DataFrame, budget_codes: DataFrame, feed: Feed) -> DataFrame:

@@ -106,3 +106,14 @@ def budget_code_registry(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per community name: its budget codes, old and new forms, malformed codes."""
     return code_registry(Tables(spark, base_dir).budget_codes)
 
+
+
+def attach_city(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every raw expense row with its community, by exact budget-code text."""
+    from hromada.operators.cities import attach_city as attach
+
+    t = Tables(spark, base_dir)
+    rows = t.raw("expense_lines").select(
+        "rep_period", "fund_typ", "cod_budget", "cod_cons_ek", "fakt_amt", "loaded_at")
+    return attach(rows, t.budget_codes, how="left").select(
+        "rep_period", "fund_typ", "cod_budget", "cod_cons_ek", "fakt_amt", "loaded_at", "city")
