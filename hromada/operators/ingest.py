@@ -81,6 +81,26 @@ def ingest(raw: DataFrame, feed: Feed) -> DataFrame:
     return current_rows(valid_rows(raw, feed), feed)
 
 
+def current_without_name(raw: DataFrame, feed: Feed) -> DataFrame:
+    """Current rows of a feed without the (long) name column.
+
+    The name is the last key of :func:`version_order`, so ordering by the
+    remaining keys picks a row with the same values in every other column.
+    Reports that never show the name avoid reading and shuffling it.
+    """
+    cols = [c for c in feed.columns if c != feed.name]
+    valid = raw.select(*[
+        parse_period(F.col("rep_period")).alias("rep_period") if c == "rep_period" else F.col(c)
+        for c in cols
+    ]).where(F.col("rep_period").isNotNull())
+    w = Window.partitionBy(*feed.line_key).orderBy(*version_order(feed)[:-1])
+    return (
+        valid.withColumn("_version", F.row_number().over(w))
+        .where(F.col("_version") == 1)
+        .drop("_version")
+    )
+
+
 def current_amounts(raw: DataFrame, feed: Feed) -> DataFrame:
     """Current version of each line, narrowed to what statements need.
 

@@ -38,7 +38,7 @@ def code_name_variants(spark: SparkSession, base_dir: str) -> DataFrame:
 def done_pct_check(spark: SparkSession, base_dir: str) -> DataFrame:
     """Current lines whose published execution percentage disagrees with the amounts."""
     t = Tables(spark, base_dir)
-    return _union([q.done_pct_check(t.current(n), f) for n, f in FEEDS.items()])
+    return _union([q.done_pct_check(t.current_unnamed(n), f) for n, f in FEEDS.items()])
 
 
 def fund_consistency_check(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -61,13 +61,13 @@ def revision_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 def reporting_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
     """Budgets, communities and lines per feed and month."""
     t = Tables(spark, base_dir)
-    return _union([q.reporting_coverage(t.current(n), t.budget_codes, f) for n, f in FEEDS.items()])
+    return _union([q.reporting_coverage(t.current_unnamed(n), t.budget_codes, f) for n, f in FEEDS.items()])
 
 
 def approx_reporting_budgets(spark: SparkSession, base_dir: str) -> DataFrame:
     """Approximate distinct reporting budgets per feed and month."""
     t = Tables(spark, base_dir)
-    return _union([q.approx_reporting_budgets(t.current(n), f) for n, f in FEEDS.items()])
+    return _union([q.approx_reporting_budgets(t.current_unnamed(n), f) for n, f in FEEDS.items()])
 
 
 def budget_month_completeness(spark: SparkSession, base_dir: str) -> DataFrame:

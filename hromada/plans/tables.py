@@ -32,6 +32,10 @@ class Tables:
     def current(self, table: str) -> DataFrame:
         return ing.ingest(self.raw(table), FEEDS[table])
 
+    def current_unnamed(self, table: str) -> DataFrame:
+        """Current rows without the code-name column (cheaper to compute)."""
+        return ing.current_without_name(self.raw(table), FEEDS[table])
+
     @property
     def budget_codes(self) -> DataFrame:
         return read_lookup(self.spark, self.base_dir, "budget_codes")
