@@ -59,3 +59,12 @@ def si_short(value: Column, digits: int = 2) -> Column:
         .when(value == 0, F.lit("0.0"))
         .otherwise(F.concat(sign, body, prefix))
     )
+
+
+def step_note(key: Column, value: Column, accu: Column) -> Column:
+    """Three-line note of a waterfall step: its key, the change and the running total."""
+    return F.concat_ws(
+        "\n", key,
+        F.concat(F.lit("Profit: "), F.coalesce(grouped_integer(value), F.lit(""))),
+        F.concat(F.lit("Running Total: "), F.coalesce(grouped_integer(accu), F.lit(""))),
+    )

@@ -21,8 +21,15 @@ MONTH_NAMES = ["Jan", "Feb", "Mar", "Apr", "May", "Jun",
 
 
 def trimmed(text: Column) -> Column:
-    """Text with surrounding white space (Unicode) removed."""
-    return F.trim(text, F.lit(WHITE_SPACE))
+    """Text with surrounding white space (Unicode) removed.
+
+    Text that starts and ends with an ASCII digit, nearly every period, skips
+    the character-set trim.
+    """
+    first = F.substring(text, 1, 1)
+    last = F.substring(text, -1, 1)
+    clean = first.between("0", "9") & last.between("0", "9")
+    return F.when(clean, text).otherwise(F.trim(text, F.lit(WHITE_SPACE)))
 
 
 def _all_digits(part: Column) -> Column:

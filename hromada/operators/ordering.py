@@ -26,3 +26,19 @@ def number_rows(df: DataFrame, group: str, within: list[Column], name: str = "po
         .withColumn(name, (F.col("_offset") + F.row_number().over(in_group)).cast("long"))
         .drop("_offset")
     )
+
+
+def page_rows(df: DataFrame, order: list, page: int = 0, size: int = 25,
+              name: str = "position") -> DataFrame:
+    """One page of ``df`` in a stable order, numbered from ``page * size + 1``.
+
+    ORDER BY with OFFSET and LIMIT plans as a bounded top-k per partition
+    (at most ``(page + 1) * size`` rows each), never a full sort of ``df``.
+    ``order`` must make the order total, or pages may overlap.
+    """
+    if page < 0 or size <= 0:
+        raise ValueError("page must be >= 0 and size > 0")
+    first = page * size
+    rows = df.orderBy(*order).offset(first).limit(size)
+    # At most ``size`` rows reach this window.
+    return rows.withColumn(name, F.lit(first).cast("long") + F.row_number().over(Window.orderBy(*order)).cast("long"))

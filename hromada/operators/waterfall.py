@@ -93,3 +93,10 @@ def surplus_waterfall(fiscal: DataFrame, base_year: int = 2021, year: int = 2024
         "city", "rep_period", "year", F.col("step").cast("int"), "key", "value",
         "next_key", "accu", "prior", "kind",
     )
+
+
+def with_step_notes(steps: DataFrame) -> DataFrame:
+    """Add ``note``, the three-line text shown for each bar of the bridge."""
+    from hromada.functions.labels import step_note
+
+    return steps.withColumn("note", step_note(F.col("key"), F.col("value"), F.col("accu")))

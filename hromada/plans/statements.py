@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from hromada.functions.money import safe_ratio, to_millions
 from hromada.operators import statement as st
 from hromada.operators.classify import classify_lines
-from hromada.operators.ordering import number_rows
+from hromada.operators.ordering import number_rows, page_rows
 from hromada.plans.tables import Tables
 
 FISCAL_COLUMNS = [
@@ -120,14 +120,4 @@ def city_list(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def statement_page(spark: SparkSession, base_dir: str, page: int = 0, size: int = 25) -> DataFrame:
     """One fixed-size page of the indicator table, ordered by city then month."""
-    if page < 0 or size <= 0:
-        raise ValueError("page must be >= 0 and size > 0")
-    f = fiscal_indicators(spark, base_dir)
-    lo, hi = page * size + 1, (page + 1) * size
-    # The page is a top-k: order, skip and keep ``size`` rows. Spark plans
-    # ORDER BY + LIMIT/OFFSET as a bounded per-partition top-k, not a full sort.
-    page_rows = f.orderBy("city", "rep_period").offset(lo - 1).limit(size)
-    return page_rows.withColumn(
-        "position",
-        F.lit(lo - 1).cast("long") + F.row_number().over(Window.orderBy("city", "rep_period")).cast("long"),
-    ).where(F.col("position") <= hi)
+    return page_rows(fiscal_indicators(spark, base_dir), ["city", "rep_period"], page, size)
