@@ -25,7 +25,7 @@ from hromada.operators.classify import RuleBook
 from hromada.operators.dims import bounded_broadcast
 from hromada.operators.statement import fiscal_from_lines
 from hromada.sources.feeds import EXPENSE, INCOME, MONEY
-from hromada.streaming.store import IndicatorStore, LineStore, write_clustered
+from hromada.streaming.store import BUCKET, IndicatorStore, LineStore, write_clustered
 
 LINE_SCHEMA = T.StructType([
     T.StructField("side", T.StringType()),
@@ -97,9 +97,16 @@ class StatementMaintainer:
         periods = [r.rep_period for r in touched.select("rep_period").distinct().collect()]
         if not periods:
             return
-        city_codes = codes.join(touched.select("city").distinct(), "city", "left_semi").select("cod_budget")
+        city_codes = (
+            codes.join(touched.select("city").distinct(), "city", "left_semi").select("cod_budget")
+            .checkpoint()
+        )
+        # Read only the (period, bucket) partitions that can hold lines of the
+        # touched communities: at most periods x buckets folders, not whole months.
+        buckets = [r.b for r in city_codes.select(self.lines.bucket().alias("b")).distinct().collect()]
         current = (
-            self.lines.read_partitions_for_periods(periods)
+            self.lines.read_partitions([(p, b) for p in periods for b in buckets])
+            .drop(BUCKET)
             .join(bounded_broadcast(city_codes), "cod_budget", "left_semi")
         )
         fresh = (
