@@ -19,7 +19,7 @@ def _fiscal(spark: SparkSession, base_dir: str, reused: bool = False) -> DataFra
 
     Reports that read the table several times (the waterfall reads it three
     times with different filters, which defeats exchange reuse) would
-    otherwise rerun the whole ledger pipeline per reference. The table is one
+    otherwise rerun the whole ledger computation once per use. The table is one
     row per community and month, so the checkpoint is small.
     """
     fiscal = Tables(spark, base_dir).fiscal().drop("fund_typ")
