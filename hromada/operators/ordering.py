@@ -6,14 +6,24 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def number_rows(df: DataFrame, group: str, within: list[Column], name: str = "position") -> DataFrame:
+def number_rows(df: DataFrame, group: str, within: list[Column], name: str = "position",
+                materialize: bool = True) -> DataFrame:
     """Number rows from 1 in the order (group, *within).
 
     Rows are numbered inside each group by a window partitioned by the group,
     and each group's offset comes from a running sum over the per-group counts
     (one row per group). Only that small count table passes through a single
     ordered window; the rows themselves stay partitioned by group.
+
+    ``df`` is read twice (counts and rows). The two reads prune different
+    columns, so Spark cannot share them; ``materialize`` checkpoints ``df``
+    once instead of computing it twice.
     """
+    if materialize:
+        from hromada.session import checkpoint_root
+
+        checkpoint_root(df.sparkSession)
+        df = df.checkpoint()
     counts = df.groupBy(group).agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy(group).rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(group, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))

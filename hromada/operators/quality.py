@@ -21,36 +21,26 @@ from hromada.sources.feeds import Feed
 def duplicate_line_report(raw: DataFrame, feed: Feed) -> DataFrame:
     """Copies, invalid periods, superseded versions and current lines of one feed.
 
-    One ``distinct`` (all columns, NULLs equal) gives the copies; one window
-    over it, partitioned by line, gives both the valid versions older than
-    their line's latest load and the number of lines. The row-level and
-    distinct-level indicators are stacked and summed in a single aggregation.
+    Grouping by every column (NULLs equal) gives the distinct rows with their
+    multiplicity in one pass; a window over them, partitioned by line, marks
+    the valid versions older than their line's latest load and one row per
+    line. A single aggregation then sums everything.
     """
     tag = F.lit(feed.table).alias("feed")
-    zero = F.lit(0)
     parsed = raw.withColumn("_period", parse_period(F.col("rep_period")))
-    row_level = parsed.select(
-        tag, F.lit(1).alias("n_rows"),
-        F.when(F.col("_period").isNull(), 1).otherwise(0).alias("n_invalid_period"),
-        zero.alias("n_distinct"), zero.alias("n_superseded"), zero.alias("n_current"),
-    )
+    distinct_rows = parsed.groupBy(*raw.columns, "_period").agg(F.count(F.lit(1)).alias("_copies"))
     line = Window.partitionBy("cod_budget", "_period", "fund_typ", feed.code)
     valid = F.col("_period").isNotNull()
-    distinct_level = (
-        parsed.distinct()
-        .withColumns({
-            "_latest": F.max("loaded_at").over(line),
-            "_n": F.row_number().over(line.orderBy(F.col("loaded_at").desc())),
-        })
-        .select(
-            tag, zero.alias("n_rows"), zero.alias("n_invalid_period"), F.lit(1).alias("n_distinct"),
-            F.when(valid & (F.col("loaded_at") < F.col("_latest")), 1).otherwise(0).alias("n_superseded"),
-            F.when(valid & (F.col("_n") == 1), 1).otherwise(0).alias("n_current"),
-        )
-    )
-    totals = row_level.unionByName(distinct_level).groupBy("feed").agg(
-        *[F.sum(c).cast("long").alias(c) for c in
-          ("n_rows", "n_invalid_period", "n_distinct", "n_superseded", "n_current")]
+    marked = distinct_rows.withColumns({
+        "_latest": F.max("loaded_at").over(line),
+        "_n": F.row_number().over(line.orderBy(F.col("loaded_at").desc())),
+    })
+    totals = marked.groupBy(tag).agg(
+        F.sum("_copies").cast("long").alias("n_rows"),
+        F.count(F.lit(1)).alias("n_distinct"),
+        F.sum(F.when(~valid, F.col("_copies")).otherwise(0)).cast("long").alias("n_invalid_period"),
+        F.count(F.when(valid & (F.col("loaded_at") < F.col("_latest")), 1)).alias("n_superseded"),
+        F.count(F.when(valid & (F.col("_n") == 1), 1)).alias("n_current"),
     )
     return totals.select(
         "feed", "n_rows", (F.col("n_rows") - F.col("n_distinct")).alias("n_copies"),
@@ -226,16 +216,21 @@ def budget_month_completeness(presence: DataFrame, tables: dict[str, str]) -> Da
     return g.withColumn("n_feeds", n.cast("int"))
 
 
-def unclassified_codes(labelled: DataFrame, level: int) -> DataFrame:
-    """Codes without a label at ``level``, with their line count and 'T' amount."""
-    label = F.col(f"label_l{level}")
-    return (
-        labelled.where(label.isNull())
-        .groupBy("side", "code").agg(
-            F.count(F.lit(1)).alias("n_lines"),
-            F.sum(F.when(F.col("fund_typ") == "T", F.col("fakt_amt"))).cast("decimal(38,2)").alias("t_amount"),
-        )
-        .select(F.lit(level).cast("int").alias("level"), "side", "code", "n_lines", "t_amount")
+def unclassified_codes(labelled: DataFrame, levels=(1, 2)) -> DataFrame:
+    """Codes without a label per level, with their line count and 'T' amount.
+
+    Both levels come from one pass over the labelled lines: each line is
+    expanded into one row per level at which it has no label.
+    """
+    per_level = F.array(*[
+        F.struct(F.lit(lv).cast("int").alias("level"), F.col(f"label_l{lv}").alias("label"))
+        for lv in levels
+    ])
+    rows = labelled.select("side", "code", "fund_typ", "fakt_amt", F.inline(per_level)).where(
+        F.col("label").isNull())
+    return rows.groupBy("level", "side", "code").agg(
+        F.count(F.lit(1)).alias("n_lines"),
+        F.sum(F.when(F.col("fund_typ") == "T", F.col("fakt_amt"))).cast("decimal(38,2)").alias("t_amount"),
     )
 
 

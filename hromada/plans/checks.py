@@ -83,7 +83,7 @@ def unclassified_codes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Codes no range covers, per level and side, with their weight."""
     t = Tables(spark, base_dir)
     labelled = classify_lines(t.lines(), t.rules, (1, 2))
-    return q.unclassified_codes(labelled, 1).unionByName(q.unclassified_codes(labelled, 2))
+    return q.unclassified_codes(labelled, (1, 2))
 
 
 def approx_line_amount_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
