@@ -54,14 +54,17 @@ def write_clustered(df: DataFrame, path: str, partition_by: list[str],
 
 
 def partition_filter(touched: list, columns: tuple[str, ...]) -> Column:
-    """A predicate on partition columns selecting exactly ``touched`` tuples."""
-    cond = F.lit(False)
-    for values in touched:
-        term = F.lit(True)
-        for c, v in zip(columns, values):
-            term = term & (F.col(c) == F.lit(v))
-        cond = cond | term
-    return cond
+    """A predicate on partition columns selecting exactly ``touched`` tuples.
+
+    The tuples are matched as one text key with ``IN`` (a hash-set lookup for
+    long lists), so the predicate stays one expression however many
+    partitions a batch touches; it refers only to partition columns, so Spark
+    evaluates it against folder names and reads nothing else.
+    """
+    if not touched:
+        return F.lit(False)
+    key = F.concat_ws("\u0001", *[F.col(c).cast("string") for c in columns])
+    return key.isin(["\u0001".join(str(v) for v in t) for t in touched])
 
 
 def touched_partitions(batch: DataFrame, columns: tuple[str, ...]) -> list:
