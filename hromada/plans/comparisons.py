@@ -14,7 +14,8 @@ from hromada.plans.tables import Tables
 from hromada.session import checkpoint_root
 
 
-def _fiscal(spark: SparkSession, base_dir: str, reused: bool = False) -> DataFrame:
+def _fiscal(spark: SparkSession, base_dir: str, reused: bool = False,
+            years: tuple[int, ...] | None = None) -> DataFrame:
     """The fiscal table; ``reused`` materialises it once through a checkpoint.
 
     Reports that read the table several times (the waterfall reads it three
@@ -22,27 +23,29 @@ def _fiscal(spark: SparkSession, base_dir: str, reused: bool = False) -> DataFra
     otherwise rerun the whole ledger computation once per use. The table is one
     row per community and month, so the checkpoint is small.
     """
-    fiscal = Tables(spark, base_dir).fiscal().drop("fund_typ")
+    fiscal = Tables(spark, base_dir).fiscal(years=years).drop("fund_typ")
     if reused:
         checkpoint_root(spark)
         return fiscal.checkpoint()
     return fiscal
 
 
-def _panel(spark: SparkSession, base_dir: str) -> DataFrame:
-    return st.indicator_panel(_fiscal(spark, base_dir))
+def _panel(spark: SparkSession, base_dir: str, years: tuple[int, ...] | None = None) -> DataFrame:
+    return st.indicator_panel(_fiscal(spark, base_dir, years=years))
 
 
 def yoy_change(spark: SparkSession, base_dir: str, indicator: str = "income",
                year: int = 2024, base_year: int = 2021) -> DataFrame:
     """Latest month of ``year`` against the same month of ``base_year``, per community."""
-    return cmp.yoy_change(_panel(spark, base_dir), indicator, year, base_year)
+    cmp.check_years(base_year, year)
+    return cmp.yoy_change(_panel(spark, base_dir, (base_year, year)), indicator, year, base_year)
 
 
 def year_pivot(spark: SparkSession, base_dir: str, indicator: str = "income",
                base_year: int = 2021, year: int = 2024) -> DataFrame:
     """One indicator of two years side by side per community and month."""
-    return cmp.year_pivot(_panel(spark, base_dir), indicator, base_year, year)
+    cmp.check_years(base_year, year)
+    return cmp.year_pivot(_panel(spark, base_dir, (base_year, year)), indicator, base_year, year)
 
 
 def cities_by_growth(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -87,7 +90,9 @@ def category_yoy_change(spark: SparkSession, base_dir: str, year: int = 2024,
     t = Tables(spark, base_dir)
     labels = st.statement_labels(t.rules, 1)
     columns = [(lb, snake(lb)) for lb in labels] + [(UNCLASSIFIED, UNCLASSIFIED)]
-    return cmp.category_yoy_change(_fiscal(spark, base_dir, reused=True), columns, year, base_year)
+    cmp.check_years(base_year, year)
+    fiscal = _fiscal(spark, base_dir, reused=True, years=(base_year, year))
+    return cmp.category_yoy_change(fiscal, columns, year, base_year)
 
 
 def year_end_projection(spark: SparkSession, base_dir: str, year: int = 2024) -> DataFrame:
@@ -108,4 +113,6 @@ def reporting_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
 def surplus_waterfall(spark: SparkSession, base_dir: str, base_year: int = 2021,
                       year: int = 2024, city: str | None = None) -> DataFrame:
     """Eleven-step bridge of current surplus from ``base_year`` to ``year``."""
-    return build_waterfall(_fiscal(spark, base_dir, reused=True), base_year, year, city)
+    cmp.check_years(base_year, year)
+    fiscal = _fiscal(spark, base_dir, reused=True, years=(base_year, year))
+    return build_waterfall(fiscal, base_year, year, city)

@@ -52,15 +52,21 @@ class Tables:
     def rules(self) -> RuleBook:
         return RuleBook.from_df(self.code_ranges)
 
-    def lines(self) -> DataFrame:
+    def lines(self, years: tuple[int, ...] | None = None) -> DataFrame:
         """Current income and expense lines in one ledger shape: side,
-        cod_budget, rep_period, fund_typ, code, fakt_amt, zat_amt."""
+        cod_budget, rep_period, fund_typ, code, fakt_amt, zat_amt.
+
+        ``years`` keeps only those years. The period is part of the line key,
+        so Spark applies the filter before the dedup shuffle.
+        """
         def side(table: str, name: str) -> DataFrame:
             cur = ing.current_amounts(self.raw(table), FEEDS[table])
+            if years is not None:
+                cur = cur.where(F.year("rep_period").isin(*years))
             return cur.select(F.lit(name).alias("side"), "cod_budget", "rep_period", "fund_typ",
                               "code", "fakt_amt", "zat_amt")
         return side("income_lines", "INC").unionByName(side("expense_lines", "EXP"))
 
-    def fiscal(self, funds: tuple[str, ...] = ("T",)) -> DataFrame:
-        """Statement and indicators per city, month and fund."""
-        return fiscal_from_lines(self.lines(), self.budget_codes, self.rules, funds)
+    def fiscal(self, funds: tuple[str, ...] = ("T",), years: tuple[int, ...] | None = None) -> DataFrame:
+        """Statement and indicators per city, month and fund (optionally some years only)."""
+        return fiscal_from_lines(self.lines(years), self.budget_codes, self.rules, funds)
