@@ -26,3 +26,46 @@ def scan_typed_csv(spark: SparkSession, path: str, schema: T.StructType,
                    null_value: str = "NA") -> DataFrame:
     """Header CSV typed by column name with ``schema``."""
     return typed_ingest(read_text_csv(spark, path, null_value), schema)
+
+
+# Columns of a ready-made indicator panel export.
+INDICATOR_PANEL_SCHEMA = T.StructType([
+    T.StructField("city", T.StringType()),
+    T.StructField("rep_period", T.DateType()),
+    T.StructField("income", T.DoubleType()),
+    T.StructField("core_income", T.DoubleType()),
+    T.StructField("op_surplus", T.DoubleType()),
+])
+
+# Columns of a category-rules export (one file per level).
+RULES_CSV_SCHEMA = T.StructType([
+    T.StructField("categ", T.StringType()),
+    T.StructField("name_type", T.StringType()),
+    T.StructField("break_start", T.IntegerType()),
+    T.StructField("break_end", T.IntegerType()),
+])
+
+
+def scan_indicator_panel(spark: SparkSession, path: str) -> DataFrame:
+    """Indicator panel CSV (city, rep_period, income, core_income, op_surplus)."""
+    return scan_typed_csv(spark, path, INDICATOR_PANEL_SCHEMA)
+
+
+def scan_category_rules(spark: SparkSession, path: str, level: int, first_rule_id: int = 1) -> DataFrame:
+    """A category-rules CSV as rule rows, numbered in file order.
+
+    The export carries no rule id; the order of its lines is the rule order,
+    so rows are numbered by their position in the file. Rule files are a few
+    dozen lines (the classifier refuses tables above its size limit), so they
+    are read as one partition to keep that order.
+    """
+    from pyspark.sql import functions as F
+    from pyspark.sql import Window
+
+    rows = scan_typed_csv(spark, path, RULES_CSV_SCHEMA).coalesce(1).withColumn(
+        "_pos", F.monotonically_increasing_id())
+    return rows.select(
+        (F.row_number().over(Window.orderBy("_pos")) + F.lit(first_rule_id - 1)).cast("long").alias("rule_id"),
+        F.lit(level).cast("int").alias("level"),
+        "categ", "name_type", "break_start", "break_end",
+    )

@@ -109,3 +109,39 @@ def test_plans_stay_in_the_jvm(spark, sf0001, report):
     for python_node in ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas"):
         assert python_node not in plan
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+def test_rules_csv_keeps_file_order_and_quoted_labels(spark, scratch):
+    from hromada.operators.classify import RuleBook, classify_lines
+    from hromada.sources.csv import scan_category_rules
+
+    # Made-up rules export with CRLF line ends and a quoted label holding commas.
+    text = ("CATEG,NAME_TYPE,BREAK_START,BREAK_END\r\n"
+            "EXP,Wages,0,2199\r\n"
+            "EXP,\"Transfers, grants, other\",2200,2999\r\n"
+            "INC,Taxes,0,19999999\r\n")
+    path = f"{scratch}/rules.csv"
+    with open(path, "w", newline="") as fh:
+        fh.write(text)
+    rules = scan_category_rules(spark, path, level=1)
+    rows = rules.orderBy("rule_id").collect()
+    assert [(r.rule_id, r.categ, r.name_type, r.break_end) for r in rows] == [
+        (1, "EXP", "Wages", 2199), (2, "EXP", "Transfers, grants, other", 2999), (3, "INC", "Taxes", 19999999)]
+    book = RuleBook.from_df(rules)
+    df = spark.createDataFrame([("EXP", 2500), ("INC", 5)], "side string, code int")
+    assert [r.label_l1 for r in classify_lines(df, book, (1,)).collect()] == ["Transfers, grants, other", "Taxes"]
+
+
+def test_indicator_panel_csv_feeds_the_comparison(spark, sf001, scratch):
+    from hromada.operators import compare as cmp
+    from hromada.plans.statements import indicator_panel
+    from hromada.sources.csv import scan_indicator_panel
+
+    panel = indicator_panel(spark, sf001)
+    panel.write.option("header", True).csv(f"{scratch}/panel")
+    back = scan_indicator_panel(spark, f"{scratch}/panel")
+    a = sorted(map(tuple, cmp.yoy_change(back).collect()))
+    b = sorted(map(tuple, cmp.yoy_change(panel).collect()))
+    assert len(a) == len(b) and all(x[:2] == y[:2] for x, y in zip(a, b))
+    for x, y in zip(a, b):
+        assert x[3] == pytest.approx(y[3], rel=1e-12)
