@@ -1,4 +1,4 @@
-"""Money expressions: exact decimal sums, strict (null-propagating) sums, millions."""
+"""Money expressions: decimal amounts to millions, guarded ratios."""
 
 from __future__ import annotations
 
@@ -17,21 +17,6 @@ def to_millions(amount: Column) -> Column:
     return amount.cast("double") / F.lit(MILLION)
 
 
-def strict_sum(amount: Column) -> Column:
-    """Sum that is NULL when any summed value is NULL (or there are no rows)."""
-    return F.when(F.count(F.lit(1)) == F.count(amount), F.sum(amount))
-
-
-def sum_or_null(amount: Column) -> Column:
-    """Sum of the non-null values, NULL when all are NULL (Spark's own sum)."""
-    return F.sum(amount)
-
-
-def nz(c: Column) -> Column:
-    """NULL read as 0."""
-    return F.coalesce(c, F.lit(0))
-
-
 def safe_ratio(num: Column, den: Column) -> Column:
     """num / den as a double, NULL when either is NULL or den is 0."""
     return F.when(den != 0, num.cast("double") / den.cast("double"))

@@ -66,10 +66,6 @@ def period_problem(text: Column) -> Column:
     )
 
 
-def month_start(ts: Column) -> Column:
-    return F.trunc(ts, "month")
-
-
 def overlay_date(period: Column, anchor_year: int = 2021) -> Column:
     """The same month and day 1 moved into ``anchor_year``."""
     return F.make_date(F.lit(anchor_year), F.month(period), F.lit(1))
@@ -80,11 +76,6 @@ def month_name(period: Column) -> Column:
     return F.element_at(names, F.month(period))
 
 
-def month_index(period: Column) -> Column:
-    """Months since year 0: consecutive months differ by exactly one."""
-    return F.year(period) * 12 + F.month(period) - 1
-
-
 def period_label(month: Column, year: Column) -> Column:
     """'3m 2024' style label: months elapsed in the year, then the year."""
     return F.concat(month.cast("string"), F.lit("m "), year.cast("string"))

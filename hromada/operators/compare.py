@@ -14,9 +14,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hromada.functions import labels as lbl
-from hromada.functions.periods import MONTH_NAMES, period_label
+from hromada.functions.periods import month_name, overlay_date, period_label
 
-PANEL_INDICATORS = ("income", "core_income", "op_surplus")
 FISCAL_INDICATORS = ("total_revenues", "current_surplus")
 
 
@@ -114,16 +113,16 @@ def seasonal_overlay(fiscal: DataFrame, indicator: str = "total_revenues",
         raise ValueError(f"indicator must be one of {FISCAL_INDICATORS}")
     df = fiscal if city is None else fiscal.where(F.col("city") == city)
     w = Window.partitionBy("city", "year")
-    names = F.array(*[F.lit(n) for n in MONTH_NAMES])
+    period = F.col("rep_period")
     return (
         df.select("city", "rep_period", F.year("rep_period").cast("int").alias("year"),
                   F.col(indicator).alias("value"))
         .select(
             "city", "rep_period", "year",
-            F.make_date(F.lit(anchor_year), F.month("rep_period"), F.lit(1)).alias("overlay_date"),
-            F.element_at(names, F.month("rep_period")).alias("month_name"),
+            overlay_date(period, anchor_year).alias("overlay_date"),
+            month_name(period).alias("month_name"),
             "value",
-            (F.col("rep_period") == F.max("rep_period").over(w)).alias("is_last"),
+            (period == F.max("rep_period").over(w)).alias("is_last"),
         )
     )
 

@@ -145,3 +145,9 @@ def test_indicator_panel_csv_feeds_the_comparison(spark, sf001, scratch):
     assert len(a) == len(b) and all(x[:2] == y[:2] for x, y in zip(a, b))
     for x, y in zip(a, b):
         assert x[3] == pytest.approx(y[3], rel=1e-12)
+
+
+def test_statement_joins_the_lookup_without_shuffling_the_ledger(spark, sf0001):
+    plan = statements.fiscal_indicators(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan
+    assert "SortMergeJoin" not in plan and "ShuffledHashJoin" not in plan
