@@ -118,20 +118,17 @@ def effective_ranges(code_ranges: DataFrame) -> DataFrame:
     Columns: level, categ, name_type, code_from, code_to, type_order.
     """
     by_end = Window.partitionBy("level", "categ").orderBy("break_end", "rule_id")
-    rows = (
+    covering = (
         code_ranges
         .withColumn("prev_end", F.coalesce(F.lag("break_end").over(by_end), F.lit(0)))
-        .withColumn("prev_label", F.lag("name_type").over(by_end))
         # A row whose break_end does not exceed the previous one covers nothing.
         .where(F.col("break_end") > F.col("prev_end"))
         .withColumn("code_from", F.col("prev_end") + 1)
     )
-    # Recompute the previous label among covering rows, then start a new
-    # range wherever the label changes.
-    rows = rows.withColumn("prev_label", F.lag("name_type").over(by_end))
-    rows = rows.withColumn(
+    # Among covering rows, a new range starts wherever the label changes.
+    rows = covering.withColumn(
         "range_no",
-        F.sum(F.when(F.col("prev_label").eqNullSafe(F.col("name_type")), 0).otherwise(1))
+        F.sum(F.when(F.lag("name_type").over(by_end).eqNullSafe(F.col("name_type")), 0).otherwise(1))
         .over(by_end.rowsBetween(Window.unboundedPreceding, 0)),
     )
     merged = rows.groupBy("level", "categ", "range_no", "name_type").agg(
