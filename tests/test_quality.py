@@ -2,7 +2,6 @@
 
 from datetime import date, datetime
 
-import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
