@@ -15,7 +15,7 @@ from hromada.session import checkpoint_root
 
 
 def _fiscal(spark: SparkSession, base_dir: str, reused: bool = False,
-            years: tuple[int, ...] | None = None) -> DataFrame:
+            years: tuple[int, ...] | None = None, current_dir: str | None = None) -> DataFrame:
     """The fiscal table; ``reused`` materialises it once through a checkpoint.
 
     Reports that read the table several times (the waterfall reads it three
@@ -23,96 +23,98 @@ def _fiscal(spark: SparkSession, base_dir: str, reused: bool = False,
     otherwise rerun the whole ledger computation once per use. The table is one
     row per community and month, so the checkpoint is small.
     """
-    fiscal = Tables(spark, base_dir).fiscal(years=years).drop("fund_typ")
+    fiscal = Tables(spark, base_dir, current_dir).fiscal(years=years).drop("fund_typ")
     if reused:
         checkpoint_root(spark)
         return fiscal.checkpoint()
     return fiscal
 
 
-def _panel(spark: SparkSession, base_dir: str, years: tuple[int, ...] | None = None) -> DataFrame:
-    return st.indicator_panel(_fiscal(spark, base_dir, years=years))
+def _panel(spark: SparkSession, base_dir: str, years: tuple[int, ...] | None = None,
+           current_dir: str | None = None) -> DataFrame:
+    return st.indicator_panel(_fiscal(spark, base_dir, years=years, current_dir=current_dir))
 
 
 def yoy_change(spark: SparkSession, base_dir: str, indicator: str = "income",
-               year: int = 2024, base_year: int = 2021) -> DataFrame:
+               year: int = 2024, base_year: int = 2021, current_dir: str | None = None) -> DataFrame:
     """Latest month of ``year`` against the same month of ``base_year``, per community."""
     cmp.check_years(base_year, year)
-    return cmp.yoy_change(_panel(spark, base_dir, (base_year, year)), indicator, year, base_year)
+    return cmp.yoy_change(_panel(spark, base_dir, (base_year, year), current_dir), indicator, year, base_year)
 
 
 def year_pivot(spark: SparkSession, base_dir: str, indicator: str = "income",
-               base_year: int = 2021, year: int = 2024) -> DataFrame:
+               base_year: int = 2021, year: int = 2024, current_dir: str | None = None) -> DataFrame:
     """One indicator of two years side by side per community and month."""
     cmp.check_years(base_year, year)
-    return cmp.year_pivot(_panel(spark, base_dir, (base_year, year)), indicator, base_year, year)
+    return cmp.year_pivot(_panel(spark, base_dir, (base_year, year), current_dir), indicator, base_year, year)
 
 
-def cities_by_growth(spark: SparkSession, base_dir: str) -> DataFrame:
+def cities_by_growth(spark: SparkSession, base_dir: str, current_dir: str | None = None) -> DataFrame:
     """Communities split by whether their year-on-year change is positive."""
-    return cmp.cities_by_growth(yoy_change(spark, base_dir))
+    return cmp.cities_by_growth(yoy_change(spark, base_dir, current_dir=current_dir))
 
 
-def change_ranking(spark: SparkSession, base_dir: str) -> DataFrame:
+def change_ranking(spark: SparkSession, base_dir: str, current_dir: str | None = None) -> DataFrame:
     """Communities ordered from the largest fall to the largest rise."""
-    return cmp.change_ranking(yoy_change(spark, base_dir))
+    return cmp.change_ranking(yoy_change(spark, base_dir, current_dir=current_dir))
 
 
-def report_labels(spark: SparkSession, base_dir: str) -> DataFrame:
+def report_labels(spark: SparkSession, base_dir: str, current_dir: str | None = None) -> DataFrame:
     """Formatted labels of the year-on-year report."""
-    return cmp.report_labels(yoy_change(spark, base_dir))
+    return cmp.report_labels(yoy_change(spark, base_dir, current_dir=current_dir))
 
 
 def seasonal_overlay(spark: SparkSession, base_dir: str, indicator: str = "total_revenues",
-                     city: str | None = None) -> DataFrame:
+                     city: str | None = None, current_dir: str | None = None) -> DataFrame:
     """Every year's monthly series on one shared calendar."""
-    return cmp.seasonal_overlay(_fiscal(spark, base_dir), indicator, city)
+    return cmp.seasonal_overlay(_fiscal(spark, base_dir, current_dir=current_dir), indicator, city)
 
 
-def latest_reported_month(spark: SparkSession, base_dir: str) -> DataFrame:
+def latest_reported_month(spark: SparkSession, base_dir: str, current_dir: str | None = None) -> DataFrame:
     """Per year, the latest month reported and how many communities reached it."""
-    return cmp.latest_reported_month(_fiscal(spark, base_dir, reused=True))
+    return cmp.latest_reported_month(_fiscal(spark, base_dir, reused=True, current_dir=current_dir))
 
 
-def annual_statement(spark: SparkSession, base_dir: str) -> DataFrame:
+def annual_statement(spark: SparkSession, base_dir: str, current_dir: str | None = None) -> DataFrame:
     """Each community's indicators at its latest month of every year."""
-    return cmp.annual_statement(_fiscal(spark, base_dir))
+    return cmp.annual_statement(_fiscal(spark, base_dir, current_dir=current_dir))
 
 
-def revenue_rank(spark: SparkSession, base_dir: str) -> DataFrame:
+def revenue_rank(spark: SparkSession, base_dir: str, current_dir: str | None = None) -> DataFrame:
     """Communities ranked by total revenues within each year."""
-    return cmp.revenue_rank(cmp.annual_statement(_fiscal(spark, base_dir)))
+    return cmp.revenue_rank(cmp.annual_statement(_fiscal(spark, base_dir, current_dir=current_dir)))
 
 
 def category_yoy_change(spark: SparkSession, base_dir: str, year: int = 2024,
-                        base_year: int = 2021) -> DataFrame:
+                        base_year: int = 2021, current_dir: str | None = None) -> DataFrame:
     """Year-on-year change of every coarse category at each community's latest month."""
-    t = Tables(spark, base_dir)
+    t = Tables(spark, base_dir, current_dir)
     labels = st.statement_labels(t.rules, 1)
     columns = [(lb, snake(lb)) for lb in labels] + [(UNCLASSIFIED, UNCLASSIFIED)]
     cmp.check_years(base_year, year)
-    fiscal = _fiscal(spark, base_dir, reused=True, years=(base_year, year))
+    fiscal = _fiscal(spark, base_dir, reused=True, years=(base_year, year), current_dir=current_dir)
     return cmp.category_yoy_change(fiscal, columns, year, base_year)
 
 
-def year_end_projection(spark: SparkSession, base_dir: str, year: int = 2024) -> DataFrame:
+def year_end_projection(spark: SparkSession, base_dir: str, year: int = 2024,
+                        current_dir: str | None = None) -> DataFrame:
     """Projected year-end revenues from the latest month and past seasonality."""
-    return cmp.year_end_projection(_fiscal(spark, base_dir, reused=True), year)
+    return cmp.year_end_projection(_fiscal(spark, base_dir, reused=True, current_dir=current_dir), year)
 
 
-def seasonal_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+def seasonal_profile(spark: SparkSession, base_dir: str, current_dir: str | None = None) -> DataFrame:
     """Typical share of the year's revenues booked by each month."""
-    return cmp.seasonal_profile(_fiscal(spark, base_dir))
+    return cmp.seasonal_profile(_fiscal(spark, base_dir, current_dir=current_dir))
 
 
-def reporting_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
+def reporting_gaps(spark: SparkSession, base_dir: str, current_dir: str | None = None) -> DataFrame:
     """Months missing inside each community's reporting span."""
-    return cmp.reporting_gaps(_fiscal(spark, base_dir, reused=True))
+    return cmp.reporting_gaps(_fiscal(spark, base_dir, reused=True, current_dir=current_dir))
 
 
 def surplus_waterfall(spark: SparkSession, base_dir: str, base_year: int = 2021,
-                      year: int = 2024, city: str | None = None) -> DataFrame:
+                      year: int = 2024, city: str | None = None, current_dir: str | None = None) -> DataFrame:
     """Eleven-step bridge of current surplus from ``base_year`` to ``year``."""
     cmp.check_years(base_year, year)
-    fiscal = _fiscal(spark, base_dir, reused=True, years=(base_year, year))
+    fiscal = _fiscal(spark, base_dir, reused=True, years=(base_year, year), current_dir=current_dir)
     return build_waterfall(fiscal, base_year, year, city)

@@ -23,34 +23,34 @@ def _fiscal(t: Tables) -> DataFrame:
     return t.fiscal().drop("fund_typ")
 
 
-def budget_statement(spark: SparkSession, base_dir: str) -> DataFrame:
+def budget_statement(spark: SparkSession, base_dir: str, current_dir: str | None = None) -> DataFrame:
     """Per community and month: signed millions per coarse category and unclassified."""
-    t = Tables(spark, base_dir)
+    t = Tables(spark, base_dir, current_dir)
     return _fiscal(t).select("city", "rep_period", *st.statement_columns(t.rules))
 
 
-def fiscal_indicators(spark: SparkSession, base_dir: str) -> DataFrame:
+def fiscal_indicators(spark: SparkSession, base_dir: str, current_dir: str | None = None) -> DataFrame:
     """The budget statement plus total revenues and current surplus."""
-    t = Tables(spark, base_dir)
+    t = Tables(spark, base_dir, current_dir)
     return _fiscal(t).select("city", "rep_period", *st.statement_columns(t.rules),
                              "total_revenues", "current_surplus")
 
 
-def indicator_panel(spark: SparkSession, base_dir: str) -> DataFrame:
+def indicator_panel(spark: SparkSession, base_dir: str, current_dir: str | None = None) -> DataFrame:
     """income, core_income and op_surplus per community and month."""
-    return st.indicator_panel(_fiscal(Tables(spark, base_dir)))
+    return st.indicator_panel(_fiscal(Tables(spark, base_dir, current_dir)))
 
 
-def statement_by_fund(spark: SparkSession, base_dir: str) -> DataFrame:
+def statement_by_fund(spark: SparkSession, base_dir: str, current_dir: str | None = None) -> DataFrame:
     """Total revenues and current surplus separately for funds C, S and T."""
-    t = Tables(spark, base_dir)
+    t = Tables(spark, base_dir, current_dir)
     return t.fiscal(("C", "S", "T")).select(
         "city", "rep_period", "fund_typ", "total_revenues", "current_surplus")
 
 
-def capital_balance(spark: SparkSession, base_dir: str) -> DataFrame:
+def capital_balance(spark: SparkSession, base_dir: str, current_dir: str | None = None) -> DataFrame:
     """Capital revenues against capex (negative), which the surplus leaves out."""
-    f = _fiscal(Tables(spark, base_dir))
+    f = _fiscal(Tables(spark, base_dir, current_dir))
     return f.select(
         "city", "rep_period", "capital_revenues", "capex",
         (F.coalesce("capital_revenues", F.lit(0.0)) + F.coalesce("capex", F.lit(0.0)))
@@ -58,9 +58,9 @@ def capital_balance(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-def transfer_dependency(spark: SparkSession, base_dir: str) -> DataFrame:
+def transfer_dependency(spark: SparkSession, base_dir: str, current_dir: str | None = None) -> DataFrame:
     """Share of revenues from incoming transfers, and the own-revenue share."""
-    f = _fiscal(Tables(spark, base_dir))
+    f = _fiscal(Tables(spark, base_dir, current_dir))
     share = safe_ratio(F.coalesce(F.col("incoming_transfers"), F.lit(0.0)), F.col("total_revenues"))
     return f.select(
         "city", "rep_period",
@@ -69,9 +69,9 @@ def transfer_dependency(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-def national_statement(spark: SparkSession, base_dir: str) -> DataFrame:
+def national_statement(spark: SparkSession, base_dir: str, current_dir: str | None = None) -> DataFrame:
     """Indicators of all communities summed per month."""
-    f = _fiscal(Tables(spark, base_dir))
+    f = _fiscal(Tables(spark, base_dir, current_dir))
     return f.groupBy("rep_period").agg(
         F.count(F.lit(1)).alias("n_cities"),
         F.sum("total_revenues").alias("total_revenues"),
@@ -79,16 +79,16 @@ def national_statement(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-def classify_ledger_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+def classify_ledger_lines(spark: SparkSession, base_dir: str, current_dir: str | None = None) -> DataFrame:
     """Every current income and expense line with its level-1 and level-2 label."""
-    t = Tables(spark, base_dir)
+    t = Tables(spark, base_dir, current_dir)
     return classify_lines(t.lines(), t.rules, (1, 2)).select(
         "side", "cod_budget", "rep_period", "fund_typ", "code", "fakt_amt", "label_l1", "label_l2")
 
 
-def long_statement(spark: SparkSession, base_dir: str) -> DataFrame:
+def long_statement(spark: SparkSession, base_dir: str, current_dir: str | None = None) -> DataFrame:
     """One signed value per community, month and coarse category, with a position."""
-    t = Tables(spark, base_dir)
+    t = Tables(spark, base_dir, current_dir)
     parts = st.city_parts(st.label_parts(t.lines(), t.rules, 1), t.budget_codes)
     long = st.long_values(parts)
     ordered = long.select(
@@ -99,9 +99,9 @@ def long_statement(spark: SparkSession, base_dir: str) -> DataFrame:
     return number_rows(ordered, "city", [F.col("rep_period"), F.col("type_order").asc_nulls_last()])
 
 
-def statement_level2(spark: SparkSession, base_dir: str) -> DataFrame:
+def statement_level2(spark: SparkSession, base_dir: str, current_dir: str | None = None) -> DataFrame:
     """Long statement over the fine (level-2) categories, signed millions."""
-    t = Tables(spark, base_dir)
+    t = Tables(spark, base_dir, current_dir)
     parts = st.city_parts(st.label_parts(t.lines(), t.rules, 2), t.budget_codes)
     long = st.long_values(parts)
     return long.select(
@@ -111,13 +111,14 @@ def statement_level2(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-def city_list(spark: SparkSession, base_dir: str) -> DataFrame:
+def city_list(spark: SparkSession, base_dir: str, current_dir: str | None = None) -> DataFrame:
     """Distinct communities of the statement, numbered in name order."""
-    cities = _fiscal(Tables(spark, base_dir)).select("city").distinct()
+    cities = _fiscal(Tables(spark, base_dir, current_dir)).select("city").distinct()
     # One row per community: the ordered window sees only the distinct names.
     return cities.withColumn("position", F.row_number().over(Window.orderBy("city")).cast("int"))
 
 
-def statement_page(spark: SparkSession, base_dir: str, page: int = 0, size: int = 25) -> DataFrame:
+def statement_page(spark: SparkSession, base_dir: str, page: int = 0, size: int = 25,
+                   current_dir: str | None = None) -> DataFrame:
     """One fixed-size page of the indicator table, ordered by city then month."""
-    return page_rows(fiscal_indicators(spark, base_dir), ["city", "rep_period"], page, size)
+    return page_rows(fiscal_indicators(spark, base_dir, current_dir), ["city", "rep_period"], page, size)

@@ -16,12 +16,22 @@ from hromada.sources.feeds import FEEDS, read_feed, read_lookup
 
 
 class Tables:
-    """Tables of one folder (``<base_dir>/<name>.parquet``)."""
+    """Tables of one folder (``<base_dir>/<name>.parquet``).
 
-    def __init__(self, spark: SparkSession, base_dir: str):
+    ``current_dir``, when given, holds current tables stored by the ingest
+    jobs (``<current_dir>/<feed>/current``, partitioned by year). Reports then
+    read those instead of deduplicating the raw feeds again, and a year filter
+    prunes whole partitions.
+    """
+
+    def __init__(self, spark: SparkSession, base_dir: str, current_dir: str | None = None):
         apply_job_conf(spark)
         self.spark = spark
         self.base_dir = base_dir
+        self.current_dir = current_dir
+
+    def stored_current(self, table: str) -> DataFrame:
+        return self.spark.read.parquet(f"{self.current_dir.rstrip('/')}/{table}/current")
 
     def raw(self, table: str) -> DataFrame:
         return read_feed(self.spark, self.base_dir, FEEDS[table])
@@ -30,6 +40,8 @@ class Tables:
         return ing.valid_rows(self.raw(table), FEEDS[table])
 
     def current(self, table: str) -> DataFrame:
+        if self.current_dir:
+            return self.stored_current(table).select(*FEEDS[table].columns)
         return ing.ingest(self.raw(table), FEEDS[table])
 
     def current_unnamed(self, table: str) -> DataFrame:
@@ -60,9 +72,15 @@ class Tables:
         so Spark applies the filter before the dedup shuffle.
         """
         def side(table: str, name: str) -> DataFrame:
-            cur = ing.current_amounts(self.raw(table), FEEDS[table])
-            if years is not None:
-                cur = cur.where(F.year("rep_period").isin(*years))
+            if self.current_dir:
+                stored = self.stored_current(table)
+                if years is not None:
+                    stored = stored.where(F.col("year").isin(*years))
+                cur = stored.withColumnRenamed(FEEDS[table].code, "code")
+            else:
+                cur = ing.current_amounts(self.raw(table), FEEDS[table])
+                if years is not None:
+                    cur = cur.where(F.year("rep_period").isin(*years))
             return cur.select(F.lit(name).alias("side"), "cod_budget", "rep_period", "fund_typ",
                               "code", "fakt_amt", "zat_amt")
         return side("income_lines", "INC").unionByName(side("expense_lines", "EXP"))

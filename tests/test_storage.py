@@ -106,3 +106,19 @@ def test_code_lineage_matches_brute_force(spark, odd):
         for m in members:
             assert got[m].group_id == gid and got[m].group_size == len(members)
             assert list(got[m].cities) == cities
+
+
+def test_reports_from_stored_current_tables(spark, sf001, scratch):
+    from hromada.plans import comparisons
+
+    root = f"{scratch}/current"
+    for table in ("income_lines", "expense_lines"):
+        storage.ingest_feed(spark, sf001, table, f"{root}/{table}")
+    assert rows_of(statements.fiscal_indicators(spark, sf001, current_dir=root)) == rows_of(
+        statements.fiscal_indicators(spark, sf001))
+    stored = comparisons.yoy_change(spark, sf001, current_dir=root)
+    assert rows_of(stored) == rows_of(comparisons.yoy_change(spark, sf001))
+    plan = stored._jdf.queryExecution().executedPlan().toString()
+    # Both feeds' stored tables are pruned to the two compared years.
+    pruned = {part.split("]")[0] for part in plan.split("PartitionFilters: [")[1:]}
+    assert sum("IN (2021,2024)" in p for p in pruned) >= 2, pruned
