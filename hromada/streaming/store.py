@@ -15,6 +15,7 @@ replaces only the community-months a batch touched.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -28,12 +29,13 @@ MAX_TOUCHED_PARTITIONS = 200_000
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS")) or (
-        fs.exists(jpath) and len(fs.listStatus(jpath)) > 0
-    )
+    """Whether a Parquet table has been written at ``path`` (a missing or
+    empty folder counts as absent)."""
+    try:
+        spark.read.parquet(path).schema
+    except AnalysisException:
+        return False
+    return True
 
 
 def write_clustered(df: DataFrame, path: str, partition_by: list[str],
