@@ -35,15 +35,17 @@ def code_name_variants(spark: SparkSession, base_dir: str) -> DataFrame:
     return _union([q.code_name_variants(t.raw(n), f) for n, f in FEEDS.items()])
 
 
-def done_pct_check(spark: SparkSession, base_dir: str) -> DataFrame:
+def done_pct_check(spark: SparkSession, base_dir: str,
+                   current_dir: str | None = None) -> DataFrame:
     """Current lines whose published execution percentage disagrees with the amounts."""
-    t = Tables(spark, base_dir)
+    t = Tables(spark, base_dir, current_dir)
     return _union([q.done_pct_check(t.current_unnamed(n), f) for n, f in FEEDS.items()])
 
 
-def fund_consistency_check(spark: SparkSession, base_dir: str) -> DataFrame:
+def fund_consistency_check(spark: SparkSession, base_dir: str,
+                           current_dir: str | None = None) -> DataFrame:
     """Lines whose all-funds total differs from general plus special fund."""
-    return q.fund_consistency_check(Tables(spark, base_dir).lines())
+    return q.fund_consistency_check(Tables(spark, base_dir, current_dir).lines())
 
 
 def late_load_report(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -58,15 +60,17 @@ def revision_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     return _union([q.revision_summary(t.valid(n), FEEDS[n]) for n in ("income_lines", "expense_lines")])
 
 
-def reporting_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
+def reporting_coverage(spark: SparkSession, base_dir: str,
+                       current_dir: str | None = None) -> DataFrame:
     """Budgets, communities and lines per feed and month."""
-    t = Tables(spark, base_dir)
+    t = Tables(spark, base_dir, current_dir)
     return _union([q.reporting_coverage(t.current_unnamed(n), t.budget_codes, f) for n, f in FEEDS.items()])
 
 
-def approx_reporting_budgets(spark: SparkSession, base_dir: str) -> DataFrame:
+def approx_reporting_budgets(spark: SparkSession, base_dir: str,
+                             current_dir: str | None = None) -> DataFrame:
     """Approximate distinct reporting budgets per feed and month."""
-    t = Tables(spark, base_dir)
+    t = Tables(spark, base_dir, current_dir)
     return _union([q.approx_reporting_budgets(t.current_unnamed(n), f) for n, f in FEEDS.items()])
 
 
@@ -79,16 +83,18 @@ def budget_month_completeness(spark: SparkSession, base_dir: str) -> DataFrame:
     return q.budget_month_completeness(presence, flags)
 
 
-def unclassified_codes(spark: SparkSession, base_dir: str) -> DataFrame:
+def unclassified_codes(spark: SparkSession, base_dir: str,
+                       current_dir: str | None = None) -> DataFrame:
     """Codes no range covers, per level and side, with their weight."""
-    t = Tables(spark, base_dir)
+    t = Tables(spark, base_dir, current_dir)
     labelled = classify_lines(t.lines(), t.rules, (1, 2))
     return q.unclassified_codes(labelled, (1, 2))
 
 
-def approx_line_amount_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+def approx_line_amount_quantiles(spark: SparkSession, base_dir: str,
+                                 current_dir: str | None = None) -> DataFrame:
     """Approximate median, 90th and 99th percentile of line amounts per category."""
-    t = Tables(spark, base_dir)
+    t = Tables(spark, base_dir, current_dir)
     return q.approx_amount_quantiles(classify_lines(t.lines(), t.rules, (1,)))
 
 

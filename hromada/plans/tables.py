@@ -46,6 +46,9 @@ class Tables:
 
     def current_unnamed(self, table: str) -> DataFrame:
         """Current rows without the code-name column (cheaper to compute)."""
+        if self.current_dir:
+            feed = FEEDS[table]
+            return self.stored_current(table).select(*[c for c in feed.columns if c != feed.name])
         return ing.current_without_name(self.raw(table), FEEDS[table])
 
     @property

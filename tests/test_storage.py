@@ -116,6 +116,9 @@ def test_reports_from_stored_current_tables(spark, sf001, scratch):
         storage.ingest_feed(spark, sf001, table, f"{root}/{table}")
     assert rows_of(statements.fiscal_indicators(spark, sf001, current_dir=root)) == rows_of(
         statements.fiscal_indicators(spark, sf001))
+    from hromada.plans import flows
+    for report in (flows.plan_execution, flows.monthly_flows, flows.special_fund_sources):
+        assert rows_of(report(spark, sf001, current_dir=root)) == rows_of(report(spark, sf001))
     stored = comparisons.yoy_change(spark, sf001, current_dir=root)
     assert rows_of(stored) == rows_of(comparisons.yoy_change(spark, sf001))
     plan = stored._jdf.queryExecution().executedPlan().toString()
