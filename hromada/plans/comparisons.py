@@ -92,7 +92,9 @@ def category_yoy_change(spark: SparkSession, base_dir: str, year: int = 2024,
     labels = st.statement_labels(t.rules, 1)
     columns = [(lb, snake(lb)) for lb in labels] + [(UNCLASSIFIED, UNCLASSIFIED)]
     cmp.check_years(base_year, year)
-    fiscal = _fiscal(spark, base_dir, reused=True, years=(base_year, year), current_dir=current_dir)
+    checkpoint_root(spark)
+    # Read twice (selected and base year); one row per community and month.
+    fiscal = t.fiscal(years=(base_year, year)).drop("fund_typ").checkpoint()
     return cmp.category_yoy_change(fiscal, columns, year, base_year)
 
 
