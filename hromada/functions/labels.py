@@ -62,9 +62,7 @@ def si_short(value: Column, digits: int = 2) -> Column:
 
 
 def step_note(key: Column, value: Column, accu: Column) -> Column:
-    """Three-line note of a waterfall step: its key, the change and the running total."""
-    return F.concat_ws(
-        "\n", key,
-        F.concat(F.lit("Profit: "), F.coalesce(grouped_integer(value), F.lit(""))),
-        F.concat(F.lit("Running Total: "), F.coalesce(grouped_integer(accu), F.lit(""))),
-    )
+    """What a waterfall step does, on three lines: its key, its own amount and the
+    surplus after it. NULL when any of them is NULL."""
+    return F.concat(
+        key, F.lit("\nAmount: "), grouped_integer(value), F.lit("\nSurplus after it: "), grouped_integer(accu))

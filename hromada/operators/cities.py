@@ -11,7 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hromada.operators.components import connected_components
 from hromada.operators.dims import bounded_broadcast
+from hromada.session import stored
 
 
 def attach_city(ledger: DataFrame, budget_codes: DataFrame, how: str = "left") -> DataFrame:
@@ -34,7 +36,7 @@ def code_registry(budget_codes: DataFrame) -> DataFrame:
 
 
 def code_links(budget_codes: DataFrame) -> DataFrame:
-    """Undirected links between code forms of one budget, as (src, dst) pairs.
+    """Links between code forms of one budget, as (src, dst) pairs.
 
     A code is linked to the same code followed by '0', and a 10-character code
     ending in '00' to the code with the same first 8 characters ending in '10'.
@@ -51,47 +53,23 @@ def code_links(budget_codes: DataFrame) -> DataFrame:
     variant = a10.join(
         b10, F.substring(F.col("a.cod_budget"), 1, 8) == F.substring(F.col("b.cod_budget"), 1, 8)
     ).select(F.col("a.cod_budget").alias("src"), F.col("b.cod_budget").alias("dst"))
-    links = suffix.unionByName(variant)
-    return links.unionByName(links.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+    return suffix.unionByName(variant)
 
 
-def lineage_groups(budget_codes: DataFrame, max_rounds: int = 50) -> DataFrame:
+def lineage_groups(budget_codes: DataFrame) -> DataFrame:
     """Connected components of the code-form links, labelled by their smallest code.
 
-    Label propagation: every code starts as its own label and repeatedly takes
-    the smallest label among itself and its neighbours until nothing changes.
-    Each round is one join and one aggregation over codes; the number of rounds
-    is the longest chain of links (two or three for real lineages). Every
-    round's labels are checkpointed to cut the lineage of the loop.
-
-    Columns: cod_budget, group_id, group_size, cities (sorted distinct names).
+    Columns: cod_budget, group_id, group_size, cities (sorted distinct names). A
+    code without links is a group of its own.
     """
-    from hromada.session import checkpoint_root
-
-    checkpoint_root(budget_codes.sparkSession)
     codes = budget_codes.select("cod_budget", "city")
-    nodes = codes.select("cod_budget").distinct()
-    links = code_links(budget_codes)
-    labels = nodes.select("cod_budget", F.col("cod_budget").alias("group_id")).checkpoint()
-    for _ in range(max_rounds):
-        offers = links.join(labels, links.src == labels.cod_budget).select(
-            F.col("dst").alias("cod_budget"), "group_id")
-        merged = (
-            labels.unionByName(offers).groupBy("cod_budget")
-            .agg(F.min("group_id").alias("group_id"))
-            .checkpoint()
-        )
-        changed = (
-            merged.alias("n").join(labels.alias("o"), "cod_budget")
-            .where(F.col("n.group_id") != F.col("o.group_id")).limit(1).count()
-        )
-        labels = merged
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"code lineage did not converge in {max_rounds} rounds")
-    groups = labels.join(codes, "cod_budget").groupBy("group_id").agg(
+    linked = connected_components(code_links(budget_codes)).select(
+        F.col("node").alias("cod_budget"), F.col("component").alias("linked"))
+    labels = stored(codes.join(linked, "cod_budget", "left").select(
+        "cod_budget", "city", F.coalesce("linked", "cod_budget").alias("group_id")), "code-groups")
+    groups = labels.groupBy("group_id").agg(
         F.countDistinct("cod_budget").alias("group_size"),
         F.sort_array(F.collect_set("city")).alias("cities"),
     )
-    return labels.join(groups, "group_id").select("cod_budget", "group_id", "group_size", "cities")
+    return labels.select("cod_budget", "group_id").distinct().join(groups, "group_id").select(
+        "cod_budget", "group_id", "group_size", "cities")

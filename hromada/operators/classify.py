@@ -21,9 +21,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Rule tables larger than this are not turned into an expression.
-MAX_RULES = 2000
-
 
 @dataclass(frozen=True)
 class Rule:
@@ -41,12 +38,10 @@ class RuleBook:
         self.rules = rules
 
     @classmethod
-    def from_df(cls, code_ranges: DataFrame, max_rules: int = MAX_RULES) -> "RuleBook":
+    def from_df(cls, code_ranges: DataFrame) -> "RuleBook":
         rows = code_ranges.select(
             "rule_id", "level", "categ", "name_type", "break_end"
-        ).limit(max_rules + 1).collect()
-        if len(rows) > max_rules:
-            raise ValueError(f"more than {max_rules} classification rules")
+        ).collect()  # a table of fixed size
         return cls([
             Rule(int(r.rule_id), int(r.level), r.categ, r.name_type, int(r.break_end))
             for r in rows

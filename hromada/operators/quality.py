@@ -26,7 +26,6 @@ def duplicate_line_report(raw: DataFrame, feed: Feed) -> DataFrame:
     the valid versions older than their line's latest load and one row per
     line. A single aggregation then sums everything.
     """
-    tag = F.lit(feed.table).alias("feed")
     parsed = raw.withColumn("_period", parse_period(F.col("rep_period")))
     distinct_rows = parsed.groupBy(*raw.columns, "_period").agg(F.count(F.lit(1)).alias("_copies"))
     line = Window.partitionBy("cod_budget", "_period", "fund_typ", feed.code)
@@ -35,15 +34,15 @@ def duplicate_line_report(raw: DataFrame, feed: Feed) -> DataFrame:
         "_latest": F.max("loaded_at").over(line),
         "_n": F.row_number().over(line.orderBy(F.col("loaded_at").desc())),
     })
-    totals = marked.groupBy(tag).agg(
-        F.sum("_copies").cast("long").alias("n_rows"),
+    totals = marked.agg(
+        F.coalesce(F.sum("_copies"), F.lit(0)).cast("long").alias("n_rows"),
         F.count(F.lit(1)).alias("n_distinct"),
-        F.sum(F.when(~valid, F.col("_copies")).otherwise(0)).cast("long").alias("n_invalid_period"),
+        F.coalesce(F.sum(F.when(~valid, F.col("_copies"))), F.lit(0)).cast("long").alias("n_invalid_period"),
         F.count(F.when(valid & (F.col("loaded_at") < F.col("_latest")), 1)).alias("n_superseded"),
         F.count(F.when(valid & (F.col("_n") == 1), 1)).alias("n_current"),
     )
     return totals.select(
-        "feed", "n_rows", (F.col("n_rows") - F.col("n_distinct")).alias("n_copies"),
+        F.lit(feed.table).alias("feed"), "n_rows", (F.col("n_rows") - F.col("n_distinct")).alias("n_copies"),
         "n_invalid_period", "n_superseded", "n_current",
     )
 

@@ -120,3 +120,12 @@ def surplus_waterfall(spark: SparkSession, base_dir: str, base_year: int = 2021,
     cmp.check_years(base_year, year)
     fiscal = _fiscal(spark, base_dir, reused=True, years=(base_year, year), current_dir=current_dir)
     return build_waterfall(fiscal, base_year, year, city)
+
+
+def waterfall_step_notes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Texts to show beside the bars of the surplus waterfall: the step's amount, the
+    surplus after it, and both in one note."""
+    steps = surplus_waterfall(spark, base_dir)
+    return with_step_notes(steps).select(
+        "city", "step", "key", grouped_integer(F.col("value")).alias("value_label"),
+        grouped_integer(F.col("accu")).alias("total_label"), "note")

@@ -14,9 +14,6 @@ from pyspark.sql import types as T
 
 from hromada.sources.feeds import COLUMN_DICTIONARY_SCHEMA, read_in_file_order, table_path
 
-# Dictionaries longer than this are not brought to the driver as a schema.
-MAX_DICTIONARY_ROWS = 10_000
-
 
 def spark_type(col_type: F.Column, variable: F.Column) -> F.Column:
     return (
@@ -53,10 +50,8 @@ def struct_for(schema_rows: DataFrame, budget_item: str) -> T.StructType:
     rows = (
         schema_rows.where(F.col("budget_item") == budget_item)
         .select("column_name", "position", "spark_type", "description")
-        .limit(MAX_DICTIONARY_ROWS + 1).collect()
+        .collect()  # one row per column of the dataset
     )
-    if len(rows) > MAX_DICTIONARY_ROWS:
-        raise ValueError("column dictionary too large")
     fields = []
     for r in sorted(rows, key=lambda r: r.position):
         dtype = T._parse_datatype_string(r.spark_type)

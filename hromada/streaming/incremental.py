@@ -2,11 +2,9 @@
 fiscal indicators from only the loads newer than the last committed run.
 
 Loads (rows sharing one ``loaded_at``) are taken in ascending ``loaded_at``,
-grouped into batches by calendar unit of the load time. After a batch's
-results are written, its last ``loaded_at`` is committed to a small commit
-table in the state folder. A run resumes after the newest commit; a batch
-whose results were written but not committed is simply redone, which changes
-nothing because every step is idempotent.
+grouped into batches by calendar unit of the load time. The results of a batch
+and its last load time become valid in one commit, so a run that stops anywhere
+resumes after the newest complete batch and nothing is lost or counted twice.
 """
 
 from __future__ import annotations
@@ -17,51 +15,24 @@ from pyspark.sql import functions as F
 from hromada.operators.ingest import quarantine, valid_rows, version_order
 from hromada.plans.statements import FISCAL_COLUMNS
 from hromada.plans.tables import Tables
-from hromada.session import new_work_dir
+from hromada.session import new_work_dir, stored
 from hromada.sources.feeds import FEEDS
 from hromada.streaming.maintain import StatementMaintainer, raw_ledger
-from hromada.streaming.store import LineStore, _exists, write_clustered
+from hromada.streaming.store import KeyedTable, LineStore, StateLog
 
-# Upper bound on the number of batches one run plans (calendar units of load time).
-MAX_BATCHES = 100_000
 
-
-class CommitLog:
-    """The last ``loaded_at`` of every finished batch, stored with the results."""
-
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path
-
-    def watermark(self):
-        if not _exists(self.spark, self.path):
-            return None
-        return self.spark.read.parquet(self.path).agg(F.max("last_loaded_at")).first()[0]
-
-    def commit(self, batch_id: str, last_loaded_at) -> None:
-        row = self.spark.createDataFrame(
-            [(batch_id, last_loaded_at)], "batch_id string, last_loaded_at timestamp")
-        (
-            row.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id").parquet(self.path)
-        )
-
-
-def plan_batches(rows: DataFrame, unit: str, after) -> list:
-    """Calendar units of ``loaded_at`` holding rows newer than ``after``, ascending."""
-    pending = rows if after is None else rows.where(F.col("loaded_at") > F.lit(after))
-    units = (
-        pending.select(F.date_trunc(unit, "loaded_at").alias("u")).distinct()
-        .orderBy("u").limit(MAX_BATCHES + 1).collect()
-    )
-    if len(units) > MAX_BATCHES:
-        raise ValueError("too many batches; choose a coarser batch unit")
-    return [r.u for r in units]
-
-
-def _in_batch(rows: DataFrame, unit: str, start, after) -> DataFrame:
-    batch = rows.where(F.date_trunc(unit, "loaded_at") == F.lit(start))
-    return batch if after is None else batch.where(F.col("loaded_at") > F.lit(after))
+def next_batch(rows: DataFrame, unit: str, after: int | None) -> tuple[DataFrame, str, int] | None:
+    """The rows of the first calendar ``unit`` with loads newer than ``after``
+    (microseconds since 1970), a name for them made of their first and last load
+    time, and the last load time. None when nothing is pending."""
+    pending = rows if after is None else rows.where(F.col("loaded_at") > F.timestamp_micros(F.lit(after)))
+    first = pending.agg(F.min(F.unix_micros("loaded_at"))).first()[0]
+    if first is None:
+        return None
+    start = F.date_trunc(unit, F.timestamp_micros(F.lit(first)))
+    batch = stored(pending.where(F.date_trunc(unit, "loaded_at") == start), "load-batch")
+    last = batch.agg(F.max(F.unix_micros("loaded_at"))).first()[0]
+    return batch, f"{first}-{last}", last
 
 
 def merge_revisions(spark: SparkSession, base_dir: str, table: str, state_dir: str | None = None,
@@ -75,19 +46,18 @@ def merge_revisions(spark: SparkSession, base_dir: str, table: str, state_dir: s
     state = (state_dir or new_work_dir(spark, f"merge-{table}")).rstrip("/")
     raw = Tables(spark, base_dir).raw(table)
     schema = Tables(spark, base_dir).valid(table).schema
-    store = LineStore(spark, f"{state}/current", feed.line_key, version_order(feed), schema)
-    log = CommitLog(spark, f"{state}/commits")
-    after = log.watermark()
-    for n, start in enumerate(plan_batches(raw, batch_unit, after)):
-        if max_batches is not None and n >= max_batches:
-            break
-        batch = _in_batch(raw, batch_unit, start, after).checkpoint()
-        batch_id = start.isoformat()
-        write_clustered(quarantine(batch).withColumn("batch_id", F.lit(batch_id)),
-                        f"{state}/quarantine", ["batch_id"])
+    log = StateLog(spark, f"{state}/commits")
+    store = LineStore(log, f"{state}/current", feed.line_key, version_order(feed), schema)
+    aside = KeyedTable(log, f"{state}/quarantine", "batch_id")
+    done = 0
+    while (max_batches is None or done < max_batches) and (found := next_batch(raw, batch_unit, log.last_load)):
+        batch, batch_id, last = found
+        bad = quarantine(batch).withColumn("batch_id", F.lit(batch_id))
+        aside.upsert(bad, bad.columns)
         store.merge(valid_rows(batch, feed))
-        log.commit(batch_id, batch.agg(F.max("loaded_at")).first()[0])
-    return store.read()
+        log.commit(last)
+        done += 1
+    return store.lines()
 
 
 def merge_income_revisions(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -111,14 +81,12 @@ def incremental_statement_refresh(spark: SparkSession, base_dir: str, state_dir:
     t = Tables(spark, base_dir)
     state = (state_dir or new_work_dir(spark, "statement-refresh")).rstrip("/")
     rows = raw_ledger(t.raw("income_lines"), t.raw("expense_lines"))
-    keeper = StatementMaintainer(spark, state, t.budget_codes, t.rules, FISCAL_COLUMNS)
-    log = CommitLog(spark, f"{state}/commits")
-    after = log.watermark()
-    for n, start in enumerate(plan_batches(rows, batch_unit, after)):
-        if max_batches is not None and n >= max_batches:
-            break
-        batch = _in_batch(rows, batch_unit, start, after).checkpoint()
-        keeper.apply(batch, start.isoformat())
-        log.commit(start.isoformat(), batch.agg(F.max("loaded_at")).first()[0])
+    log = StateLog(spark, f"{state}/commits")
+    keeper = StatementMaintainer(log, state, t.budget_codes, t.rules, FISCAL_COLUMNS)
+    done = 0
+    while (max_batches is None or done < max_batches) and (found := next_batch(rows, batch_unit, log.last_load)):
+        batch, batch_id, last = found
+        keeper.apply(batch, batch_id)
+        log.commit(last)
+        done += 1
     return keeper.result()
-

@@ -4,19 +4,19 @@
 (any mix of loads, in any order) and:
 
 1. sets rows with an invalid period aside in a quarantine table (one
-   partition per batch id, overwritten if the batch is replayed);
+   partition per batch id, replaced if the batch comes again);
 2. merges the valid rows into the stored current lines (newest version of
    each line wins; merging is idempotent);
 3. recomputes the indicators of exactly the community-months the batch
    touched, from the current lines of those months, and upserts them.
 
-Every step can be repeated after a failure without counting anything twice,
-which is what a restarted streaming query or incremental run does.
+The caller commits the batch afterwards, which makes all of it valid at once. A
+batch can be applied again without counting anything twice.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -25,7 +25,7 @@ from hromada.operators.classify import RuleBook
 from hromada.operators.dims import bounded_broadcast
 from hromada.operators.statement import fiscal_from_lines
 from hromada.sources.feeds import EXPENSE, INCOME, MONEY
-from hromada.streaming.store import BUCKET, IndicatorStore, LineStore, write_clustered
+from hromada.streaming.store import KeyedTable, LineStore, StateLog
 
 LINE_SCHEMA = T.StructType([
     T.StructField("side", T.StringType()),
@@ -62,16 +62,16 @@ def raw_ledger(income_raw: DataFrame, expense_raw: DataFrame) -> DataFrame:
 class StatementMaintainer:
     """Current lines, quarantine and indicators under one state folder."""
 
-    def __init__(self, spark: SparkSession, state_dir: str, budget_codes: DataFrame, book: RuleBook,
+    def __init__(self, log: StateLog, state_dir: str, budget_codes: DataFrame, book: RuleBook,
                  columns: list[str], n_buckets: int = 16):
-        self.spark = spark
+        self.spark = log.spark
         self.state_dir = state_dir.rstrip("/")
         self.budget_codes = budget_codes
         self.book = book
         self.columns = columns
-        self.lines = LineStore(spark, f"{self.state_dir}/lines", LINE_KEY, line_order(), LINE_SCHEMA, n_buckets)
-        self.indicators = IndicatorStore(spark, f"{self.state_dir}/indicators")
-        self.quarantine_path = f"{self.state_dir}/quarantine"
+        self.lines = LineStore(log, f"{self.state_dir}/lines", LINE_KEY, line_order(), LINE_SCHEMA, n_buckets)
+        self.indicators = KeyedTable(log, f"{self.state_dir}/indicators", "rep_period")
+        self.quarantine = KeyedTable(log, f"{self.state_dir}/quarantine", "batch_id")
 
     def apply(self, batch: DataFrame, batch_id: str) -> None:
         parsed = batch.withColumns({
@@ -80,7 +80,7 @@ class StatementMaintainer:
         }).checkpoint()
         bad = parsed.where(F.col("_period").isNull()).select(
             *batch.columns, F.col("_problem").alias("reason"), F.lit(str(batch_id)).alias("batch_id"))
-        write_clustered(bad, self.quarantine_path, ["batch_id"])
+        self.quarantine.upsert(bad, bad.columns)
         valid = parsed.where(F.col("_period").isNotNull()).select(
             *[F.col("_period").alias("rep_period") if c == "rep_period" else F.col(c)
               for c in LINE_SCHEMA.fieldNames()]
@@ -105,15 +105,14 @@ class StatementMaintainer:
         # touched communities: at most periods x buckets folders, not whole months.
         buckets = [r.b for r in city_codes.select(self.lines.bucket().alias("b")).distinct().collect()]
         current = (
-            self.lines.read_partitions([(p, b) for p in periods for b in buckets])
-            .drop(BUCKET)
+            self.lines.lines([(p, b) for p in periods for b in buckets])
             .join(bounded_broadcast(city_codes), "cod_budget", "left_semi")
         )
         fresh = (
             fiscal_from_lines(current, codes, self.book).drop("fund_typ")
             .join(bounded_broadcast(touched), ["city", "rep_period"], "left_semi")
         )
-        self.indicators.upsert(fresh, touched, self.columns)
+        self.indicators.upsert(fresh, self.columns, touched, ["city", "rep_period"])
 
     def result(self) -> DataFrame:
         if not self.indicators.exists():

@@ -1,20 +1,20 @@
-"""Stored tables that incremental and streaming jobs update in place.
-
-``LineStore`` keeps the current version of every ledger line. It is
-partitioned by period and by a hash bucket of the budget code, so merging a
-load (normally one budget-month) rewrites only the few partitions the load
-touches. A merge unions the touched partitions with the incoming rows, keeps
-the newest version of each line, materialises that through a checkpoint (so
-the write never reads the folder it replaces) and overwrites just those
-partitions. The pick is a total order, so merging is idempotent and the result
-does not depend on the order or grouping of loads.
-
-``IndicatorStore`` holds the fiscal indicators partitioned by period and
-replaces only the community-months a batch touched.
+"""Stored tables that incremental and streaming jobs keep current.
+
+Nothing is overwritten in place. Every change writes the partitions it touches
+into folders of a new version, and one small commit record then names the
+version of every partition, together with the last load that is included. A
+reader follows the newest commit, so a run that stops at any point leaves the
+tables as they were, and the next run does the unfinished batch again.
+
+``LineStore`` keeps the current version of every ledger line, partitioned by
+period and a hash bucket of the budget code; ``KeyedTable`` holds rows with a key.
+Folders that no commit names any more can be removed by the owner of the storage.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -24,164 +24,160 @@ from hromada.operators.dims import bounded_broadcast
 from hromada.session import checkpoint_root
 
 BUCKET = "_bucket"
-# At most this many (period, bucket) partitions are addressed by one merge.
-MAX_TOUCHED_PARTITIONS = 200_000
+VERSION = "_version"
+COMMIT_SCHEMA = "commit long, store string, part string, version string, last_load long"
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    """Whether a Parquet table has been written at ``path`` (a missing or
-    empty folder counts as absent)."""
-    try:
-        spark.read.parquet(path).schema
-    except AnalysisException:
-        return False
-    return True
+class StateLog:
+    """The commits of a state folder: which version of each partition is valid.
 
+    ``last_load`` is the newest load time that the tables include, in microseconds
+    since 1970 (UTC). Changes are seen by this object at once and by others after
+    ``commit``, which writes a single file.
+    """
 
-def write_clustered(df: DataFrame, path: str, partition_by: list[str],
-                    max_records_per_file: int = 5_000_000) -> None:
-    """Overwrite the partitions present in ``df``, one file set per partition.
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path
+        self.number, self.last_load = 0, None
+        self.versions: dict[str, dict[str, str]] = {}
+        for r in self._newest():
+            self.number, self.last_load = r.commit, r.last_load
+            if r.store is not None:
+                self.versions.setdefault(r.store, {})[r.part] = r.version
+
+    def _newest(self) -> list:
+        try:
+            commits = self.spark.read.schema(COMMIT_SCHEMA).option("recursiveFileLookup", "true").parquet(self.path)
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return []
+        newest = commits.agg(F.max("commit")).first()[0]
+        return [] if newest is None else commits.where(F.col("commit") == newest).collect()
+
+    def commit(self, last_load: int | None = None) -> None:
+        """Make all changes since the last commit valid, in one step."""
+        self.number += 1
+        self.last_load = self.last_load if last_load is None else last_load
+        rows = [(self.number, store, part, version, self.last_load)
+                for store, parts in self.versions.items() for part, version in parts.items()]
+        rows = rows or [(self.number, None, None, None, self.last_load)]
+        record = self.spark.createDataFrame(rows, COMMIT_SCHEMA).coalesce(1)
+        record.write.parquet(f"{self.path}/{self.number:010d}-{uuid.uuid4().hex[:8]}")
+
+
+class VersionedTable:
+    """A partitioned table whose valid partitions are named by a ``StateLog``."""
+
+    def __init__(self, log: StateLog, path: str, partition_by: list[str]):
+        self.log = log
+        self.spark = log.spark
+        self.path = path
+        self.name = path.rstrip("/").rsplit("/", 1)[-1]
+        self.partition_by = partition_by
 
-    Rows are first clustered by the partition columns so that each partition
-    folder is written by one task (split into files of at most
-    ``max_records_per_file`` rows), instead of every task writing a small file
-    into every folder.
-    """
-    (
-        df.repartition(*partition_by).write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .option("maxRecordsPerFile", max_records_per_file)
-        .partitionBy(*partition_by).parquet(path)
-    )
+    def _valid(self) -> dict[str, str]:
+        return self.log.versions.get(self.name, {})
+
+    def exists(self) -> bool:
+        return bool(self._valid())
 
+    def read(self, touched: list | None = None) -> DataFrame:
+        """The valid rows, of all partitions or of those ``touched`` that exist."""
+        valid = self._valid()
+        keys = valid if touched is None else [k for k in map(_part_key, touched) if k in valid]
+        chosen = _part_column([*self.partition_by, VERSION]).isin([f"{k}\u0001{valid[k]}" for k in keys])
+        # Only the folders of these versions are listed.
+        versions = sorted({valid[k] for k in keys or valid})
+        folders = [f"{self.path}/{VERSION}={v}" for v in versions]
+        return self.spark.read.option("basePath", self.path).parquet(*folders).where(chosen).drop(VERSION)
 
-def partition_filter(touched: list, columns: tuple[str, ...]) -> Column:
-    """A predicate on partition columns selecting exactly ``touched`` tuples.
+    def replace(self, rows: DataFrame, touched: list) -> None:
+        """Write ``rows`` as the new content of the ``touched`` partitions."""
+        version = f"v{uuid.uuid4().hex[:12]}"  # a letter first, so it never reads as a number
+        rebalanced = rows.hint("rebalance", *[F.col(c) for c in self.partition_by])
+        rebalanced.withColumn(VERSION, F.lit(version)).write.mode("append").partitionBy(
+            VERSION, *self.partition_by).parquet(self.path)
+        self.log.versions.setdefault(self.name, {}).update({_part_key(t): version for t in touched})
 
-    The tuples are matched as one text key with ``IN`` (a hash-set lookup for
-    long lists), so the predicate stays one expression however many
-    partitions a batch touches; it refers only to partition columns, so Spark
-    evaluates it against folder names and reads nothing else.
-    """
-    if not touched:
-        return F.lit(False)
-    key = F.concat_ws("\u0001", *[F.col(c).cast("string") for c in columns])
-    return key.isin(["\u0001".join(str(v) for v in t) for t in touched])
+
+def _part_key(values: tuple) -> str:
+    return "\u0001".join(str(v) for v in values)
+
+
+def _part_column(columns: list[str]) -> Column:
+    """Partition columns as one text, matched with ``IN``. It refers only to folder
+    names, so Spark skips all other partitions without reading them."""
+    return F.concat_ws("\u0001", *[F.col(c).cast("string") for c in columns])
 
 
-def touched_partitions(batch: DataFrame, columns: tuple[str, ...]) -> list:
-    rows = batch.select(*columns).distinct().limit(MAX_TOUCHED_PARTITIONS + 1).collect()
-    if len(rows) > MAX_TOUCHED_PARTITIONS:
-        raise ValueError("a single merge touches too many partitions; use smaller batches")
-    return [tuple(r) for r in rows]
+def touched_partitions(batch: DataFrame, columns: list[str]) -> list:
+    """The partitions a batch has rows for: a few values per partition folder."""
+    return [tuple(r) for r in batch.select(*columns).distinct().collect()]
 
 
-class LineStore:
+class LineStore(VersionedTable):
     """Current version of each line, stored at ``path``."""
 
-    def __init__(self, spark: SparkSession, path: str, key: list[str], order: list[Column],
+    def __init__(self, log: StateLog, path: str, key: list[str], order: list[Column],
                  schema: T.StructType, n_buckets: int = 16):
-        self.spark = spark
-        self.path = path
+        super().__init__(log, path, ["rep_period", BUCKET])
         self.key = key
         self.order = order
         self.schema = schema
         self.n_buckets = n_buckets
-        checkpoint_root(spark)
+        checkpoint_root(self.spark)
 
     def bucket(self) -> Column:
         return F.pmod(F.xxhash64("cod_budget"), F.lit(self.n_buckets)).cast("int")
 
-    def exists(self) -> bool:
-        return _exists(self.spark, self.path)
-
-    def read(self) -> DataFrame:
-        cols = self.schema.fieldNames()
+    def lines(self, touched: list | None = None) -> DataFrame:
+        """Current lines in the store's schema, of all or of some partitions."""
         if not self.exists():
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.parquet(self.path).select(*cols)
-
-    def read_partitions(self, touched: list) -> DataFrame:
-        if not self.exists() or not touched:
-            return self.spark.createDataFrame([], self.schema).withColumn(BUCKET, F.lit(0))
-        df = self.spark.read.parquet(self.path)
-        return df.where(partition_filter(touched, ("rep_period", BUCKET))).select(
-            *self.schema.fieldNames(), BUCKET)
-
-    def read_partitions_for_periods(self, periods: list) -> DataFrame:
-        """Current rows of whole periods (all buckets), pruned to those partitions."""
-        if not self.exists() or not periods:
-            return self.spark.createDataFrame([], self.schema)
-        return (
-            self.spark.read.parquet(self.path).where(F.col("rep_period").isin(periods))
-            .select(*self.schema.fieldNames())
-        )
+        return self.read(touched).select(*self.schema.fieldNames())
 
     def merge(self, batch: DataFrame) -> list:
-        """Merge rows (store schema, valid periods) into the store.
+        """Merge rows (store schema, valid periods); of each line the newest version
+        stays, by a total order, so merging a load again changes nothing.
 
         Returns the touched (rep_period, bucket) partitions.
         """
-        incoming = batch.select(*self.schema.fieldNames()).withColumn(BUCKET, self.bucket())
-        touched = touched_partitions(incoming, ("rep_period", BUCKET))
+        incoming = batch.select(*self.schema.fieldNames())
+        touched = touched_partitions(incoming.withColumn(BUCKET, self.bucket()), self.partition_by)
         if not touched:
             return touched
-        combined = self.read_partitions(touched).unionByName(incoming)
         w = Window.partitionBy(*self.key).orderBy(*self.order)
-        newest = (
-            combined.withColumn("_v", F.row_number().over(w)).where(F.col("_v") == 1).drop("_v")
-            .checkpoint()
-        )
-        write_clustered(newest, self.path, ["rep_period", BUCKET])
+        newest = self.lines(touched).unionByName(incoming).withColumn(
+            "_v", F.row_number().over(w)).where(F.col("_v") == 1).drop("_v")
+        self.replace(newest.withColumn(BUCKET, self.bucket()), touched)
         return touched
 
 
-class KeyedTable:
+class KeyedTable(VersionedTable):
     """Rows with a key, stored partitioned by one column; upserts rewrite only
     the partitions they touch."""
 
-    def __init__(self, spark: SparkSession, path: str, partition: str):
-        self.spark = spark
-        self.path = path
-        self.partition = partition
-
-    def exists(self) -> bool:
-        return _exists(self.spark, self.path)
-
-    def read(self) -> DataFrame:
-        return self.spark.read.parquet(self.path)
+    def __init__(self, log: StateLog, path: str, partition: str):
+        super().__init__(log, path, [partition])
 
     def upsert(self, fresh: DataFrame, columns: list[str], touched: DataFrame | None = None,
                touched_key: list[str] | None = None) -> None:
         """Replace every stored row whose ``touched_key`` appears in ``touched``
-        by the rows of ``fresh`` (which carries ``self.partition``).
+        by the rows of ``fresh`` (which carries the partition column).
 
         ``touched`` defaults to ``fresh`` itself; it must carry the partition
         column so that only those partitions are read and rewritten.
         """
         touched = fresh if touched is None else touched
         touched_key = touched_key or [c for c in columns if c in touched.columns]
-        parts = [p for (p,) in touched_partitions(touched, (self.partition,))]
+        parts = touched_partitions(touched, self.partition_by)
         if not parts:
             return
+        rows = fresh.select(*columns)
         if self.exists():
             keys = touched.select(*touched_key).distinct()
-            old = (
-                self.read().where(F.col(self.partition).isin(parts)).select(*columns)
-                .join(bounded_broadcast(keys), touched_key, "left_anti")
-            )
-            rows = old.unionByName(fresh.select(*columns))
-        else:
-            rows = fresh.select(*columns)
-        write_clustered(rows.checkpoint(), self.path, [self.partition])
-
-
-class IndicatorStore(KeyedTable):
-    """Per-community monthly indicators, stored partitioned by period."""
-
-    def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, "rep_period")
-
-    def upsert(self, fresh: DataFrame, touched: DataFrame, columns: list[str]) -> None:
-        """Replace the rows of the touched (city, rep_period) pairs by ``fresh``."""
-        super().upsert(fresh, columns, touched.select("city", "rep_period"), ["city", "rep_period"])
+            old = self.read(parts).select(*columns).join(bounded_broadcast(keys), touched_key, "left_anti")
+            rows = old.unionByName(rows)
+        self.replace(rows, parts)

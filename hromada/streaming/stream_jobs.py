@@ -2,9 +2,9 @@
 
 Each job reads one or more landing folders (one parquet file per load, as the
 portal delivers them) with the feed's declared schema, processes micro-batches
-with ``foreachBatch`` and keeps its progress in a checkpoint folder. Every
-batch function is idempotent, so a restarted query that replays its last batch
-neither loses nor double counts rows. Jobs run with the ``availableNow``
+with ``foreachBatch`` and keeps its progress in a checkpoint folder. The tables
+of a batch become valid in one commit, and applying a batch again changes
+nothing, so a restarted query neither loses nor double counts rows. Jobs run with the ``availableNow``
 trigger: they process everything that has landed, in several micro-batches,
 and stop; scheduled again, they continue where the checkpoint says.
 """
@@ -22,7 +22,7 @@ from hromada.operators.quality import late_rows
 from hromada.plans.statements import FISCAL_COLUMNS
 from hromada.sources.feeds import EXPENSE, FEEDS, INCOME
 from hromada.streaming.maintain import StatementMaintainer, raw_ledger
-from hromada.streaming.store import KeyedTable
+from hromada.streaming.store import KeyedTable, StateLog
 
 
 def read_landing(spark: SparkSession, path: str, table: str, files_per_trigger: int = 1) -> DataFrame:
@@ -55,7 +55,8 @@ def stream_statement(spark: SparkSession, income_dir: str, expense_dir: str, bud
     """
     state = state_dir.rstrip("/")
     book = RuleBook.from_df(code_ranges)
-    keeper = StatementMaintainer(spark, state, budget_codes, book, FISCAL_COLUMNS)
+    log = StateLog(spark, f"{state}/commits")
+    keeper = StatementMaintainer(log, state, budget_codes, book, FISCAL_COLUMNS)
     ledger = raw_ledger(
         read_landing(spark, income_dir, INCOME.table, files_per_trigger),
         read_landing(spark, expense_dir, EXPENSE.table, files_per_trigger),
@@ -63,6 +64,7 @@ def stream_statement(spark: SparkSession, income_dir: str, expense_dir: str, bud
 
     def process(batch: DataFrame, epoch_id: int) -> None:
         keeper.apply(batch, f"epoch-{epoch_id}")
+        log.commit()
 
     _run(ledger, process, f"{state}/checkpoint")
     return keeper.result()
@@ -93,11 +95,13 @@ def stream_load_monitor(spark: SparkSession, landing: dict[str, str], state_dir:
         F.count(F.lit(1)).alias("n_rows"),
         F.sum(F.when(parse_period(F.col("rep_period")).isNull(), 1).otherwise(0)).alias("n_invalid"),
     )
-    table = KeyedTable(spark, f"{state}/per_budget", "load_date")
+    log = StateLog(spark, f"{state}/commits")
+    table = KeyedTable(log, f"{state}/per_budget", "load_date")
     cols = ["feed", "load_date", "cod_budget", "n_rows", "n_invalid"]
 
     def process(batch: DataFrame, epoch_id: int) -> None:
         table.upsert(batch.checkpoint(), cols, touched_key=["feed", "load_date", "cod_budget"])
+        log.commit()
 
     _run(per_budget, process, f"{state}/checkpoint", output_mode="update")
     if not table.exists():
@@ -111,7 +115,7 @@ def stream_load_monitor(spark: SparkSession, landing: dict[str, str], state_dir:
 
 
 def stream_late_rows(spark: SparkSession, landing: dict[str, str], state_dir: str,
-                     files_per_trigger: int = 1) -> DataFrame:
+                     files_per_trigger: int = 1, n_buckets: int = 64) -> DataFrame:
     """Rows loaded after a later month of the same budget, kept current per batch.
 
     Load counts per budget, period and load time are kept by a streaming
@@ -127,17 +131,23 @@ def stream_late_rows(spark: SparkSession, landing: dict[str, str], state_dir: st
         .groupBy("feed", "cod_budget", "rep_period", "loaded_at")
         .agg(F.count(F.lit(1)).alias("n"))
     )
-    load_table = KeyedTable(spark, f"{state}/loads", "feed")
-    late_table = KeyedTable(spark, f"{state}/late", "feed")
-    load_cols = ["feed", "cod_budget", "rep_period", "loaded_at", "n"]
+    log = StateLog(spark, f"{state}/commits")
+    load_table = KeyedTable(log, f"{state}/loads", "bucket")
+    late_table = KeyedTable(log, f"{state}/late", "bucket")
+    load_cols = ["bucket", "feed", "cod_budget", "rep_period", "loaded_at", "n"]
     late_cols = ["feed", "cod_budget", "rep_period", "n_late_rows", "first_late_at"]
+    # Rows are stored by budget, so a batch rewrites only the buckets of its budgets.
+    bucket = F.pmod(F.xxhash64("cod_budget"), F.lit(n_buckets)).cast("int")
 
     def process(batch: DataFrame, epoch_id: int) -> None:
-        batch = batch.checkpoint()
+        batch = batch.withColumn("bucket", bucket).checkpoint()
         load_table.upsert(batch, load_cols, touched_key=["feed", "cod_budget", "rep_period", "loaded_at"])
-        budgets = batch.select("feed", "cod_budget").distinct()
-        history = load_table.read().join(budgets, ["feed", "cod_budget"], "left_semi")
-        late_table.upsert(late_rows(history), late_cols, touched=budgets, touched_key=["feed", "cod_budget"])
+        budgets = batch.select("bucket", "feed", "cod_budget").distinct()
+        parts = [tuple(r) for r in budgets.select("bucket").distinct().collect()]
+        history = load_table.read(parts).join(budgets, ["feed", "cod_budget"], "left_semi")
+        late_table.upsert(late_rows(history.drop("bucket")).withColumn("bucket", bucket), ["bucket", *late_cols],
+                          touched=budgets, touched_key=["feed", "cod_budget"])
+        log.commit()
 
     _run(loads, process, f"{state}/checkpoint", output_mode="update")
     if not late_table.exists():

@@ -12,37 +12,32 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hromada.sources.feeds import CODE_RANGES_SCHEMA, EXPENSE, INCOME
 
-# Simplified level-1 rules for the tests: (side, label, break_end), in
-# ascending break_end per side.
+# Level-1 rules invented for the tests, on round numbers: (side, label, break_end). One label
+# per side comes twice, and codes above the last break belong to nothing.
 TEST_RULES_L1 = [
-    ("EXP", "Staff costs", 2199),
-    ("EXP", "Purchases of materials", 2249),
-    ("EXP", "Other opex", 2269),
-    ("EXP", "Utility payments", 2279),
-    ("EXP", "Capex", 2281),
-    ("EXP", "Other opex", 2399),
-    ("EXP", "Interest", 2599),
-    ("EXP", "Outgoing transfers", 2799),
-    ("EXP", "Other opex", 2999),
-    ("EXP", "Capex", 8999),
-    ("EXP", "Other opex", 9999),
-    ("INC", "Tax revenues", 19999999),
-    ("INC", "Non-tax revenues", 29999999),
-    ("INC", "Capital revenues", 39999999),
-    ("INC", "Incoming transfers", 41999999),
-    ("INC", "Capital revenues", 42999999),
-    ("INC", "Incoming transfers", 49999999),
-    ("INC", "Non-tax revenues", 59999999),
+    ("EXP", "Staff costs", 1000),
+    ("EXP", "Purchases of materials", 2000),
+    ("EXP", "Utility payments", 3000),
+    ("EXP", "Other opex", 4000),
+    ("EXP", "Interest", 5000),
+    ("EXP", "Outgoing transfers", 6000),
+    ("EXP", "Other opex", 7000),
+    ("EXP", "Capex", 8000),
+    ("INC", "Tax revenues", 10_000_000),
+    ("INC", "Non-tax revenues", 20_000_000),
+    ("INC", "Capital revenues", 30_000_000),
+    ("INC", "Incoming transfers", 40_000_000),
+    ("INC", "Non-tax revenues", 45_000_000),
 ]
 
-# Level-2 rules for the tests, with one overlapping start as real rule tables have.
+# Level-2 rules invented for the tests; the last income rule starts inside its neighbour.
 TEST_RULES_L2 = [
-    ("INC", "Personal income tax", 0, 11019999),
-    ("INC", "Other taxes", 11020000, 18049999),
-    ("INC", "Unified tax", 18050000, 18059999),
-    ("INC", "Other taxes", 18050000, 19999999),
-    ("EXP", "Wages", 0, 2199),
-    ("EXP", "Everything else", 2200, 9999),
+    ("INC", "Tax on wages", 0, 3_000_000),
+    ("INC", "Tax on shops", 3_000_001, 6_000_000),
+    ("INC", "Tax on land", 6_000_001, 7_000_000),
+    ("INC", "Tax on shops", 6_500_000, 10_000_000),
+    ("EXP", "People", 0, 1000),
+    ("EXP", "Things", 1001, 8000),
 ]
 
 
@@ -84,22 +79,22 @@ def current_schema(feed):
 # Worked example: communities A, B and C, values in millions.
 A, B, C = "0000000001", "0000000002", "0000000003"
 WORKED_INCOME = [
-    (date(2021, 3, 1), "T", A, 11010100, 100), (date(2024, 3, 1), "T", A, 11010100, 150),
-    (date(2021, 2, 1), "T", B, 11010100, 40), (date(2024, 2, 1), "T", B, 11010100, 30),
-    (date(2024, 3, 1), "T", C, 11010100, 12),
-    (date(2021, 3, 1), "C", A, 11010100, 90),
-    (date(2021, 3, 1), "T", A, 22010300, 10), (date(2024, 3, 1), "T", A, 22010300, 8),
-    (date(2021, 3, 1), "T", A, 41033900, 30), (date(2024, 3, 1), "T", A, 41033900, 20),
-    (date(2021, 3, 1), "T", A, 33010100, 5), (date(2024, 3, 1), "T", A, 33010100, 7),
+    (date(2021, 3, 1), "T", A, 5_000_000, 100), (date(2024, 3, 1), "T", A, 5_000_000, 150),
+    (date(2021, 2, 1), "T", B, 5_000_000, 40), (date(2024, 2, 1), "T", B, 5_000_000, 30),
+    (date(2024, 3, 1), "T", C, 5_000_000, 12),
+    (date(2021, 3, 1), "C", A, 5_000_000, 90),
+    (date(2021, 3, 1), "T", A, 15_000_000, 10), (date(2024, 3, 1), "T", A, 15_000_000, 8),
+    (date(2021, 3, 1), "T", A, 35_000_000, 30), (date(2024, 3, 1), "T", A, 35_000_000, 20),
+    (date(2021, 3, 1), "T", A, 25_000_000, 5), (date(2024, 3, 1), "T", A, 25_000_000, 7),
 ]
 WORKED_EXPENSE = [
-    (date(2021, 3, 1), "T", A, 2111, 60), (date(2024, 3, 1), "T", A, 2111, 85),
-    (date(2021, 3, 1), "T", A, 2210, 10), (date(2024, 3, 1), "T", A, 2210, 12),
-    (date(2021, 3, 1), "T", A, 2250, 4), (date(2024, 3, 1), "T", A, 2250, 3),
-    (date(2021, 3, 1), "T", A, 2271, 6), (date(2024, 3, 1), "T", A, 2271, 9),
-    (date(2024, 3, 1), "T", A, 2410, 2),
-    (date(2021, 3, 1), "T", A, 2610, 15), (date(2024, 3, 1), "T", A, 2610, 15),
-    (date(2021, 3, 1), "T", A, 3110, 25), (date(2024, 3, 1), "T", A, 3110, 40),
+    (date(2021, 3, 1), "T", A, 500, 60), (date(2024, 3, 1), "T", A, 500, 85),
+    (date(2021, 3, 1), "T", A, 1500, 10), (date(2024, 3, 1), "T", A, 1500, 12),
+    (date(2021, 3, 1), "T", A, 3500, 4), (date(2024, 3, 1), "T", A, 3500, 3),
+    (date(2021, 3, 1), "T", A, 2500, 6), (date(2024, 3, 1), "T", A, 2500, 9),
+    (date(2024, 3, 1), "T", A, 4500, 2),
+    (date(2021, 3, 1), "T", A, 5500, 15), (date(2024, 3, 1), "T", A, 5500, 15),
+    (date(2021, 3, 1), "T", A, 7500, 25), (date(2024, 3, 1), "T", A, 7500, 40),
 ]
 
 

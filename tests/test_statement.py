@@ -102,11 +102,11 @@ def test_null_amount_makes_category_null(spark):
     from hromada.sources.feeds import EXPENSE, INCOME
 
     income = current_lines(spark, INCOME, [
-        (date(2024, 1, 1), "T", A, 11010100, 10), (date(2024, 1, 1), "T", A, 11010200, None),
+        (date(2024, 1, 1), "T", A, 5_000_000, 10), (date(2024, 1, 1), "T", A, 5_000_100, None),
         (date(2024, 1, 1), "T", A, 60000000, 5),
     ])
     expense = current_lines(spark, EXPENSE, [
-        (date(2024, 1, 1), "T", A, 10000, 2), (date(2024, 1, 1), "T", A, 3110, 1),
+        (date(2024, 1, 1), "T", A, 10000, 2), (date(2024, 1, 1), "T", A, 7500, 1),
     ])
     codes = spark.createDataFrame([(A, "A")], "cod_budget string, city string")
     book = RuleBook.from_df(rules_df(spark))
@@ -120,15 +120,15 @@ def test_null_amount_makes_category_null(spark):
 
 def test_classification_boundaries(spark):
     book = RuleBook.from_df(rules_df(spark))
-    codes = [0, 1, 2199, 2200, 2281, 2282, 9999, 10000, None, -5]
+    codes = [0, 1, 1000, 1001, 5999, 6001, 7000, 7001, 8000, 8001, None, -5]
     df = spark.createDataFrame([("EXP", c) for c in codes], "side string, code int")
     got = [r.label_l1 for r in classify_lines(df, book, (1,)).collect()]
-    assert got == [None, "Staff costs", "Staff costs", "Purchases of materials", "Capex",
-                   "Other opex", "Other opex", None, None, None]
-    inc = spark.createDataFrame([("INC", 18050400), ("INC", 18050000), ("INC", 18049999)],
+    assert got == [None, "Staff costs", "Staff costs", "Purchases of materials", "Outgoing transfers",
+                   "Other opex", "Other opex", "Capex", "Capex", None, None, None]
+    inc = spark.createDataFrame([("INC", 7_000_000), ("INC", 7_000_001), ("INC", 6_000_000)],
                                 "side string, code int")
     labels = [r.label_l2 for r in classify_lines(inc, book, (2,)).collect()]
-    assert labels == ["Unified tax", "Unified tax", "Other taxes"]
+    assert labels == ["Tax on land", "Tax on shops", "Tax on shops"]
 
 
 def test_classification_keeps_row_count(spark, sf001):

@@ -1,16 +1,18 @@
 """Stored tables: ingest, publishing, merges, incremental refresh and lineage."""
 
 import os
+import time
 
 import pytest
 from pyspark.sql import functions as F
 
 from hromada.operators import ingest as ing
+from hromada.operators.cities import lineage_groups
 from hromada.plans import statements, storage
 from hromada.plans.tables import Tables
 from hromada.sources.feeds import FEEDS
 from hromada.streaming import incremental
-from hromada.streaming.store import LineStore
+from hromada.streaming.store import KeyedTable, LineStore, StateLog, VersionedTable
 
 
 def rows_of(df):
@@ -52,11 +54,11 @@ def test_merging_a_load_again_changes_nothing(spark, sf0001, scratch):
     merged = incremental.merge_revisions(spark, sf0001, "expense_lines", state, "year")
     before = rows_of(merged)
     valid = Tables(spark, sf0001).valid("expense_lines")
-    store = LineStore(spark, f"{state}/current", feed.line_key, ing.version_order(feed), valid.schema)
+    store = LineStore(StateLog(spark, f"{state}/commits"), f"{state}/current", feed.line_key, ing.version_order(feed), valid.schema)
     one_load = valid.where(F.col("loaded_at") == valid.agg(F.min("loaded_at")).first()[0])
     store.merge(one_load)
     store.merge(valid.where(F.year("loaded_at") == 2021))
-    assert rows_of(store.read()) == before
+    assert rows_of(store.lines()) == before
 
 
 def test_incremental_refresh_resumes_and_equals_full_rebuild(spark, sf0001, scratch):
@@ -77,6 +79,54 @@ def test_incremental_refresh_resumes_and_equals_full_rebuild(spark, sf0001, scra
     assert again.count() == full.count()
 
 
+@pytest.mark.parametrize("stop_at", ["replace", "commit"])
+def test_a_stopped_run_loses_nothing(spark, sf0001, scratch, monkeypatch, stop_at):
+    """Stop after a partition was written, or before the commit; then run again."""
+    state, owner = f"{scratch}/stopped", VersionedTable if stop_at == "replace" else StateLog
+    incremental.merge_revisions(spark, sf0001, "income_lines", state, "year", max_batches=2)
+    real = getattr(owner, stop_at)
+
+    def stop(self, *args):
+        if stop_at == "replace":
+            real(self, *args)
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as m, pytest.raises(RuntimeError, match="stopped"):
+        m.setattr(owner, stop_at, stop)
+        incremental.merge_revisions(spark, sf0001, "income_lines", state, "year")
+    merged = incremental.merge_revisions(spark, sf0001, "income_lines", state, "year")
+    assert rows_of(merged) == rows_of(Tables(spark, sf0001).current("income_lines"))
+    log = StateLog(spark, f"{state}/commits")
+    aside = KeyedTable(log, f"{state}/quarantine", "batch_id")
+    bad = ing.quarantine(Tables(spark, sf0001).raw("income_lines")).count()
+    assert (aside.read().count() if aside.exists() else 0) == bad
+
+
+def test_batches_of_one_year_and_a_clock_change(spark, monkeypatch):
+    """Loads around the end of summer time are each taken once, in any local time zone."""
+    monkeypatch.setenv("TZ", "Europe/Kyiv")
+    time.tzset()
+    try:
+        loads = spark.sql("select timestamp_micros(1729987200000000 + id * 1800000000) as loaded_at from range(8)")
+        seen, names, after = 0, set(), None
+        while found := incremental.next_batch(loads, "hour", after):
+            batch, name, after = found
+            seen += batch.count()
+            names.add(name)
+        assert seen == 8 and len(names) == 4
+    finally:
+        monkeypatch.undo()
+        time.tzset()
+
+
+def test_a_long_chain_of_codes_is_one_group(spark):
+    codes = ["7" + "0" * n for n in range(9, 130)]
+    df = spark.createDataFrame([(c, "Made-up town") for c in codes] + [("8123456789", "Alone")],
+                               "cod_budget string, city string")
+    groups = {r.cod_budget: (r.group_id, r.group_size) for r in lineage_groups(df).collect()}
+    assert groups == {c: (codes[0], len(codes)) for c in codes} | {"8123456789": ("8123456789", 1)}
+
+
 def test_code_lineage_matches_brute_force(spark, odd):
     codes = Tables(spark, odd).budget_codes
     got = {r.cod_budget: r for r in storage.code_lineage_groups(spark, odd).collect()}
