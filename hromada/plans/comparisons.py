@@ -4,12 +4,15 @@ annual results, rankings, projections and the surplus waterfall."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from hromada.functions.labels import grouped_integer
 from hromada.operators import compare as cmp
 from hromada.operators import statement as st
 from hromada.operators.classify import snake
 from hromada.operators.statement import UNCLASSIFIED
 from hromada.operators.waterfall import surplus_waterfall as build_waterfall
+from hromada.operators.waterfall import with_step_notes
 from hromada.plans.tables import Tables
 from hromada.session import checkpoint_root
 

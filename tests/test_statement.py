@@ -157,3 +157,16 @@ def test_long_statement_sums_to_signed_ledger(spark, sf001):
         assert total == pytest.approx(float(ledger_total) / 1e6, rel=1e-9)
     positions = [r.position for r in long.orderBy("position").collect()]
     assert positions == list(range(1, len(positions) + 1))
+
+
+def test_step_notes(spark, sf0001):
+    from hromada.plans import comparisons
+
+    steps = {(r.city, r.step): r for r in comparisons.surplus_waterfall(spark, sf0001).collect()}
+    notes = comparisons.waterfall_step_notes(spark, sf0001).collect()
+    assert len(notes) == len(steps)
+    for r in notes:
+        step = steps[(r.city, r.step)]
+        assert (r.value_label is None) == (step.value is None) == (r.note is None)
+        assert r.note is None or (r.note.startswith(step.key + "\n") and r.note.endswith(r.total_label))
+        assert r.value_label != "-0" and r.total_label != "-0"
