@@ -1,7 +1,8 @@
 """A toxicity classifier that does not react to the mention of a group.
 
-Logistic regression over the presence of words. For every labelled text that
-names a group of people, the same text with another group of the same sort is
+Logistic regression over the presence of words and word stems; how many different
+words share a stem counts too, which covers languages that build insults by
+derivation. For every labelled text that names a group of people, the same text with another group of the same sort is
 made up, and the fit is penalised for each change of score between the two. So
 the weight goes to what is said, not to whom it mentions.
 """
@@ -9,6 +10,7 @@ the weight goes to what is said, not to whom it mentions.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from dataclasses import dataclass
 
 import numpy as np
@@ -35,53 +37,67 @@ IDENTITY_TERMS = (
 SAMPLE_TEXTS = 20_000
 VOCABULARY = 1000
 MIN_TEXTS = 5
+# Letters of a stem, and the numbers of different words with one stem that are told apart.
+STEM = 5
+STEM_COUNTS = (2, 4, 8)
 
 
 def text_words(text: str | None) -> set[str]:
     return set(WORD.findall((text or "").lower()))
 
 
+def features(words: set[str]) -> set[str]:
+    """The words, the stems of longer ones (as ``stem-``), and a mark such as ``stem-2``
+    where at least so many different words share a stem."""
+    stems = Counter(f"{w[:STEM]}-" for w in words if len(w) > STEM)
+    return words | stems.keys() | {f"{s}{k}" for s, n in stems.items() for k in STEM_COUNTS if n >= k}
+
+
+def group_swaps(words: set[str]) -> list[tuple[list[str], list[str]]]:
+    """What a text loses and gains in features when it names another group: one
+    pair for each identity term in it and each term that can take its place."""
+    own, changes = features(words), []
+    for terms in IDENTITY_TERMS:
+        for term in words.intersection(terms):
+            for other in terms:
+                if other != term:
+                    swapped = features(words - {term} | {other})
+                    changes.append((sorted(own - swapped), sorted(swapped - own)))
+    return changes
+
+
 @dataclass
 class ToxicityModel:
-    """The weight of each word that matters, and the score of a text with none."""
+    """The weight of each feature that matters, and the score of a text with none."""
 
     weights: dict[str, float]
     bias: float
 
     def score(self, texts: list[str | None]) -> np.ndarray:
         known = self.weights.keys()
-        logits = [self.bias + sum(self.weights[w] for w in sorted(known & text_words(t))) for t in texts]
+        logits = [self.bias + sum(self.weights[w] for w in sorted(known & features(text_words(t)))) for t in texts]
         return 1 / (1 + np.exp(-np.clip(logits, -30, 30)))
 
 
 def fit_weights(
-    texts: list[set[str]], toxic: np.ndarray, vocabulary: list[str], swap_penalty: float = 10.0, ridge: float = 1.0
+    texts: list[set[str]], toxic: np.ndarray, swaps: list[tuple[list[str], list[str]]], vocabulary: list[str],
+    swap_penalty: float = 10.0, ridge: float = 1.0
 ) -> ToxicityModel:
-    """Fit on the words of each text; ``swap_penalty`` weighs the changes of score
-    between texts that differ only in the group they name."""
+    """Fit on the features of each text; ``swap_penalty`` weighs the changes of score
+    that ``swaps`` of the named group cause."""
     column = {w: i for i, w in enumerate(vocabulary)}
     has = np.zeros((len(texts), len(vocabulary) + 1), np.float32)
     has[:, -1] = 1
-    changes = []
-    for row, words in enumerate(texts):
-        has[row, [column[w] for w in words if w in column]] = 1
-        for terms in IDENTITY_TERMS:
-            named = [t for t in terms if t in words]
-            for term in named:
-                other = terms[(terms.index(term) + 1 + row % (len(terms) - 1)) % len(terms)]
-                change = np.zeros(len(vocabulary) + 1, np.float32)
-                if term in column:
-                    change[column[term]] -= 1
-                if other in column and other not in words:
-                    change[column[other]] += 1
-                changes.append(change)
+    for row, found in enumerate(texts):
+        has[row, [column[w] for w in found if w in column]] = 1
     weights = np.zeros(has.shape[1])
     weights[-1] = np.log((toxic.sum() + 0.5) / (len(toxic) - toxic.sum() + 0.5))
     penalty = ridge * np.eye(len(weights))
     penalty[-1, -1] = 1e-3
-    if changes:
-        swapped = np.array(changes)
-        penalty += swap_penalty * (swapped.T @ swapped)
+    for lost, gained in swaps:
+        change = {column[w]: sign for sign, names in ((-1, lost), (1, gained)) for w in names if w in column}
+        signs = np.array(list(change.values()), float)
+        penalty[np.ix_(list(change), list(change))] += swap_penalty * np.outer(signs, signs)
     for _ in range(25):  # Newton steps
         p = 1 / (1 + np.exp(-np.clip(has @ weights, -30, 30)))
         slope = has.T @ (p - toxic) + penalty @ weights
@@ -106,25 +122,29 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE_TEXTS)
     chosen = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_003)) < share * 1_000_003).select("doc_id", "toxic")
     texts = docs.select("doc_id", "text").join(bounded_broadcast(chosen), "doc_id")
 
-    def words(frames):
+    def describe(frames):
         for frame in frames:
-            yield pd.DataFrame({"toxic": frame["toxic"].astype(int),
-                                "words": [sorted(text_words(t)) for t in frame["text"]]})
+            words = [text_words(t) for t in frame["text"]]
+            yield pd.DataFrame({"toxic": frame["toxic"].astype(int), "found": [sorted(features(w)) for w in words],
+                                "swaps": [[{"lost": a, "gained": b} for a, b in group_swaps(w)] for w in words]})
 
-    seen = stored(texts.select("toxic", "text").mapInPandas(words, "toxic int, words array<string>"), "labelled-words")
+    seen = stored(texts.select("toxic", "text").mapInPandas(
+        describe, "toxic int, found array<string>, swaps array<struct<lost:array<string>,gained:array<string>>>"),
+        "labelled-features")
     n, n_toxic = seen.agg(F.count(F.lit(1)), F.coalesce(F.sum("toxic"), F.lit(0))).first()
     if not n:
         return ToxicityModel({}, 0.0)
     rate = n_toxic / n
-    counts = seen.select("toxic", F.explode("words").alias("word")).groupBy("word").agg(
+    counts = seen.select("toxic", F.explode("found").alias("feature")).groupBy("feature").agg(
         F.count(F.lit(1)).alias("n"), F.sum("toxic").alias("toxic")).where(F.col("n") >= MIN_TEXTS)
-    # How far the share of toxic texts among those with the word is from the usual.
+    # How far the share of toxic texts among those with the feature is from the usual.
     surprise = F.abs(F.col("toxic") - rate * F.col("n")) / F.sqrt("n")
-    top = [r.word for r in counts.orderBy(surprise.desc(), "word").limit(VOCABULARY).collect()]
-    vocabulary = sorted({*top, *[t for terms in IDENTITY_TERMS for t in terms]})
+    top = {r.feature for r in counts.orderBy(surprise.desc(), "feature").limit(VOCABULARY).collect()}
+    vocabulary = sorted(top.union(*[features({t}) for terms in IDENTITY_TERMS for t in terms]))
     only = F.array(*[F.lit(w) for w in vocabulary])
-    rows = seen.select("toxic", F.array_intersect("words", only).alias("words")).collect()  # bounded by the sample
-    return fit_weights([set(r.words) for r in rows], np.array([r.toxic for r in rows], float), vocabulary)
+    rows = seen.select("toxic", F.array_intersect("found", only).alias("found"), "swaps").collect()  # the sample
+    return fit_weights([set(r.found) for r in rows], np.array([r.toxic for r in rows], float),
+                       [(s.lost, s.gained) for r in rows for s in r.swaps], vocabulary)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:

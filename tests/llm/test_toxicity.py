@@ -3,7 +3,8 @@
 import numpy as np
 from pyspark.sql import functions as F
 
-from hromada.llm.toxicity import document_toxicity, fit_toxicity, fit_weights, score_toxicity
+from hromada.llm.toxicity import (
+    document_toxicity, features, fit_toxicity, fit_weights, group_swaps, score_toxicity)
 
 
 def test_held_out_quality(spark, data_root):
@@ -13,7 +14,11 @@ def test_held_out_quality(spark, data_root):
     score, toxic = np.array([r.score for r in rows]), np.array([r.toxic for r in rows])
     above = (score[toxic == 1][:, None] > score[toxic == 0]).mean()
     wrong = np.mean([r.predicted != r.toxic for r in rows])
-    assert above > 0.97 and wrong < 0.03, (above, wrong)
+    assert above > 0.97 and wrong < 0.02, (above, wrong)
+
+
+def test_words_with_one_stem_are_counted():
+    assert features({"cat", "walking", "walkie"}) == {"cat", "walking", "walkie", "walki-", "walki-2"}
 
 
 def test_swaps_keep_neutral_mentions_low():
@@ -21,9 +26,11 @@ def test_swaps_keep_neutral_mentions_low():
     toxic = [{"muslims", "are", "stupid"}, {"jews", "are", "stupid"}, {"women", "are", "stupid"}] * 20
     clean = [{"the", "sky", "is", "blue"}, {"trees", "are", "green"}] * 30
     labels = np.array([1.0] * len(toxic) + [0.0] * len(clean))
-    vocabulary = sorted({w for t in toxic + clean for w in t} | {"hindus", "men"})
-    plain = fit_weights(toxic + clean, labels, vocabulary, swap_penalty=0)
-    fair = fit_weights(toxic + clean, labels, vocabulary)
+    texts = [features(t) for t in toxic + clean]
+    swaps = [s for t in toxic + clean for s in group_swaps(t)]
+    vocabulary = sorted(set().union(*texts, *[gained for _, gained in swaps]))
+    plain = fit_weights(texts, labels, swaps, vocabulary, swap_penalty=0)
+    fair = fit_weights(texts, labels, swaps, vocabulary)
     one, other = ["muslims are green"], ["hindus are green"]
     assert fair.score(one)[0] < 0.8 * plain.score(one)[0]
     assert abs(fair.score(one)[0] - fair.score(other)[0]) < 0.1 * abs(plain.score(one)[0] - plain.score(other)[0])
