@@ -10,11 +10,14 @@ are never added up.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hromada.functions import labels as lbl
 from hromada.functions.periods import month_name, overlay_date, period_label
+from hromada.operators.ordering import number_rows
 
 FISCAL_INDICATORS = ("total_revenues", "current_surplus")
 
@@ -92,9 +95,8 @@ def cities_by_growth(change: DataFrame) -> DataFrame:
 
 def change_ranking(change: DataFrame) -> DataFrame:
     """Communities from largest fall to largest rise (NULL changes last)."""
-    # One row per community: the ordered window sees only that small table.
-    w = Window.orderBy(F.col("pct_change").asc_nulls_last(), F.col("city"))
-    return change.select("city", "pct_change", F.row_number().over(w).cast("int").alias("rank"))
+    order = [F.col("pct_change").asc_nulls_last(), "city"]
+    return number_rows(change.select("city", "pct_change"), order, "rank").withColumn("rank", F.col("rank").cast("int"))
 
 
 def report_labels(change: DataFrame) -> DataFrame:
@@ -152,9 +154,45 @@ def annual_statement(fiscal: DataFrame) -> DataFrame:
 
 def revenue_rank(annual: DataFrame) -> DataFrame:
     """Rank per year by total revenues, ties sharing a rank."""
-    w = Window.partitionBy("year").orderBy(F.col("total_revenues").desc())
-    return annual.select("year", "city", "total_revenues",
-                         F.rank().over(w).cast("int").alias("rank"))
+    ranked = number_rows(annual.select("year", "city", "total_revenues"), [F.col("total_revenues").desc()],
+                         "rank", within=("year",), ties=True)
+    return ranked.withColumn("rank", F.col("rank").cast("int"))
+
+
+def yearly_changes(panel: DataFrame, indicators: tuple[str, ...], years: tuple[int, ...],
+                   base_year: int) -> DataFrame:
+    """For each indicator, year and community: the value at the community's latest
+    month with one, against the same month of ``base_year``. The panel is read once."""
+    values = F.inline(F.array(*[F.struct(F.lit(i).alias("indicator"), F.col(i).alias("value")) for i in indicators]))
+    long = with_year_month(panel).select("city", "year", "month", values).where("value is not null")
+    point = F.struct("month", "value")
+    found = long.groupBy("indicator", "city").agg(
+        F.collect_list(F.when(F.col("year") == base_year, point)).alias("base"),  # at most 12 months
+        F.array(*[F.struct(F.lit(y).alias("year"), F.max(F.when(F.col("year") == y, point)).alias("last"))
+                  for y in years]).alias("years"))
+    rows = found.select("indicator", "city", "base", F.inline("years")).where("last is not null")
+    base = F.array_max(F.filter("base", lambda b: b["month"] == F.col("last.month")))["value"]
+    rows = rows.select("indicator", "year", "city", "last.month", base.alias("base"), F.col("last.value").alias("current"))
+    pct = F.when(F.col("base") != 0, (F.col("current") - F.col("base")) / F.col("base"))
+    return rows.select("*", pct.alias("pct_change"), F.coalesce(pct > 0, F.lit(False)).alias("is_growth"))
+
+
+def spending_benchmark(fiscal: DataFrame, columns: list[tuple[str, str]], year: int = 2024) -> DataFrame:
+    """How each community divides its spending at its latest month of ``year``, next to
+    the median share of each category and the part of communities with a lower one.
+
+    ``columns`` pairs each expense label with its statement column.
+    """
+    spent = reduce(Column.__add__, [F.coalesce(F.col(c), F.lit(0.0)) for _, c in columns])
+    values = F.inline(F.array(*[F.struct(F.lit(lb).alias("label"), F.col(c).alias("value")) for lb, c in columns]))
+    rows = latest_in_year(fiscal, year).withColumn("spent", spent).select("city", "month", "spent", values).select(
+        "city", "month", "label", "value", F.when(F.col("spent") != 0, F.col("value") / F.col("spent")).alias("share"))
+    # Ascending with NULL last, so ranks count the lower shares only.
+    ranked = number_rows(rows, [F.col("share").asc_nulls_last()], "rank", within=("label",), ties=True)
+    usual = rows.groupBy("label").agg(F.median("share").alias("median_share"), F.count("share").alias("n"))
+    below = F.when(F.col("share").isNotNull(), (F.col("rank") - 1) / F.col("n"))
+    return ranked.join(usual, "label").select(
+        "city", "month", "label", "value", "share", "median_share", below.alias("pct_below"))
 
 
 def category_yoy_change(fiscal: DataFrame, columns: list[tuple[str, str]],

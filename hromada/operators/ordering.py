@@ -5,37 +5,31 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hromada.session import stored
 
-def number_rows(df: DataFrame, group: str, within: list[Column], name: str = "position",
-                materialize: bool = True) -> DataFrame:
-    """Number rows from 1 in the order (group, *within).
 
-    Rows are numbered inside each group by a window partitioned by the group,
-    and each group's offset comes from a running sum over the per-group counts
-    (one row per group). Only that small count table passes through a single
-    ordered window; the rows themselves stay partitioned by group.
+def number_rows(df: DataFrame, order: list[Column | str], name: str = "position",
+                within: tuple[str, ...] = (), ties: bool = False) -> DataFrame:
+    """Number rows from 1 in this order, per group of the columns ``within``.
 
-    ``df`` is read twice (counts and rows). The two reads prune different
-    columns, so Spark cannot share them; ``materialize`` checkpoints ``df``
-    once instead of computing it twice.
+    With ``ties`` rows that are equal in ``order`` share a number, as ranks do. Rows
+    are range-partitioned by the order and stored, then numbered inside each
+    partition; counts per partition give the numbers to add. Equal rows always
+    lie in one partition, and only the counts, a few rows per partition, are
+    ever in one task.
     """
-    if materialize:
-        from hromada.session import checkpoint_root
-
-        checkpoint_root(df.sparkSession)
-        df = df.checkpoint()
-    counts = df.groupBy(group).agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.orderBy(group).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(group, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    in_group = Window.partitionBy(group).orderBy(*within)
-    # The offsets are derived from ``df``; checking their size up front would
-    # run the whole plan twice, so the join strategy is left to adaptive
-    # execution, which broadcasts the per-group table from its real size.
-    return (
-        df.join(offsets, on=group, how="inner")
-        .withColumn(name, (F.col("_offset") + F.row_number().over(in_group)).cast("long"))
-        .drop("_offset")
-    )
+    part, count, before = "_part", "_count", "_before"
+    ranged = stored(df.repartitionByRange(*within, *order).withColumn(part, F.spark_partition_id()), "ordered-rows")
+    earlier = Window.partitionBy(*within).orderBy(part).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = ranged.groupBy(part, *within).agg(F.count(F.lit(1)).alias(count)).select(
+        F.col(part).alias("_p"), *[F.col(c).alias(f"_w{i}") for i, c in enumerate(within)],
+        F.coalesce(F.sum(count).over(earlier), F.lit(0)).alias(before))
+    same = F.col(part) == F.col("_p")
+    for i, c in enumerate(within):
+        same &= F.col(c).eqNullSafe(F.col(f"_w{i}"))
+    here = (F.rank() if ties else F.row_number()).over(Window.partitionBy(part, *within).orderBy(*order))
+    numbered = ranged.withColumn(name, here).join(offsets, same)
+    return numbered.select(*df.columns, (F.col(before) + F.col(name)).cast("long").alias(name))
 
 
 def page_rows(df: DataFrame, order: list, page: int = 0, size: int = 25,

@@ -14,7 +14,7 @@ from hromada.operators.statement import UNCLASSIFIED
 from hromada.operators.waterfall import surplus_waterfall as build_waterfall
 from hromada.operators.waterfall import with_step_notes
 from hromada.plans.tables import Tables
-from hromada.session import checkpoint_root
+from hromada.session import checkpoint_root, stored
 
 
 def _fiscal(spark: SparkSession, base_dir: str, reused: bool = False,
@@ -101,6 +101,15 @@ def category_yoy_change(spark: SparkSession, base_dir: str, year: int = 2024,
     return cmp.category_yoy_change(fiscal, columns, year, base_year)
 
 
+def spending_benchmark(spark: SparkSession, base_dir: str, year: int = 2024,
+                       current_dir: str | None = None) -> DataFrame:
+    """How each community divides its spending, compared with all others."""
+    t = Tables(spark, base_dir, current_dir)
+    columns = [(label, snake(label)) for side, label in t.rules.labels(1) if side == "EXP"]
+    fiscal = stored(t.fiscal(years=(year,)).drop("fund_typ"), "spending-fiscal")
+    return cmp.spending_benchmark(fiscal, columns, year)
+
+
 def year_end_projection(spark: SparkSession, base_dir: str, year: int = 2024,
                         current_dir: str | None = None) -> DataFrame:
     """Projected year-end revenues from the latest month and past seasonality."""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hromada.functions.money import safe_ratio, to_millions
@@ -96,7 +96,7 @@ def long_statement(spark: SparkSession, base_dir: str, current_dir: str | None =
         t.rules.type_order_expr(F.col("label"), 1).alias("type_order"),
         to_millions(F.col("amount")).alias("value"),
     )
-    return number_rows(ordered, "city", [F.col("rep_period"), F.col("type_order").asc_nulls_last()])
+    return number_rows(ordered, ["city", "rep_period", F.col("type_order").asc_nulls_last()])
 
 
 def statement_level2(spark: SparkSession, base_dir: str, current_dir: str | None = None) -> DataFrame:
@@ -114,8 +114,7 @@ def statement_level2(spark: SparkSession, base_dir: str, current_dir: str | None
 def city_list(spark: SparkSession, base_dir: str, current_dir: str | None = None) -> DataFrame:
     """Distinct communities of the statement, numbered in name order."""
     cities = _fiscal(Tables(spark, base_dir, current_dir)).select("city").distinct()
-    # One row per community: the ordered window sees only the distinct names.
-    return cities.withColumn("position", F.row_number().over(Window.orderBy("city")).cast("int"))
+    return number_rows(cities, ["city"]).withColumn("position", F.col("position").cast("int"))
 
 
 def statement_page(spark: SparkSession, base_dir: str, page: int = 0, size: int = 25,

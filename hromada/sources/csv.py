@@ -13,10 +13,19 @@ from pyspark.sql import types as T
 from hromada.sources.dictionary import typed_ingest
 
 
+# Quotes inside cells are doubled, and spaces around a text belong to it.
+CSV_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+
+def write_csv(df: DataFrame, path: str) -> None:
+    """``df`` as CSV with a header, replacing an earlier copy; NULL is an empty cell."""
+    df.write.mode("overwrite").option("partitionOverwriteMode", "static").options(**CSV_OPTIONS).csv(path)
+
+
 def read_text_csv(spark: SparkSession, path: str, null_value: str = "NA") -> DataFrame:
     """Header CSV, every column as text; empty and ``null_value`` cells are NULL."""
     return (
-        spark.read.option("header", True).option("inferSchema", False)
+        spark.read.options(**CSV_OPTIONS).option("inferSchema", False)
         .option("nullValue", null_value).option("multiLine", False)
         .csv(path)
     )
@@ -46,9 +55,9 @@ RULES_CSV_SCHEMA = T.StructType([
 ])
 
 
-def scan_indicator_panel(spark: SparkSession, path: str) -> DataFrame:
+def scan_indicator_panel(spark: SparkSession, path: str, null_value: str = "NA") -> DataFrame:
     """Indicator panel CSV (city, rep_period, income, core_income, op_surplus)."""
-    return scan_typed_csv(spark, path, INDICATOR_PANEL_SCHEMA)
+    return scan_typed_csv(spark, path, INDICATOR_PANEL_SCHEMA, null_value)
 
 
 def scan_category_rules(spark: SparkSession, path: str, level: int, first_rule_id: int = 1) -> DataFrame:
