@@ -4,7 +4,7 @@ latest AS (
     SELECT * FROM fiscal WHERE year(rep_period) = 2024
     QUALIFY rep_period = max(rep_period) OVER (PARTITION BY city)
 ), long AS (
-    UNPIVOT INCLUDE NULLS latest ON COLUMNS(* EXCLUDE (city, rep_period)) INTO NAME col VALUE value
+    FROM latest UNPIVOT INCLUDE NULLS (value FOR col IN (COLUMNS(* EXCLUDE (city, rep_period))))
 ), labelled AS (
     SELECT l.city, CAST(month(l.rep_period) AS INTEGER) AS month, c.name_type AS label, l.value,
            l.value / nullif(sum(l.value) OVER (PARTITION BY l.city), 0) AS share

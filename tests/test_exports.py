@@ -68,8 +68,8 @@ def test_wide_statement_equals_long(spark, sf0001, scratch):
     assert spark.read.option("header", True).csv(f"{scratch}/statement_csv").count() == len(rows)
 
 
-def test_restatements_equal_a_table_of_first_rows(spark, sf0001, scratch):
-    t = Tables(spark, sf0001)
+def test_restatements_equal_a_table_of_first_rows(spark, sf001, scratch):
+    t = Tables(spark, sf001)
     for name in ("income_lines", "expense_lines"):
         code = "cod_inco" if name == "income_lines" else "cod_cons_ek"
         line = Window.partitionBy("cod_budget", parse_period(F.col("rep_period")), "fund_typ", code)
@@ -78,8 +78,8 @@ def test_restatements_equal_a_table_of_first_rows(spark, sf0001, scratch):
     t.budget_codes.write.parquet(f"{scratch}/budget_codes.parquet")
     t.code_ranges.write.parquet(f"{scratch}/code_ranges.parquet")
     first = {(r.city, r.rep_period): r for r in statements.fiscal_indicators(spark, scratch).collect()}
-    latest = {(r.city, r.rep_period): r for r in statements.fiscal_indicators(spark, sf0001).collect()}
-    rows = history.indicator_restatements(spark, sf0001).collect()
+    latest = {(r.city, r.rep_period): r for r in statements.fiscal_indicators(spark, sf001).collect()}
+    rows = history.indicator_restatements(spark, sf001).collect()
     assert len(rows) == len(latest) and any(r.revenues_change for r in rows)
     for r in rows:
         a, b = first[r.city, r.rep_period], latest[r.city, r.rep_period]
