@@ -71,7 +71,9 @@ def approx_reporting_budgets(spark: SparkSession, base_dir: str,
                              current_dir: str | None = None) -> DataFrame:
     """Approximate distinct reporting budgets per feed and month."""
     t = Tables(spark, base_dir, current_dir)
-    return _union([q.approx_reporting_budgets(t.current_unnamed(n), f) for n, f in FEEDS.items()])
+    # Copies and older versions don't change which budgets reported, so raw rows do.
+    return _union([q.approx_reporting_budgets(t.current_unnamed(n) if current_dir else t.valid(n), f)
+                   for n, f in FEEDS.items()])
 
 
 def budget_month_completeness(spark: SparkSession, base_dir: str) -> DataFrame:
