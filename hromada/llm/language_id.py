@@ -88,8 +88,10 @@ class LanguageModel:
     def predict(self, texts: list[str | None]) -> pd.DataFrame:
         names, scores, rejected = [], [], []
         for first in range(0, len(texts), 256):
-            counts = gram_counts(texts[first:first + 256])
-            empty = counts.sum(axis=1) == 0
+            part = texts[first:first + 256]
+            counts = gram_counts(part)
+            # Signs such as "½" count as parts of words but are no letters.
+            empty = np.array([not any(map(str.isalpha, t or "")) for t in part])
             if self.languages:
                 cosine = vectors(counts, self.weights) @ self.centroids.T
                 best = cosine.argmax(axis=1)

@@ -20,10 +20,10 @@ def test_odd_texts(spark, data_root):
     docs = spark.read.parquet(f"{data_root}/sf0.001/documents.parquet")
     model = fit_languages(docs)
     odd = spark.createDataFrame(
-        [(1, None), (2, ""), (3, "12 !?"), (4, "слава привіт добрий день громада бюджет видатки"), (5, "the " * 50000)],
+        [(1, None), (2, ""), (3, "12 !?"), (4, "слава привіт добрий день громада бюджет видатки"), (5, "the " * 50000), (6, "½ ² Ⅷ")],
         "doc_id long, text string")
     got = {r.doc_id: r for r in identify_languages(odd, model).collect()}
-    assert all(got[i].lang_pred == "und" and got[i].score == 0 and got[i].rejected for i in (1, 2, 3))
+    assert all(got[i].lang_pred == "und" and got[i].score == 0 and got[i].rejected for i in (1, 2, 3, 6))
     assert got[4].rejected and got[5].lang_pred == "en"
     unlabelled = odd.withColumn("lang", F.lit(None).cast("string")).withColumn("found", F.lit(1))
     assert sorted(r.doc_id for r in keep_known_languages(unlabelled).collect()) == [4, 5]
