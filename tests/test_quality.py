@@ -2,6 +2,7 @@
 
 from datetime import date, datetime
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -78,6 +79,19 @@ def test_anomaly_flags_an_injected_outlier(spark):
     assert [(r.cod_budget, r.rep_period) for r in flagged] == [("B1", date(2025, 3, 1))]
 
 
+def test_anomalies_are_rare_in_ordinary_data(spark):
+    # Made-up amounts that grow and vary by a tenth, with three planted outliers.
+    rng = np.random.default_rng(4)
+    rows = [("EXP", f"B{b}", date(2020 + y, m, 1), "T", 2111, float(1e6 * (1 + b) * 1.05**y * rng.normal(1, 0.1)))
+            for b in range(60) for y in range(4) for m in range(1, 13)]
+    planted = {5, 700, 2000}
+    rows = [(*r[:5], r[5] * 8) if i in planted else r for i, r in enumerate(rows)]
+    df = spark.createDataFrame(rows, "side string, cod_budget string, rep_period date, fund_typ string, code int, month_amt double")
+    flagged = {(r.cod_budget, r.rep_period) for r in fc.line_anomalies(df).collect()}
+    assert {(rows[i][1], rows[i][2]) for i in planted} <= flagged
+    assert len(flagged) < 0.01 * len(rows)
+
+
 def test_revenue_forecast_scales_last_year_by_growth(spark):
     # Made-up year-to-date revenues of one community.
     ytd = {date(2023, m, 1): 10.0 * m for m in range(1, 13)}
