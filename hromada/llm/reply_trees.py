@@ -12,6 +12,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -82,16 +83,20 @@ def _climb(messages: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
     hops = messages.join(parents, ["tree_id", "parent_id"], "left").select(
         "tree_id", "message_id", F.when(F.col("there"), F.col("parent_id")).alias("up"),
         F.lit(1).cast("long").alias("depth"), F.coalesce("score", F.lit(0.0)).cast("double").alias("total"))
-    hops, steps, open_before = stored(hops, "reply-hops"), [], -1
+    hops, steps, done, open_before = stored(hops, "reply-hops"), [], [], -1
     while (open_now := hops.where("up is not null").count()) and open_now != open_before:
         steps.append(hops.where("up is not null").select("tree_id", "message_id", "up"))
+        # Only trees that are deeper than the steps so far take part in further rounds.
+        deeper = steps[-1].select("tree_id").distinct()
+        done.append(hops.join(deeper, "tree_id", "left_anti"))
+        hops = hops.join(deeper, "tree_id", "left_semi")
         above = hops.select("tree_id", F.col("message_id").alias("up"), F.col("up").alias("next"),
                             F.col("depth").alias("more"), F.col("total").alias("extra"))
         hops = stored(hops.join(above, ["tree_id", "up"], "left").select(
             "tree_id", "message_id", F.col("next").alias("up"), (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"),
             (F.col("total") + F.coalesce("extra", F.lit(0.0))).alias("total")), "reply-hops")
         open_before = open_now
-    return hops.where("up is null"), steps
+    return reduce(DataFrame.unionByName, done, hops.where("up is null")), steps
 
 
 def best_threads(messages: DataFrame, branches: int = 1) -> DataFrame:
@@ -114,7 +119,7 @@ def best_threads(messages: DataFrame, branches: int = 1) -> DataFrame:
     way = last.withColumn("branch", F.row_number().over(rank)).where(F.col("branch") <= branches).select(
         "tree_id", "branch", "message_id", (F.col("depth") - 1).alias("place"))
     way = stored(way, "reply-ways")
-    for k, step in enumerate(steps):
+    for k, step in reversed(list(enumerate(steps))):  # the longest first, so that most rows come last
         further = way.join(step, ["tree_id", "message_id"]).select(
             "tree_id", "branch", F.col("up").alias("message_id"), (F.col("place") - 2**k).alias("place"))
         way = stored(way.unionByName(further), "reply-ways")
