@@ -103,6 +103,9 @@ def test_revenue_forecast_scales_last_year_by_growth(spark):
     assert got[date(2024, 11, 1)].forecast == pytest.approx(10.0 * growth)
     assert got[date(2024, 12, 1)].forecast_ytd == pytest.approx(120.0 + 2 * 10.0 * growth)
     assert got[date(2025, 1, 1)].forecast == pytest.approx(12.0 * growth)
+    for horizon in (0, 13):
+        with pytest.raises(ValueError):
+            fc.revenue_forecast(df, horizon)
 
 
 def test_csv_round_trip_keeps_leading_zeros(spark, sf001, scratch):
