@@ -151,8 +151,10 @@ def fit_languages(docs: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> L
         return LanguageModel([], np.empty((0, DIMENSIONS)), weights, np.zeros(21))
     fitted.sort(key=lambda r: (r.lang, r.centroid))
     lowest = np.min([r.lowest for r in fitted], axis=0)
+    # Texts longer than any sample are held to the limit of the longest samples.
+    limits = pd.Series(np.where(np.isfinite(lowest), lowest, np.nan)).ffill().fillna(0).to_numpy()
     return LanguageModel([r.lang for r in fitted], np.array([r.centroid for r in fitted], np.float32), weights,
-                         np.where(np.isfinite(lowest), lowest, 0) * REJECT_SHARE)
+                         limits * REJECT_SHARE)
 
 
 def _identify(docs: DataFrame, model: LanguageModel, column: str) -> DataFrame:

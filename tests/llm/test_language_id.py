@@ -28,3 +28,14 @@ def test_odd_texts(spark, data_root):
     unlabelled = odd.withColumn("lang", F.lit(None).cast("string")).withColumn("found", F.lit(1))
     assert sorted(r.doc_id for r in keep_known_languages(unlabelled).collect()) == [4, 5]
     assert keep_known_languages(unlabelled.limit(0)).columns == ["doc_id", "text", "lang", "found"]
+
+
+def test_very_long_texts_of_unknown_languages_are_rejected(spark, data_root):
+    docs = spark.read.parquet(f"{data_root}/sf0.001/documents.parquet")
+    english = " ".join(r.text for r in docs.where("lang = 'en' and text is not null").select("text").collect())
+    # A sentence made up for the test, repeated.
+    foreign = "Громада затвердила бюджет на наступний рік, а видатки на освіту та дороги зросли. "
+    long = spark.createDataFrame([(1, (english * (1_000_000 // len(english) + 1))), (2, foreign * 12_000)],
+                                 "doc_id long, text string")
+    got = {r.doc_id: r.rejected for r in identify_languages(long, fit_languages(docs)).collect()}
+    assert got == {1: False, 2: True}
