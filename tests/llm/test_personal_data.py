@@ -65,3 +65,12 @@ def test_checksums_context_and_masks(spark):
     assert got[1][0] == "IBAN <iban>, done" and got[2][0] == rows[1][1]
     assert got[3][0] == "her SSN: <ssn>." and got[4][0] == rows[3][1] and got[5] == (None, None)
     assert got[6] == ("é to <email> or <phone> now", 27)  # the card number lies inside the phone number
+
+
+def test_account_numbers_before_other_words(spark):
+    texts = {"ES91 2100 0418 4502 0005 1332 EUR": "<iban> EUR", "BE68539007547034 EUR 20": "<iban> EUR 20",
+             "BE68 5390 0754 7034 BANK ES9121000418450200051332 OK": "<iban> BANK <iban> OK",
+             "AT61 1904 3002 3457 3201 NO93 8601 1117 947 A": "<iban> <iban> A",
+             "BE68 5390 0754 7035 EUR": "BE68 5390 0754 7035 EUR", "BE68 5390 0754 70342": "BE68 5390 0754 70342"}
+    docs = spark.createDataFrame([(t,) for t in texts], "text string")
+    assert [r.text for r in mask_personal_data(docs).collect()] == list(texts.values())
