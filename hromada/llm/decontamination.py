@@ -1,10 +1,9 @@
-"""Find benchmark passages in training documents by winnowing.
+"""Find benchmark passages in training documents by an exact join of word windows.
 
-A window is a run of ``span`` words. Its fingerprint is the smallest hash of the
-word k-grams inside it, so two equal windows always have equal fingerprints and
-every shared run of at least ``span`` words is found. Document and benchmark
-windows are joined on the fingerprint, and each hit is extended: all words of
-the two windows are compared. Built-in DataFrame functions only.
+A window is a run of ``span`` words. All windows of the documents are joined with
+those of the benchmark on their words, so every shared run of at least ``span`` words
+is found. The smallest hash of the word k-grams inside a window is part of the join
+key; it selects nothing that the words do not. Built-in DataFrame functions only.
 """
 
 from __future__ import annotations
