@@ -14,6 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hromada.llm.common import fresh_name
 from hromada.session import stored
 
 # Everything in ASCII but digits and lower-case letters separates words.
@@ -70,6 +71,11 @@ def benchmark_hits(docs: DataFrame, items: DataFrame, span: int = SPAN) -> DataF
     return reduce(DataFrame.unionByName, hits)
 
 
+def _same_row(text_key: str = "text_key") -> Column:
+    """Whether rows ``l`` and ``r`` have the same id, or both none, and the same text."""
+    return F.col("l.doc_id").eqNullSafe(F.col("r.doc_id")) & (F.col(f"l.{text_key}") == F.col("r.text_key"))
+
+
 def contamination(docs: DataFrame, items: DataFrame, span: int = SPAN) -> DataFrame:
     """How much of each document repeats benchmark items.
 
@@ -79,6 +85,7 @@ def contamination(docs: DataFrame, items: DataFrame, span: int = SPAN) -> DataFr
     ``items_sha256`` (hex digest of those items' ids, sorted as text and joined by
     commas) and ``contaminated``. NULL and empty texts have no words and match
     nothing; repeated items and rows change no result; without items nothing is hit.
+    Rows without an id are judged by their text like all others.
     """
     hits = stored(benchmark_hits(docs, items, span), "benchmark-hits")
     key = ["doc_id", "text_key"]
@@ -86,20 +93,21 @@ def contamination(docs: DataFrame, items: DataFrame, span: int = SPAN) -> DataFr
     n_hit = covered.distinct().groupBy(*key).agg(F.count(F.lit(1)).alias("n_hit"))
     named = hits.select(*key, F.col("item_id").cast("string").alias("item")).distinct().groupBy(*key).agg(
         F.count("item").alias("n_items"), F.sort_array(F.collect_list("item")).alias("items"))
-    found = n_hit.join(named, key)
+    found = n_hit.alias("l").join(named.alias("r"), _same_row()).select("l.*", "n_items", "items")
     counted = docs.select("doc_id", F.xxhash64("text").alias("text_key"),
                           F.size(words(F.col("text"))).cast("long").alias("n_words"))
     listed = F.concat_ws(",", F.coalesce("items", F.array().cast("array<string>")))
-    return counted.join(found, key, "left").select(
-        "doc_id", "n_words", F.coalesce("n_hit", F.lit(0)).alias("n_hit"),
+    return counted.alias("l").join(found.alias("r"), _same_row(), "left").select(
+        "l.doc_id", "n_words", F.coalesce("n_hit", F.lit(0)).alias("n_hit"),
         F.coalesce("n_items", F.lit(0)).alias("n_items"), F.sha2(listed, 256).alias("items_sha256"),
         F.col("n_hit").isNotNull().alias("contaminated"))
 
 
 def without_benchmark(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """``docs`` without the documents that repeat a benchmark passage."""
-    hit = benchmark_hits(docs, items).select("doc_id").distinct()
-    return docs.join(stored(hit, "contaminated"), "doc_id", "left_anti")
+    """``docs`` without the rows that repeat a benchmark passage, with or without an id."""
+    hit = stored(benchmark_hits(docs, items).select("doc_id", "text_key").distinct(), "contaminated")
+    key = fresh_name(docs, "text_key")
+    return docs.withColumn(key, F.xxhash64("text")).alias("l").join(hit.alias("r"), _same_row(key), "left_anti").drop(key)
 
 
 def benchmark_contamination(spark, folder: str) -> DataFrame:

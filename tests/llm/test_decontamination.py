@@ -66,3 +66,13 @@ def test_tables_and_empty_benchmark(spark, data_root):
             for t, k in (("documents", "doc_id"), ("benchmark", "item_id"))]
     got = {r.doc_id: tuple(r)[1:] for r in benchmark_contamination(spark, folder).collect()}
     assert got == _brute(*read) and any(v[-1] for v in got.values())
+
+
+def test_rows_without_id(spark):
+    passage = "one two three four five six seven eight nine ten eleven"
+    docs = spark.createDataFrame([(None, f"so {passage}", ""), (None, "clean", ""), (1, passage, ""), (1, "clean", "")], DOCS)
+    items = spark.createDataFrame([(7, passage)], ITEMS)
+    got = sorted((r.n_words, r.n_hit, r.n_items, r.contaminated) for r in contamination(docs, items).collect())
+    assert got == [(1, 0, 0, False)] * 2 + [(11, 11, 1, True), (12, 11, 1, True)]
+    kept = without_benchmark(docs, items)
+    assert kept.columns == docs.columns and {(r.doc_id, r.text) for r in kept.collect()} == {(None, "clean"), (1, "clean")}
