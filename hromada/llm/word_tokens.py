@@ -13,10 +13,12 @@ import json
 import os
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,6 +30,8 @@ VOCABULARY = "word_bpe_49k.json"
 ASCII_WORD = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^ \t\n\x0b\x0c\ra-z0-9]+")
 CHUNK = re.compile(r"[^ \t\n\x0b\x0c\r]+")
 NEVER = 1 << 40
+# Stands between words; white space is in none.
+BREAK = "\n"
 # Texts that are encoded together, and words a worker remembers.
 TEXTS_AT_ONCE = 100
 KNOWN_WORDS = 500_000
@@ -51,6 +55,7 @@ class WordCodec:
     """
 
     def __init__(self, path: str):
+        from ahocorasick import Automaton
         from tokenizers import Tokenizer
 
         with open(path, encoding="utf-8") as file:
@@ -66,12 +71,14 @@ class WordCodec:
         for token, number in (self.ids | self.special).items():
             self.strings[number] = token
         self._read_merges(model["merges"], size)
-        # Tokens that the merges make of their own text; only these are proposed.
-        self.proposed = {token: number for token, number in self.ids.items() if self.whole[number]}
-        # The longest of them by their first three characters.
-        self.reach: dict[str, int] = {}
-        for token in self.proposed:
-            self.reach[token[:3]] = max(self.reach.get(token[:3], 2), len(token))
+        # Finds tokens in running text. It has only those that the merges make of their own
+        # text; in a token that ends a word, the end mark is one character.
+        self.matcher = Automaton()
+        for token, number in self.ids.items():
+            if self.whole[number]:
+                self.matcher.add_word(token.removesuffix(self.end) + BREAK if token.endswith(self.end) else token, number)
+        self.matcher.make_automaton()
+        self.lengths = np.array([len(t) - (len(self.end) - 1) * t.endswith(self.end) for t in self.strings])
         self._forget()
 
     def _read_merges(self, merges: list, size: int) -> None:
@@ -127,24 +134,23 @@ class WordCodec:
             at, a, b, a_ends, b_ends = at[go], a[go], b[go], a_ends[go], b_ends[go]
         return apart
 
-    def propose(self, word: str) -> list[int]:
-        """The tokens of a word by greedy longest match."""
-        found, start, size, closed = [], 0, len(word), word + self.end
-        while start < size:
-            for stop in range(min(size, start + self.reach.get(closed[start:start + 3], 2)), start, -1):
-                token = self.proposed.get(word[start:stop] if stop < size else closed[start:])
-                if token is not None:
-                    break
-            found.append(token)
-            start = stop
-        return found
-
-    def merged(self, words: list[str]) -> list[list[int]]:
-        """The tokens of each word by merging, the earliest learnt pair first and of equal
-        pairs the leftmost. Every step makes one merge in each word that has one left."""
+    def propose(self, words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The tokens of all words by greedy longest match, the number of the word each is
+        in, and the words for which this leaves a gap."""
+        text = BREAK.join(words) + BREAK
+        found = np.array(list(self.matcher.iter_long(text)), np.int64).reshape(-1, 2)
+        sizes = np.fromiter(map(len, words), np.int64, len(words)) + 1
+        owner = np.searchsorted(np.cumsum(sizes), found[:, 0], "right")
+        covered = np.bincount(owner, self.lengths[found[:, 1]], len(words))
+        return found[:, 1], owner, np.flatnonzero(covered != sizes)
+
+    def merged(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The tokens of all words, and the number of the word each is in, by merging: the
+        earliest learnt pair first and of equal pairs the leftmost. Every step makes one
+        merge in each word that has one left."""
         tokens = np.array([t for w in words for t in self._letters(w)], np.int64)
         owner = np.repeat(np.arange(len(words)), [len(w) for w in words])
-        found: list[list[int]] = [[] for _ in words]
+        found = [(tokens[:0], owner[:0])]
         while len(tokens):
             rank = np.full(len(tokens), NEVER)
             rank[:-1] = np.where(owner[1:] == owner[:-1], self._rank(tokens[:-1], tokens[1:]), NEVER)
@@ -152,14 +158,13 @@ class WordCodec:
             least = np.minimum.reduceat(rank, first)
             sizes = np.diff(first, append=len(tokens))
             done = np.repeat(least == NEVER, sizes)
-            for i, t in zip(owner[done].tolist(), tokens[done].tolist()):
-                found[i].append(t)
+            found.append((tokens[done], owner[done]))
             at = np.flatnonzero(~done & (rank == np.repeat(least, sizes)))
             at = at[np.diff(owner[at], prepend=-1) > 0]
             tokens[at] = self.product[rank[at]]
             done[at + 1] = True
             tokens, owner = tokens[~done], owner[~done]
-        return found
+        return tuple(map(np.concatenate, zip(*found)))
 
     def _letters(self, word: str) -> list[int]:
         return [*[self.ids[c] for c in word[:-1]], self.ids[word[-1] + self.end]]
@@ -221,30 +226,27 @@ class WordCodec:
 
     def _learn(self, words: list[str]) -> None:
         """Find the tokens of words seen for the first time."""
-        found: list[list[int]] = []
-        plain = []
-        for word in words:
-            if word[0] == "\n":
-                found.append([self.special[word[1:]]])
-                plain.append("")
-                continue
-            # ASCII words are still text; others have gone through the file's byte alphabet.
-            word = word[1:] if word[0] == "\t" else word.translate(CONTROLS)
-            plain.append(word)
-            found.append(self.propose(word))
-        sizes = np.array([len(f) for f in found])
-        tokens = np.array([t for f in found for t in f], np.int64)
-        owner = np.repeat(np.arange(len(found)), sizes)
+        special = {i: self.special[w[1:]] for i, w in enumerate(words) if w[0] == "\n"}
+        # Words in the file's own alphabet have no control characters left.
+        plain = BREAK.join(["a" if i in special else w.lstrip("\t") for i, w in enumerate(words)])
+        plain = plain.translate(CONTROLS).split(BREAK)
+        tokens, owner, gaps = self.propose(plain)
         inside = np.flatnonzero(owner[1:] == owner[:-1])
         fails = inside[~self.apart(tokens[inside], tokens[inside + 1])]
-        failed = np.unique(owner[fails]).tolist()
-        short = [i for i in failed if len(plain[i]) <= LONG_WORD]
-        for i, exact in zip(short, self.merged([plain[i] for i in short])):
-            found[i] = exact
-        for i in set(failed).difference(short):
-            found[i] = self.merged_long(plain[i])
-        self.flat = np.concatenate([self.flat, np.array([t for f in found for t in f], np.int32)])
-        ends = self.starts[-1] + np.cumsum([len(f) for f in found])
+        failed = np.union1d(owner[fails], gaps)
+        long = [i for i in failed.tolist() if len(plain[i]) > LONG_WORD]
+        short = np.setdiff1d(failed, long)
+        parts = [(tokens, owner), self.merged([plain[i] for i in short.tolist()])]
+        parts[1] = parts[1][0], short[parts[1][1]]
+        for i in long:
+            exact = self.merged_long(plain[i])
+            parts.append((np.array(exact), np.full(len(exact), i)))
+        keep = ~np.isin(owner, np.concatenate([failed, list(special)]).astype(np.int64))
+        parts[0] = tokens[keep], owner[keep]
+        parts.append((np.array(list(special.values()), np.int64), np.array(list(special), np.int64)))
+        tokens, owner = map(np.concatenate, zip(*parts))
+        self.flat = np.concatenate([self.flat, tokens[np.argsort(owner, kind="stable")].astype(np.int32)])
+        ends = self.starts[-1] + np.cumsum(np.bincount(owner, minlength=len(words)))
         self.starts = np.concatenate([self.starts, ends])
 
     def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
@@ -261,13 +263,32 @@ class WordCodec:
         ids = self.flat[np.repeat(starts - ends[:-1], sizes) + np.arange(ends[-1])]
         return ids, ends[np.cumsum([0] + [len(w) for w in split])]
 
-    def decode(self, ids: list[int]) -> str:
-        """The tokens' texts with a space between any two, special tokens included."""
-        return " ".join([self.strings[i] for i in ids])
+
+@lru_cache(maxsize=1)
+def loaded_codec(path: str) -> WordCodec:
+    """The codec of a worker process, which keeps the words it knows from task to task."""
+    return WordCodec(path)
+
+
+@lru_cache(maxsize=1)
+def token_strings(path: str) -> pa.Array:
+    """The text of every token by its id, special tokens included."""
+    with open(path, encoding="utf-8") as file:
+        spec = json.load(file)
+    named = spec["model"]["vocab"] | {t["content"]: t["id"] for t in spec["added_tokens"]}
+    strings = [""] * (max(named.values()) + 1)
+    for token, number in named.items():
+        strings[number] = token
+    return pa.array(strings)
+
+
+def decode_lists(ids: pa.ListArray, path: str) -> pa.Array:
+    """Per list of ids the tokens' texts with a space between any two."""
+    return pc.binary_join(pa.ListArray.from_arrays(ids.offsets, token_strings(path).take(ids.values)), " ")
 
 
 # Bytes that are no printable characters have characters of their own in the vocabulary.
-CONTROLS = {b: 256 + i for i, b in enumerate([*range(33), 127])}
+CONTROLS = {b: 256 + i for i, b in enumerate([*range(33), 127]) if chr(b) != BREAK}
 
 
 def encode_texts(docs: DataFrame, path: str | None = None) -> DataFrame:
@@ -282,7 +303,7 @@ def encode_texts(docs: DataFrame, path: str | None = None) -> DataFrame:
     small_batches(docs.sparkSession)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = WordCodec(path)
+        codec = loaded_codec(path)
         for batch in batches:
             for start in range(0, batch.num_rows, TEXTS_AT_ONCE):
                 part = batch.slice(start, TEXTS_AT_ONCE)
@@ -299,12 +320,9 @@ def decode_ids(encoded: DataFrame, path: str | None = None) -> DataFrame:
     path = path or os.path.join(tokenizer_folder(), VOCABULARY)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = WordCodec(path)
         for batch in batches:
-            for start in range(0, batch.num_rows, TEXTS_AT_ONCE):
-                part = batch.slice(start, TEXTS_AT_ONCE)
-                texts = pa.array([codec.decode(ids or []) for ids in part.column(1).to_pylist()], pa.string())
-                yield pa.RecordBatch.from_arrays([*part.columns, texts], ["doc_id", "ids", "decoded"])
+            yield pa.RecordBatch.from_arrays(
+                [*batch.columns, decode_lists(batch.column(1), path)], ["doc_id", "ids", "decoded"])
 
     id_type = encoded.schema["doc_id"].dataType.simpleString()
     return encoded.select("doc_id", "ids").mapInArrow(decode, f"doc_id {id_type}, ids array<int>, decoded string")

@@ -4,13 +4,16 @@ import hashlib
 import os
 import random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from hromada.llm.tokens import tokenizer_folder
-from hromada.llm.word_tokens import VOCABULARY, WordCodec, decode_ids, encode_texts, token_digests
+from hromada.llm.word_tokens import VOCABULARY, WordCodec, decode_ids, decode_lists, encode_texts, token_digests
 
 PATH = os.path.join(tokenizer_folder(), VOCABULARY)
+LISTS = pa.list_(pa.int32())
 # Text made up for the test: control characters, marks, special tokens and letters whose
 # lower case is longer or depends on the place in the word.
 BITS = ["the", " ", "  ", "\n", "I'll", "'S", "é", "é", "ß", "漢字", "\U0001f600", "12", "½", "_", "!?", "\x00", "\x1c",
@@ -37,7 +40,7 @@ def test_any_text_gets_the_ids_of_the_library(library):
         ids, starts = codec.encode(texts)
         for text, start, end in zip(texts, starts, starts[1:]):
             got = ids[start:end].tolist()
-            assert (got, codec.decode(got)) == expected(library, text), (text or "")[:80]
+            assert (got, decode_lists(pa.array([got], LISTS), PATH)[0].as_py()) == expected(library, text), (text or "")[:80]
 
 
 def test_neighbours_stay_apart_exactly_if_merging_keeps_them(library):
@@ -46,23 +49,15 @@ def test_neighbours_stay_apart_exactly_if_merging_keeps_them(library):
     tokens = [t for t in codec.ids if t.isascii() and t.isalpha()]
     pairs = [(rng.choice(tokens), rng.choice(tokens)) for _ in range(4000)] + [(t, t) for t in tokens[:500]]
     ids = [[codec.ids[a], codec.ids[b]] for a, b in pairs]
-    apart = codec.apart(*map(list_to_array, zip(*ids)))
-    closed = codec.merged_long("ab")  # both ways of merging agree on short words too
-    assert closed == codec.merged(["ab"])[0]
+    apart = codec.apart(*np.array(ids).T)
     for (a, b), both, kept in zip(pairs, ids, apart):
         # A last letter with an end mark would merge otherwise, so a rare mark stands behind.
-        merged = codec.merged([a + b + "Ā"])[0]
+        merged = codec.merged([a + b + "Ā"])[0].tolist()
         assert merged == codec.merged_long(a + b + "Ā")
         if len(merged) and codec.strings[merged[-1]] == "Ā" + codec.end:
             assert kept == (merged[:-1] == both), (a, b)
 
 
-def list_to_array(values):
-    import numpy as np
-
-    return np.array(values, np.int64)
-
-
 def test_every_row_is_encoded(spark, library, tmp_path):
     big = 2**60
     rows = [(None, "no id", 1), (big + 1, "one Text", 2), (big + 3, None, 3), (big + 3, "one Text", 3), (5, "", 4)]
