@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from hromada.functions import labels as lbl
 from hromada.functions.periods import month_name, overlay_date, period_label
 from hromada.operators.ordering import number_rows
+from hromada.session import stored
 
 FISCAL_INDICATORS = ("total_revenues", "current_surplus")
 
@@ -189,7 +190,11 @@ def spending_benchmark(fiscal: DataFrame, columns: list[tuple[str, str]], year:
         "city", "month", "label", "value", F.when(F.col("spent") != 0, F.col("value") / F.col("spent")).alias("share"))
     # Ascending with NULL last, so ranks count the lower shares only.
     ranked = number_rows(rows, [F.col("share").asc_nulls_last()], "rank", within=("label",), ties=True)
-    usual = rows.groupBy("label").agg(F.median("share").alias("median_share"), F.count("share").alias("n"))
+    # The share at a position is the largest one with a rank up to it.
+    middle = [F.max(F.when(F.col("rank") <= F.floor((F.col("n") + i) / 2), F.col("share"))) for i in (1, 2)]
+    ranked = stored(ranked, "ranked-shares")
+    counted = ranked.groupBy("label").agg(F.count("share").alias("n"))
+    usual = ranked.join(counted, "label").groupBy("label", "n").agg(((middle[0] + middle[1]) / 2).alias("median_share"))
     below = F.when(F.col("share").isNotNull(), (F.col("rank") - 1) / F.col("n"))
     return ranked.join(usual, "label").select(
         "city", "month", "label", "value", "share", "median_share", below.alias("pct_below"))

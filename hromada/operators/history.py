@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 LINE = ["feed", "cod_budget", "rep_period", "fund_typ", "code"]
@@ -26,16 +26,24 @@ def line_versions(rows: DataFrame) -> DataFrame:
         F.col("loaded_at").alias("valid_from"), F.lead("loaded_at").over(by_load).alias("valid_to"))
 
 
+def first_amount() -> Column:
+    """Aggregate: the first load of a line and, as ``less``, its amount with the sign changed.
+    The largest amount wins among rows of one load, NULL last."""
+    return F.min(F.struct("loaded_at", F.col("fakt_amt").isNull().alias("none"), (-F.col("fakt_amt")).alias("less")))
+
+
+def latest_amount() -> Column:
+    """Aggregate: the last load of a line and its amount, the largest of one load."""
+    return F.max(F.struct("loaded_at", "fakt_amt"))
+
+
 def first_and_latest(rows: DataFrame) -> DataFrame:
     """Two rows per line, with the amount it was first published with and the current
     one; ``fund_typ`` is ``first`` or ``latest`` there, so that statements by fund keep
     the two apart. ``rows`` has ``side``, the line columns, ``fakt_amt`` and ``loaded_at``.
     """
     line = ["side", "cod_budget", "rep_period", "code"]
-    # The largest amount wins among rows of one load, NULL last.
-    first = F.min(F.struct("loaded_at", F.col("fakt_amt").isNull().alias("none"), (-F.col("fakt_amt")).alias("less")))
-    latest = F.max(F.struct("loaded_at", "fakt_amt"))
-    both = rows.groupBy(*line).agg(first.alias("first"), latest.alias("latest"))
+    both = rows.groupBy(*line).agg(first_amount().alias("first"), latest_amount().alias("latest"))
     return both.select(*line, F.inline(F.array(
         F.struct(F.lit("first").alias("fund_typ"), (-F.col("first.less")).cast("decimal(20,2)").alias("fakt_amt")),
         F.struct(F.lit("latest").alias("fund_typ"), F.col("latest.fakt_amt").alias("fakt_amt")))))
@@ -43,7 +51,7 @@ def first_and_latest(rows: DataFrame) -> DataFrame:
 
 def restatements(fiscal: DataFrame) -> DataFrame:
     """First against latest indicators, from a fiscal table of ``first_and_latest`` lines."""
-    def of(version: str, column: str) -> F.Column:
+    def of(version: str, column: str) -> Column:
         return F.max(F.when(F.col("fund_typ") == version, F.col(column)))
 
     both = fiscal.groupBy("city", "rep_period").agg(

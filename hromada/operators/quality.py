@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from hromada.functions.periods import parse_period, trimmed
 from hromada.operators.cities import attach_city
 from hromada.operators.dims import bounded_broadcast
-from hromada.operators.ingest import valid_rows, version_order
+from hromada.operators.history import first_amount, latest_amount
+from hromada.operators.ingest import valid_rows
 from hromada.sources.feeds import Feed
 
 
@@ -26,7 +27,9 @@ def duplicate_line_report(raw: DataFrame, feed: Feed) -> DataFrame:
     the valid versions older than their line's latest load and one row per
     line. A single aggregation then sums everything.
     """
-    parsed = raw.withColumn("_period", parse_period(F.col("rep_period")))
+    # Dealt out once: the count of copies and the window both keep to these keys.
+    parsed = raw.repartition("cod_budget", "fund_typ", feed.code).withColumn(
+        "_period", parse_period(F.col("rep_period")))
     distinct_rows = parsed.groupBy(*raw.columns, "_period").agg(F.count(F.lit(1)).alias("_copies"))
     line = Window.partitionBy("cod_budget", "_period", "fund_typ", feed.code)
     valid = F.col("_period").isNotNull()
@@ -148,27 +151,16 @@ def revision_summary(valid: DataFrame, feed: Feed) -> DataFrame:
     """Budget-months loaded more than once: loads and lines whose amount changed.
 
     A line's earliest-loaded amount is compared (NULL-safe) with its current
-    amount. Both come from windows over the same line partitioning, so one
-    shuffle serves both, and a NULL code is one line like any other.
+    amount. One aggregation per line finds both, combined before the shuffle; a
+    NULL code is one line like any other.
     """
-    key = ["cod_budget", "rep_period", "fund_typ", feed.code]
     loads = valid.groupBy("cod_budget", "rep_period").agg(
         F.countDistinct("loaded_at").alias("n_loads"),
         F.min("loaded_at").alias("first_loaded_at"),
         F.max("loaded_at").alias("last_loaded_at"),
     ).where(F.col("n_loads") >= 2)
-    oldest_first = Window.partitionBy(*key).orderBy(
-        F.col("loaded_at").asc(), F.col("fakt_amt").desc_nulls_last()
-    ).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    newest_first = Window.partitionBy(*key).orderBy(*version_order(feed))
-    per_line = (
-        valid.select(
-            "cod_budget", "rep_period", "fakt_amt",
-            F.first("fakt_amt").over(oldest_first).alias("first_amt"),
-            F.row_number().over(newest_first).alias("_n"),
-        )
-        .where(F.col("_n") == 1)
-    )
+    per_line = valid.groupBy(*feed.line_key).agg(first_amount().alias("first"), latest_amount().alias("latest")).select(
+        "cod_budget", "rep_period", (-F.col("first.less")).alias("first_amt"), F.col("latest.fakt_amt").alias("fakt_amt"))
     changed = per_line.groupBy("cod_budget", "rep_period").agg(
         F.count(F.when(~F.col("first_amt").eqNullSafe(F.col("fakt_amt")), 1)).alias("n_changed"))
     return loads.join(changed, ["cod_budget", "rep_period"], "left").select(

@@ -64,7 +64,10 @@ def reporting_coverage(spark: SparkSession, base_dir: str,
                        current_dir: str | None = None) -> DataFrame:
     """Budgets, communities and lines per feed and month."""
     t = Tables(spark, base_dir, current_dir)
-    return _union([q.reporting_coverage(t.current_unnamed(n), t.budget_codes, f) for n, f in FEEDS.items()])
+    # Versions of a line count once, whatever their amounts, so the distinct keys will do.
+    lines = {n: (t.current_unnamed(n) if current_dir else t.valid(n)).select(*f.line_key).distinct()
+             for n, f in FEEDS.items()}
+    return _union([q.reporting_coverage(lines[n], t.budget_codes, f) for n, f in FEEDS.items()])
 
 
 def approx_reporting_budgets(spark: SparkSession, base_dir: str,

@@ -33,6 +33,11 @@ def _fiscal(spark: SparkSession, base_dir: str, reused: bool = False,
     return fiscal
 
 
+def _reported(spark: SparkSession, base_dir: str, current_dir: str | None) -> DataFrame:
+    """The community-months with a statement, stored because reports read them twice."""
+    return stored(Tables(spark, base_dir, current_dir).reported_months(), "reported-months")
+
+
 def _panel(spark: SparkSession, base_dir: str, years: tuple[int, ...] | None = None,
            current_dir: str | None = None) -> DataFrame:
     return st.indicator_panel(_fiscal(spark, base_dir, years=years, current_dir=current_dir))
@@ -75,7 +80,7 @@ def seasonal_overlay(spark: SparkSession, base_dir: str, indicator: str = "total
 
 def latest_reported_month(spark: SparkSession, base_dir: str, current_dir: str | None = None) -> DataFrame:
     """Per year, the latest month reported and how many communities reached it."""
-    return cmp.latest_reported_month(_fiscal(spark, base_dir, reused=True, current_dir=current_dir))
+    return cmp.latest_reported_month(_reported(spark, base_dir, current_dir))
 
 
 def annual_statement(spark: SparkSession, base_dir: str, current_dir: str | None = None) -> DataFrame:
@@ -123,7 +128,7 @@ def seasonal_profile(spark: SparkSession, base_dir: str, current_dir: str | None
 
 def reporting_gaps(spark: SparkSession, base_dir: str, current_dir: str | None = None) -> DataFrame:
     """Months missing inside each community's reporting span."""
-    return cmp.reporting_gaps(_fiscal(spark, base_dir, reused=True, current_dir=current_dir))
+    return cmp.reporting_gaps(_reported(spark, base_dir, current_dir))
 
 
 def surplus_waterfall(spark: SparkSession, base_dir: str, base_year: int = 2021,

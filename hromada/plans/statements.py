@@ -113,7 +113,7 @@ def statement_level2(spark: SparkSession, base_dir: str, current_dir: str | None
 
 def city_list(spark: SparkSession, base_dir: str, current_dir: str | None = None) -> DataFrame:
     """Distinct communities of the statement, numbered in name order."""
-    cities = _fiscal(Tables(spark, base_dir, current_dir)).select("city").distinct()
+    cities = Tables(spark, base_dir, current_dir).reported_months().select("city").distinct()
     return number_rows(cities, ["city"]).withColumn("position", F.col("position").cast("int"))
 
 

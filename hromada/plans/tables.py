@@ -8,7 +8,9 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hromada.functions.periods import parse_period
 from hromada.operators import ingest as ing
+from hromada.operators.cities import attach_city
 from hromada.operators.classify import RuleBook
 from hromada.operators.statement import fiscal_from_lines
 from hromada.session import apply_job_conf
@@ -88,6 +90,22 @@ class Tables:
                               "code", "fakt_amt", "zat_amt")
         return side("income_lines", "INC").unionByName(side("expense_lines", "EXP"))
 
+    def reported_months(self, fund: str = "T") -> DataFrame:
+        """The community-months that have a statement: ``city`` and ``rep_period``, once each.
+
+        A month counts as soon as one line of either side was loaded, so only code,
+        period and fund are read and no version has to be chosen.
+        """
+        def side(table: str) -> DataFrame:
+            rows = self.stored_current(table) if self.current_dir else self.raw(table)
+            rows = rows.where(F.col("fund_typ") == fund).select("cod_budget", "rep_period").distinct()
+            if self.current_dir:
+                return rows
+            return rows.select("cod_budget", parse_period(F.col("rep_period")).alias("rep_period")).where(
+                "rep_period is not null")
+        budgets = side("income_lines").unionByName(side("expense_lines"))
+        return attach_city(budgets, self.budget_codes, how="inner").select("city", "rep_period").distinct()
+
     def fiscal(self, funds: tuple[str, ...] = ("T",), years: tuple[int, ...] | None = None) -> DataFrame:
         """Statement and indicators per city, month and fund (optionally some years only)."""
         return fiscal_from_lines(self.lines(years), self.budget_codes, self.rules, funds)

@@ -32,9 +32,10 @@ def read_text_csv(spark: SparkSession, path: str, null_value: str = "NA") -> Dat
 
 
 def scan_typed_csv(spark: SparkSession, path: str, schema: T.StructType,
-                   null_value: str = "NA") -> DataFrame:
-    """Header CSV typed by column name with ``schema``."""
-    return typed_ingest(read_text_csv(spark, path, null_value), schema)
+                   null_value: str = "NA", bad_cells: str | None = None) -> DataFrame:
+    """Header CSV typed by column name with ``schema``. Cells that don't fit end the job,
+    or are listed in the column that ``bad_cells`` names."""
+    return typed_ingest(read_text_csv(spark, path, null_value), schema, bad_cells)
 
 
 # Columns of a ready-made indicator panel export.

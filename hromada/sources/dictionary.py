@@ -59,13 +59,28 @@ def struct_for(schema_rows: DataFrame, budget_item: str) -> T.StructType:
     return T.StructType(fields)
 
 
-def typed_ingest(raw_text: DataFrame, schema: T.StructType) -> DataFrame:
+def typed_ingest(raw_text: DataFrame, schema: T.StructType, bad_cells: str | None = None) -> DataFrame:
     """Type a text-only DataFrame (e.g. a CSV read without a schema) by column
-    name, case-insensitively; values that do not parse become NULL."""
+    name, case-insensitively.
+
+    A cell that its type can't hold ends the job with a message, unless ``bad_cells``
+    names a further column: then the value is NULL and the cell is listed there, as
+    an array of ``column`` and ``cell``.
+    """
     by_lower = {c.lower(): c for c in raw_text.columns}
     missing = [f.name for f in schema.fields if f.name.lower() not in by_lower]
     if missing:
         raise ValueError(f"columns missing from the input: {missing}")
-    return raw_text.select(*[
-        F.col(by_lower[f.name.lower()]).try_cast(f.dataType).alias(f.name) for f in schema.fields
-    ])
+    values, bad = [], []
+    for field in schema.fields:
+        cell = F.col(by_lower[field.name.lower()])
+        value = cell.try_cast(field.dataType)
+        unreadable = cell.isNotNull() & value.isNull()
+        bad.append(F.when(unreadable, F.struct(F.lit(field.name).alias("column"), cell.alias("cell"))))
+        if bad_cells is None and not isinstance(field.dataType, T.StringType):
+            told = F.concat(F.lit(f"{field.name} can't hold "), cell)
+            value = F.when(unreadable, F.raise_error(told).cast(field.dataType)).otherwise(value)
+        values.append(value.alias(field.name))
+    if bad_cells is not None:
+        values.append(F.array_compact(F.array(*bad)).alias(bad_cells))
+    return raw_text.select(*values)

@@ -11,32 +11,38 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# A cell with the comma before it: quoted (quotes inside are doubled) or plain.
-CELL = r',(?:"[^"]*+(?:""[^"]*+)*+"(?=,|\z)|[^,]*+)'
 WHOLE = r"^-?[0-9]+\z"
 NUMBER = r"^-?[0-9]+(\.[0-9]+)?\z"
+CSV_OPTIONS = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+# A cell put behind each record: its place tells how many cells the record has.
+CLOSE = "\u0003end\u0003"
 
 
-def split_cells(record: Column) -> Column:
-    """The cells of one CSV record, without their quotes."""
-    def plain(cell: Column) -> Column:
-        inner = F.substring(cell, 3, F.length(cell) - 3)
-        return F.when(cell.rlike(r'^,".*"\z'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(
-            F.substring(cell, 2, F.length(cell)))
+def split_cells(record: Column, width: int) -> Column:
+    """The cells of one CSV record of up to ``width`` cells; NULL if it has more.
 
-    return F.transform(F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(CELL), F.lit(0)), plain)
+    Spark's own CSV parser does the splitting. Empty cells are NULL.
+    """
+    names = [f"c{i}" for i in range(width + 1)]
+    parsed = F.from_csv(F.concat(record, F.lit("," + CLOSE)), ", ".join(f"{n} string" for n in names), CSV_OPTIONS)
+    cells = F.array(*[parsed[n] for n in names])
+    count = F.array_position(cells, CLOSE).cast("int") - 1
+    return F.when(count > 0, F.slice(cells, 1, count))
 
 
 def export_records(exports: DataFrame) -> DataFrame:
     """One row per record after the header: ``export_id``, ``file_name``, ``record_no``
-    (from 1), ``record`` (its text), ``header`` (upper-case names) and ``cells``."""
+    (from 1), ``record`` (its text), ``header`` (upper-case names) and ``cells``, NULL
+    for a record with more cells than any header."""
     lines = F.filter(F.split("csv_text", r"\r?\n"), lambda line: line != "")
+    files = exports.select("export_id", "file_name", lines.alias("lines")).where(F.size("lines") > 1)
+    width = files.agg(F.max(F.size(F.split(F.col("lines")[0], ",")))).first()[0] or 1
     return (
-        exports.select("export_id", "file_name", lines.alias("lines")).where(F.size("lines") > 1)
-        .select("export_id", "file_name", F.transform(split_cells(F.col("lines")[0]), F.upper).alias("header"),
-                F.posexplode(F.slice("lines", 2, F.size("lines"))).alias("at", "record"))
+        files.select("export_id", "file_name",
+                     F.transform(split_cells(F.col("lines")[0], width), F.upper).alias("header"),
+                     F.posexplode(F.slice("lines", 2, F.size("lines"))).alias("at", "record"))
         .select("export_id", "file_name", (F.col("at") + 1).alias("record_no"), "record", "header",
-                split_cells(F.col("record")).alias("cells"))
+                split_cells(F.col("record"), width).alias("cells"))
     )
 
 
@@ -48,6 +54,10 @@ def _typed(cell: Column, kind: T.DataType) -> Column:
     return F.when(F.abs(value) != float("inf"), value) if isinstance(kind, T.DoubleType) else value
 
 
+def _well_shaped() -> Column:
+    return F.coalesce(F.size("cells") == F.size("header"), F.lit(False))
+
+
 def typed_records(records: DataFrame, schema: T.StructType) -> DataFrame:
     """``records`` with one typed column per field of ``schema``, found by header name.
 
@@ -62,12 +72,12 @@ def typed_records(records: DataFrame, schema: T.StructType) -> DataFrame:
                F.struct(F.lit(f.name).alias("column"), cells[f.name].alias("cell")))
         for f in schema if not isinstance(f.dataType, T.StringType)
     ]
-    return records.where(F.size("cells") == F.size("header")).select(
+    return records.where(_well_shaped()).select(
         "export_id", "file_name", "record_no", *[v.alias(name) for name, v in values.items()],
         F.array_compact(F.array(*bad)).alias("bad"))
 
 
 def misshapen_records(records: DataFrame) -> DataFrame:
     """Records with more or fewer cells than their header, as text."""
-    return records.where(F.size("cells") != F.size("header")).select(
+    return records.where(~_well_shaped()).select(
         "export_id", "file_name", "record_no", "record")

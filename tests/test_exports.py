@@ -5,8 +5,10 @@ import io
 import re
 from decimal import ROUND_HALF_UP, Decimal
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from hromada.functions.periods import parse_period
 from hromada.operators.classify import snake
@@ -14,7 +16,7 @@ from hromada.operators.history import line_versions
 from hromada.operators.ordering import number_rows
 from hromada.plans import comparisons, exports, history, statements
 from hromada.plans.tables import Tables
-from hromada.sources.dictionary import dictionary_schema, read_dictionary, struct_for
+from hromada.sources.dictionary import dictionary_schema, read_dictionary, struct_for, typed_ingest
 from hromada.sources.exports import export_records, misshapen_records, typed_records
 
 
@@ -112,3 +114,25 @@ def test_numbers_and_shared_ranks_over_many_partitions(spark):
     assert [(r.v, r.id) for r in numbered] == sorted((r.v, r.id) for r in numbered)
     ranked = number_rows(rows, ["v"], "rank", within=("g",), ties=True).collect()
     assert all(r["rank"] == 1 + sum(o.g == r.g and o.v < r.v for o in ranked) for r in ranked[:100])
+
+
+def test_quoted_cells_hold_any_character(spark, sf0001):
+    # Names made up for the test, with line separators that are no line ends in CSV.
+    names = ['a b', 'a\u0085b', 'say ""so"", twice', 'tab\there', " spaces ", " ", '""']
+    text = "FAKT_AMT,NAME_INC\n" + "\n".join(f'{i},"{n}"' for i, n in enumerate(names)) + '\n1,2,3,4,5\n1,"2",\n7'
+    files = spark.createDataFrame([(1, "a.csv", text)], "export_id long, file_name string, csv_text string")
+    records = export_records(files)
+    schema = struct_for(dictionary_schema(read_dictionary(spark, sf0001)), "INCOMES")
+    rows = typed_records(records, schema).orderBy("record_no").collect()
+    assert [r.name_inc for r in rows] == [n.replace('""', '"') for n in names]
+    assert sorted(r.record for r in misshapen_records(records).collect()) == ['1,"2",', "1,2,3,4,5", "7"]
+
+
+def test_unreadable_cells_are_never_lost(spark):
+    raw = spark.createDataFrame([("1", "x"), ("1,5", "y"), (None, None)], "A string, B string")
+    schema = T.StructType([T.StructField("a", T.IntegerType()), T.StructField("b", T.StringType())])
+    rows = typed_ingest(raw, schema, "bad").collect()
+    assert [(r.a, r.b, [tuple(x) for x in r.bad]) for r in rows] == [
+        (1, "x", []), (None, "y", [("a", "1,5")]), (None, None, [])]
+    with pytest.raises(Exception, match="a can't hold 1,5"):
+        typed_ingest(raw, schema).collect()
