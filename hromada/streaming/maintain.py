@@ -1,52 +1,37 @@
 """Keeping the fiscal indicators current as ledger loads arrive.
 
-``StatementMaintainer.apply`` takes one batch of raw income and expense rows
-(any mix of loads, in any order) and:
-
-1. sets rows with an invalid period aside in a quarantine table (one
-   partition per batch id, replaced if the batch comes again);
-2. merges the valid rows into the stored current lines (newest version of
-   each line wins; merging is idempotent);
-3. recomputes the indicators of exactly the community-months the batch
-   touched, from the current lines of those months, and upserts them.
-
-The caller commits the batch afterwards, which makes all of it valid at once. A
-batch can be applied again without counting anything twice.
+``StatementMaintainer.apply`` takes one batch of raw income and expense rows (any mix of
+loads, in any order), stores it by period, and computes the indicators of exactly the
+community-months it touches from all rows stored for them. Rows with an invalid
+period are stored apart, with the reason. The newest result of a community-month counts.
+A batch that is applied again replaces itself.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from hromada.functions.periods import parse_period, period_problem
 from hromada.operators.classify import RuleBook
 from hromada.operators.dims import bounded_broadcast
+from hromada.operators.ingest import with_parsed_period
 from hromada.operators.statement import fiscal_from_lines
+from hromada.session import stored
 from hromada.sources.feeds import EXPENSE, INCOME, MONEY
-from hromada.streaming.store import KeyedTable, LineStore, StateLog
+from hromada.streaming.batches import BATCH, read_batches, write_batch
 
-LINE_SCHEMA = T.StructType([
+RAW_SCHEMA = T.StructType([
     T.StructField("side", T.StringType()),
-    T.StructField("cod_budget", T.StringType()),
-    T.StructField("rep_period", T.DateType()),
+    T.StructField("rep_period", T.StringType()),
     T.StructField("fund_typ", T.StringType()),
+    T.StructField("cod_budget", T.StringType()),
     T.StructField("code", T.IntegerType()),
     T.StructField("fakt_amt", MONEY),
     T.StructField("zat_amt", MONEY),
     T.StructField("loaded_at", T.TimestampType()),
 ])
-LINE_KEY = ["side", "cod_budget", "rep_period", "fund_typ", "code"]
-
-
-def line_order() -> list:
-    """Newest version first, then the largest amounts."""
-    return [
-        F.col("loaded_at").desc_nulls_last(),
-        F.col("fakt_amt").desc_nulls_last(),
-        F.col("zat_amt").desc_nulls_last(),
-    ]
+LINE_KEY = ["side", "cod_budget", "period", "fund_typ", "code"]
 
 
 def raw_ledger(income_raw: DataFrame, expense_raw: DataFrame) -> DataFrame:
@@ -59,65 +44,56 @@ def raw_ledger(income_raw: DataFrame, expense_raw: DataFrame) -> DataFrame:
     return shape(income_raw, "INC", INCOME.code).unionByName(shape(expense_raw, "EXP", EXPENSE.code))
 
 
+def with_period_columns(schema: T.StructType) -> T.StructType:
+    """``schema`` of raw rows as they are stored: with why a period is invalid, and by period."""
+    return T.StructType([*schema.fields, T.StructField("period_problem", T.StringType()),
+                         T.StructField("period", T.DateType())])
+
+
+def quarantined(loads: DataFrame) -> DataFrame:
+    """The stored rows with an invalid period, unchanged, with the ``reason``."""
+    return loads.where("period is null").drop("period").withColumnRenamed("period_problem", "reason")
+
+
 class StatementMaintainer:
-    """Current lines, quarantine and indicators under one state folder."""
+    """Loaded rows and the indicators that follow from them, under one state folder."""
 
-    def __init__(self, log: StateLog, state_dir: str, budget_codes: DataFrame, book: RuleBook,
-                 columns: list[str], n_buckets: int = 16):
-        self.spark = log.spark
+    def __init__(self, spark: SparkSession, state_dir: str, budget_codes: DataFrame, book: RuleBook,
+                 columns: list[str]):
+        self.spark = spark
         self.state_dir = state_dir.rstrip("/")
-        self.budget_codes = budget_codes
+        self.codes = budget_codes.select("cod_budget", "city")
         self.book = book
-        self.columns = columns
-        self.lines = LineStore(log, f"{self.state_dir}/lines", LINE_KEY, line_order(), LINE_SCHEMA, n_buckets)
-        self.indicators = KeyedTable(log, f"{self.state_dir}/indicators", "rep_period")
-        self.quarantine = KeyedTable(log, f"{self.state_dir}/quarantine", "batch_id")
-
-    def apply(self, batch: DataFrame, batch_id: str) -> None:
-        parsed = batch.withColumns({
-            "_period": parse_period(F.col("rep_period")),
-            "_problem": period_problem(F.col("rep_period")),
-        }).checkpoint()
-        bad = parsed.where(F.col("_period").isNull()).select(
-            *batch.columns, F.col("_problem").alias("reason"), F.lit(str(batch_id)).alias("batch_id"))
-        self.quarantine.upsert(bad, bad.columns)
-        valid = parsed.where(F.col("_period").isNotNull()).select(
-            *[F.col("_period").alias("rep_period") if c == "rep_period" else F.col(c)
-              for c in LINE_SCHEMA.fieldNames()]
-        )
-        if not self.lines.merge(valid):
-            return
-        codes = self.budget_codes.select("cod_budget", "city")
-        touched = (
-            valid.select("cod_budget", "rep_period").distinct()
-            .join(bounded_broadcast(codes), "cod_budget")
-            .select("city", "rep_period").distinct()
-            .checkpoint()
-        )
-        periods = [r.rep_period for r in touched.select("rep_period").distinct().collect()]
-        if not periods:
-            return
-        city_codes = (
-            codes.join(touched.select("city").distinct(), "city", "left_semi").select("cod_budget")
-            .checkpoint()
-        )
-        # Read only the (period, bucket) partitions that can hold lines of the
-        # touched communities: at most periods x buckets folders, not whole months.
-        buckets = [r.b for r in city_codes.select(self.lines.bucket().alias("b")).distinct().collect()]
-        current = (
-            self.lines.lines([(p, b) for p in periods for b in buckets])
-            .join(bounded_broadcast(city_codes), "cod_budget", "left_semi")
-        )
-        fresh = (
-            fiscal_from_lines(current, codes, self.book).drop("fund_typ")
-            .join(bounded_broadcast(touched), ["city", "rep_period"], "left_semi")
+        self.schema = T.StructType([
+            T.StructField("city", T.StringType()), T.StructField("rep_period", T.DateType()),
+            *[T.StructField(c, T.DoubleType()) for c in columns[2:]]])
+
+    def loads(self) -> DataFrame:
+        """All rows applied so far, by ``period`` (NULL where it is invalid)."""
+        return read_batches(self.spark, f"{self.state_dir}/loads", with_period_columns(RAW_SCHEMA))
+
+    def apply(self, batch: DataFrame, number: int) -> None:
+        write_batch(with_parsed_period(batch), f"{self.state_dir}/loads", number, ("period",))
+        loads = self.loads()
+        new = loads.where((F.col(BATCH) == number) & F.col("period").isNotNull()).select("cod_budget", "period").distinct()
+        cities = new.join(bounded_broadcast(self.codes), "cod_budget").select("city", "period").distinct()
+        # Every code of these communities, so that months reported under several add up.
+        touched = stored(cities.join(bounded_broadcast(self.codes), "city").select("cod_budget", "period"), "touched-months")
+        periods = [r.period for r in touched.select("period").distinct().collect()]  # reporting months
+        newest = Window.partitionBy(*LINE_KEY).orderBy(
+            F.desc("loaded_at"), F.desc_nulls_last("fakt_amt"), F.desc_nulls_last("zat_amt"))
+        lines = (
+            loads.where(F.col("period").isin(periods) & (F.col("fund_typ") == "T"))
+            .join(bounded_broadcast(touched), ["cod_budget", "period"], "left_semi")
+            .withColumn("version", F.row_number().over(newest)).where("version = 1")
+            .drop("rep_period").withColumnRenamed("period", "rep_period")
         )
-        self.indicators.upsert(fresh, self.columns, touched, ["city", "rep_period"])
+        fresh = fiscal_from_lines(lines, self.codes, self.book).select(*self.schema.fieldNames())
+        write_batch(fresh, f"{self.state_dir}/indicators", number)
 
     def result(self) -> DataFrame:
-        if not self.indicators.exists():
-            schema = T.StructType([T.StructField("city", T.StringType()),
-                                   T.StructField("rep_period", T.DateType())] +
-                                  [T.StructField(c, T.DoubleType()) for c in self.columns[2:]])
-            return self.spark.createDataFrame([], schema)
-        return self.indicators.read().select(*self.columns)
+        """The newest indicators of every community-month."""
+        values = self.schema.fieldNames()[2:]
+        rows = read_batches(self.spark, f"{self.state_dir}/indicators", self.schema)
+        newest = rows.groupBy("city", "rep_period").agg(F.max_by(F.struct(*values), BATCH).alias("newest"))
+        return newest.select("city", "rep_period", *[f"newest.{c}" for c in values])

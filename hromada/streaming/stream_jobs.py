@@ -1,28 +1,35 @@
 """Structured Streaming jobs over landing folders of ledger loads.
 
 Each job reads one or more landing folders (one parquet file per load, as the
-portal delivers them) with the feed's declared schema, processes micro-batches
-with ``foreachBatch`` and keeps its progress in a checkpoint folder. The tables
-of a batch become valid in one commit, and applying a batch again changes
-nothing, so a restarted query neither loses nor double counts rows. Jobs run with the ``availableNow``
-trigger: they process everything that has landed, in several micro-batches,
-and stop; scheduled again, they continue where the checkpoint says.
+portal delivers them) with the feed's declared schema and stores what each micro-batch
+adds in a folder of its own, so a batch that is repeated after a stop neither loses nor
+double counts rows. Results are put together from these folders; no streaming state grows
+with the data. Jobs run with the ``availableNow`` trigger: they process everything that
+has landed, in several micro-batches, and stop; scheduled again, they continue where the
+checkpoint says.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from hromada.functions.periods import parse_period
 from hromada.operators.classify import RuleBook
 from hromada.operators.quality import late_rows
 from hromada.plans.statements import FISCAL_COLUMNS
 from hromada.sources.feeds import EXPENSE, FEEDS, INCOME
+from hromada.streaming.batches import read_batches, write_batch
 from hromada.streaming.maintain import StatementMaintainer, raw_ledger
-from hromada.streaming.store import KeyedTable, StateLog
+
+LOAD_COUNTS = (T.StructType().add("feed", "string").add("load_date", "date").add("cod_budget", "string")
+               .add("n_rows", "long").add("n_invalid", "long"))
+MONTH_LOADS = (T.StructType().add("feed", "string").add("cod_budget", "string").add("rep_period", "date")
+               .add("loaded_at", "timestamp").add("n", "long"))
 
 
 def read_landing(spark: SparkSession, path: str, table: str, files_per_trigger: int = 1) -> DataFrame:
@@ -34,10 +41,9 @@ def read_landing(spark: SparkSession, path: str, table: str, files_per_trigger:
     )
 
 
-def _run(stream: DataFrame, process, checkpoint: str, output_mode: str = "append") -> None:
+def _run(stream: DataFrame, process: Callable[[DataFrame, int], None], checkpoint: str) -> None:
     query = (
         stream.writeStream.foreachBatch(process)
-        .outputMode(output_mode)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -50,107 +56,60 @@ def stream_statement(spark: SparkSession, income_dir: str, expense_dir: str, bud
     """Fiscal indicators maintained from streamed income and expense loads.
 
     Re-published lines replace earlier versions, copies count once, late rows
-    update their own (older) months and rows with invalid periods go to the
-    quarantine table. Returns the indicator table after the stream has caught up.
+    update their own (older) months and rows with invalid periods are set aside.
+    Returns the indicator table after the stream has caught up.
     """
     state = state_dir.rstrip("/")
-    book = RuleBook.from_df(code_ranges)
-    log = StateLog(spark, f"{state}/commits")
-    keeper = StatementMaintainer(log, state, budget_codes, book, FISCAL_COLUMNS)
+    keeper = StatementMaintainer(spark, state, budget_codes, RuleBook.from_df(code_ranges), FISCAL_COLUMNS)
     ledger = raw_ledger(
         read_landing(spark, income_dir, INCOME.table, files_per_trigger),
         read_landing(spark, expense_dir, EXPENSE.table, files_per_trigger),
     )
-
-    def process(batch: DataFrame, epoch_id: int) -> None:
-        keeper.apply(batch, f"epoch-{epoch_id}")
-        log.commit()
-
-    _run(ledger, process, f"{state}/checkpoint")
+    _run(ledger, keeper.apply, f"{state}/checkpoint")
     return keeper.result()
 
 
-def _feed_stream(spark: SparkSession, landing: dict[str, str], files_per_trigger: int) -> DataFrame:
-    frames = [
+def _summaries(spark: SparkSession, landing: dict[str, str], state_dir: str, files_per_trigger: int,
+               summarise: Callable[[DataFrame], DataFrame], schema: T.StructType) -> DataFrame:
+    """What ``summarise`` makes of each micro-batch of all feeds, over all batches."""
+    state = state_dir.rstrip("/")
+    rows = reduce(DataFrame.unionByName, [
         read_landing(spark, path, table, files_per_trigger).select(
             F.lit(table).alias("feed"), "cod_budget", "rep_period", "loaded_at")
         for table, path in landing.items()
-    ]
-    return reduce(lambda a, b: a.unionByName(b), frames)
+    ])
+    _run(rows, lambda batch, number: write_batch(summarise(batch), f"{state}/summaries", number), f"{state}/checkpoint")
+    return read_batches(spark, f"{state}/summaries", schema)
 
 
 def stream_load_monitor(spark: SparkSession, landing: dict[str, str], state_dir: str,
                         files_per_trigger: int = 1) -> DataFrame:
     """Rows, budgets and invalid periods per feed and UTC load date.
 
-    A streaming aggregation per feed, load date and budget (its state lives in
-    the checkpoint) emits updated keys each batch; they are upserted into a
-    table partitioned by load date. No row is dropped as late.
+    Each batch stores its counts per feed, date and budget. No row is dropped as late.
     """
-    state = state_dir.rstrip("/")
-    rows = _feed_stream(spark, landing, files_per_trigger)
-    per_budget = rows.groupBy(
-        "feed", F.to_date("loaded_at").alias("load_date"), "cod_budget"
-    ).agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.sum(F.when(parse_period(F.col("rep_period")).isNull(), 1).otherwise(0)).alias("n_invalid"),
-    )
-    log = StateLog(spark, f"{state}/commits")
-    table = KeyedTable(log, f"{state}/per_budget", "load_date")
-    cols = ["feed", "load_date", "cod_budget", "n_rows", "n_invalid"]
-
-    def process(batch: DataFrame, epoch_id: int) -> None:
-        table.upsert(batch.checkpoint(), cols, touched_key=["feed", "load_date", "cod_budget"])
-        log.commit()
-
-    _run(per_budget, process, f"{state}/checkpoint", output_mode="update")
-    if not table.exists():
-        return spark.createDataFrame(
-            [], "feed string, load_date date, n_rows bigint, n_budgets bigint, n_invalid_period bigint")
-    return table.read().groupBy("feed", "load_date").agg(
-        F.sum("n_rows").cast("long").alias("n_rows"),
-        F.count(F.lit(1)).alias("n_budgets"),
-        F.sum("n_invalid").cast("long").alias("n_invalid_period"),
-    )
+    def count(batch: DataFrame) -> DataFrame:
+        return batch.groupBy("feed", F.to_date("loaded_at").alias("load_date"), "cod_budget").agg(
+            F.count(F.lit(1)).alias("n_rows"),
+            F.count_if(parse_period(F.col("rep_period")).isNull()).alias("n_invalid"))
+
+    counts = _summaries(spark, landing, state_dir, files_per_trigger, count, LOAD_COUNTS)
+    per_budget = counts.groupBy("feed", "load_date", "cod_budget").agg(
+        F.sum("n_rows").alias("n_rows"), F.sum("n_invalid").alias("n_invalid"))
+    return per_budget.groupBy("feed", "load_date").agg(
+        F.sum("n_rows").alias("n_rows"), F.count(F.lit(1)).alias("n_budgets"),
+        F.sum("n_invalid").alias("n_invalid_period"))
 
 
 def stream_late_rows(spark: SparkSession, landing: dict[str, str], state_dir: str,
-                     files_per_trigger: int = 1, n_buckets: int = 64) -> DataFrame:
-    """Rows loaded after a later month of the same budget, kept current per batch.
+                     files_per_trigger: int = 1) -> DataFrame:
+    """Rows loaded after a later month of the same budget.
 
-    Load counts per budget, period and load time are kept by a streaming
-    aggregation; each batch recomputes the late rows of the budgets it touched
-    from those counts, so the result depends only on load times, never on the
-    order in which rows arrive.
+    Each batch stores its number of rows per budget, period and load time. The result
+    depends only on load times, never on the order in which rows arrive.
     """
-    state = state_dir.rstrip("/")
-    rows = _feed_stream(spark, landing, files_per_trigger)
-    loads = (
-        rows.select("feed", "cod_budget", parse_period(F.col("rep_period")).alias("rep_period"), "loaded_at")
-        .where(F.col("rep_period").isNotNull())
-        .groupBy("feed", "cod_budget", "rep_period", "loaded_at")
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
-    log = StateLog(spark, f"{state}/commits")
-    load_table = KeyedTable(log, f"{state}/loads", "bucket")
-    late_table = KeyedTable(log, f"{state}/late", "bucket")
-    load_cols = ["bucket", "feed", "cod_budget", "rep_period", "loaded_at", "n"]
-    late_cols = ["feed", "cod_budget", "rep_period", "n_late_rows", "first_late_at"]
-    # Rows are stored by budget, so a batch rewrites only the buckets of its budgets.
-    bucket = F.pmod(F.xxhash64("cod_budget"), F.lit(n_buckets)).cast("int")
-
-    def process(batch: DataFrame, epoch_id: int) -> None:
-        batch = batch.withColumn("bucket", bucket).checkpoint()
-        load_table.upsert(batch, load_cols, touched_key=["feed", "cod_budget", "rep_period", "loaded_at"])
-        budgets = batch.select("bucket", "feed", "cod_budget").distinct()
-        parts = [tuple(r) for r in budgets.select("bucket").distinct().collect()]
-        history = load_table.read(parts).join(budgets, ["feed", "cod_budget"], "left_semi")
-        late_table.upsert(late_rows(history.drop("bucket")).withColumn("bucket", bucket), ["bucket", *late_cols],
-                          touched=budgets, touched_key=["feed", "cod_budget"])
-        log.commit()
-
-    _run(loads, process, f"{state}/checkpoint", output_mode="update")
-    if not late_table.exists():
-        return spark.createDataFrame(
-            [], "feed string, cod_budget string, rep_period date, n_late_rows bigint, first_late_at timestamp")
-    return late_table.read().select(*late_cols)
+    def count(batch: DataFrame) -> DataFrame:
+        dated = batch.withColumn("rep_period", parse_period(F.col("rep_period"))).where("rep_period is not null")
+        return dated.groupBy("feed", "cod_budget", "rep_period", "loaded_at").agg(F.count(F.lit(1)).alias("n"))
+
+    return late_rows(_summaries(spark, landing, state_dir, files_per_trigger, count, MONTH_LOADS))

@@ -12,7 +12,8 @@ from hromada.plans import statements, storage
 from hromada.plans.tables import Tables
 from hromada.sources.feeds import FEEDS
 from hromada.streaming import incremental
-from hromada.streaming.store import KeyedTable, LineStore, StateLog, VersionedTable
+from hromada.streaming.batches import BATCH, Progress, read_batches
+from hromada.streaming.maintain import RAW_SCHEMA, quarantined, with_period_columns
 
 
 def rows_of(df):
@@ -48,17 +49,19 @@ def test_merged_revisions_equal_ingest_for_any_batching(spark, sf0001, scratch,
     assert rows_of(merged) == rows_of(expected)
 
 
-def test_merging_a_load_again_changes_nothing(spark, sf0001, scratch):
-    state = f"{scratch}/merge"
+def stored_loads(spark, state, schema):
+    return read_batches(spark, f"{state}/loads", with_period_columns(schema))
+
+
+def test_merging_loads_again_changes_nothing(spark, sf0001, scratch, monkeypatch):
     feed = FEEDS["expense_lines"]
-    merged = incremental.merge_revisions(spark, sf0001, "expense_lines", state, "year")
-    before = rows_of(merged)
-    valid = Tables(spark, sf0001).valid("expense_lines")
-    store = LineStore(StateLog(spark, f"{state}/commits"), f"{state}/current", feed.line_key, ing.version_order(feed), valid.schema)
-    one_load = valid.where(F.col("loaded_at") == valid.agg(F.min("loaded_at")).first()[0])
-    store.merge(one_load)
-    store.merge(valid.where(F.year("loaded_at") == 2021))
-    assert rows_of(store.lines()) == before
+    before = rows_of(incremental.merge_revisions(spark, sf0001, "expense_lines", scratch, "year"))
+    again = Progress(spark, f"{scratch}/progress")
+    again.last_loads = {}  # forgets what is done, so every load comes once more
+    monkeypatch.setattr(incremental, "Progress", lambda *_: again)
+    assert rows_of(incremental.merge_revisions(spark, sf0001, "expense_lines", scratch, "year")) == before
+    loads = stored_loads(spark, scratch, feed.schema)
+    assert loads.count() == 2 * Tables(spark, sf0001).raw("expense_lines").count()
 
 
 def test_incremental_refresh_resumes_and_equals_full_rebuild(spark, sf0001, scratch):
@@ -79,41 +82,54 @@ def test_incremental_refresh_resumes_and_equals_full_rebuild(spark, sf0001, scra
     assert again.count() == full.count()
 
 
-@pytest.mark.parametrize("stop_at", ["replace", "commit"])
-def test_a_stopped_run_loses_nothing(spark, sf0001, scratch, monkeypatch, stop_at):
-    """Stop after a partition was written, or before the commit; then run again."""
-    state, owner = f"{scratch}/stopped", VersionedTable if stop_at == "replace" else StateLog
-    incremental.merge_revisions(spark, sf0001, "income_lines", state, "year", max_batches=2)
-    real = getattr(owner, stop_at)
+@pytest.mark.parametrize("step", ["write_batch", "write_partitioned", "last_loads"])
+def test_a_stopped_run_loses_and_doubles_nothing(spark, sf0001, scratch, monkeypatch, step):
+    """Stop after the step was done; then run again."""
+    incremental.merge_revisions(spark, sf0001, "income_lines", scratch, "year", max_batches=2)
+    real = getattr(incremental, step)
 
-    def stop(self, *args):
-        if stop_at == "replace":
-            real(self, *args)
+    def stop(*args):
+        real(*args)
         raise RuntimeError("stopped")
 
     with monkeypatch.context() as m, pytest.raises(RuntimeError, match="stopped"):
-        m.setattr(owner, stop_at, stop)
-        incremental.merge_revisions(spark, sf0001, "income_lines", state, "year")
-    merged = incremental.merge_revisions(spark, sf0001, "income_lines", state, "year")
+        m.setattr(incremental, step, stop)
+        incremental.merge_revisions(spark, sf0001, "income_lines", scratch, "year")
+    merged = incremental.merge_revisions(spark, sf0001, "income_lines", scratch, "year")
+    raw = Tables(spark, sf0001).raw("income_lines")
     assert rows_of(merged) == rows_of(Tables(spark, sf0001).current("income_lines"))
-    log = StateLog(spark, f"{state}/commits")
-    aside = KeyedTable(log, f"{state}/quarantine", "batch_id")
-    bad = ing.quarantine(Tables(spark, sf0001).raw("income_lines")).count()
-    assert (aside.read().count() if aside.exists() else 0) == bad
-
-
-def test_batches_of_one_year_and_a_clock_change(spark, monkeypatch):
+    aside = quarantined(stored_loads(spark, scratch, FEEDS["income_lines"].schema)).drop(BATCH)
+    want = ing.quarantine(raw)
+    assert rows_of(aside.select(*want.columns)) == rows_of(want)
+
+
+def test_a_feed_that_arrives_late_is_read_in_full(spark, sf0001, scratch):
+    """Expenses arrive only after all income loads are done, with one batch repeated."""
+    t = Tables(spark, sf0001)
+    for name in ("budget_codes", "code_ranges", "income_lines"):
+        spark.read.parquet(f"{sf0001}/{name}.parquet").write.parquet(f"{scratch}/{name}.parquet")
+    t.raw("expense_lines").limit(0).write.parquet(f"{scratch}/expense_lines.parquet")
+    state = f"{scratch}/state"
+    incremental.incremental_statement_refresh(spark, scratch, state, "year")
+    t.raw("expense_lines").write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(
+        f"{scratch}/expense_lines.parquet")
+    final = incremental.incremental_statement_refresh(spark, scratch, state, "year")
+    assert rows_of(final) == rows_of(statements.fiscal_indicators(spark, sf0001))
+    raw = ing.quarantine(t.raw("income_lines")).count() + ing.quarantine(t.raw("expense_lines")).count()
+    assert quarantined(stored_loads(spark, state, RAW_SCHEMA)).count() == raw
+
+
+def test_batches_of_one_hour_and_a_clock_change(spark, scratch, monkeypatch):
     """Loads around the end of summer time are each taken once, in any local time zone."""
     monkeypatch.setenv("TZ", "Europe/Kyiv")
     time.tzset()
     try:
         loads = spark.sql("select timestamp_micros(1729987200000000 + id * 1800000000) as loaded_at from range(8)")
-        seen, names, after = 0, set(), None
-        while found := incremental.next_batch(loads, "hour", after):
-            batch, name, after = found
-            seen += batch.count()
-            names.add(name)
-        assert seen == 8 and len(names) == 4
+        progress, seen = Progress(spark, f"{scratch}/progress"), []
+        while batch := progress.pending(loads, F.lit("all"), "hour"):
+            seen.append(batch.count())
+            progress.finish({"all": batch.agg(F.max(F.unix_micros("loaded_at"))).first()[0]})
+        assert seen == [2, 2, 2, 2] and Progress(spark, f"{scratch}/progress").next_batch == 4
     finally:
         monkeypatch.undo()
         time.tzset()
