@@ -8,7 +8,7 @@ codes are never compared as numbers.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hromada.operators.components import connected_components
@@ -73,3 +73,31 @@ def lineage_groups(budget_codes: DataFrame) -> DataFrame:
     )
     return labels.select("cod_budget", "group_id").distinct().join(groups, "group_id").select(
         "cod_budget", "group_id", "group_size", "cities")
+
+
+def _shortened(code: Column) -> Column:
+    """The text itself and every text that is left when one character is removed."""
+    places = F.sequence(F.lit(1), F.length(code))
+    shorter = F.transform(places, lambda i: F.concat(F.substring(code, F.lit(1), i - 1), F.substring(code, i + 1, F.length(code))))
+    return F.array_distinct(F.concat(F.array(code), F.when(F.length(code) > 0, shorter).otherwise(F.array().cast("array<string>"))))
+
+
+def repair_codes(counted: DataFrame, budget_codes: DataFrame) -> DataFrame:
+    """The known codes that each unknown code could be, one character apart.
+
+    ``counted`` has ``cod_budget`` and ``n_rows``. Texts that are one inserted, removed or
+    replaced character apart share a text with one character less, so both sides are
+    joined on those; only the pairs found are compared. Ambiguous codes stay open:
+    ``repaired_code`` is NULL unless there is exactly one candidate.
+    """
+    known = budget_codes.select("cod_budget", "city")
+    unknown = stored(counted.join(bounded_broadcast(known), "cod_budget", "left_anti"), "unknown-codes")
+    index = known.select(F.explode(_shortened(F.col("cod_budget"))).alias("part"), F.col("cod_budget").alias("candidate"), "city")
+    pairs = unknown.select("cod_budget", F.explode(_shortened(F.col("cod_budget"))).alias("part")).join(index, "part")
+    near = pairs.where(F.levenshtein("cod_budget", "candidate") == 1).select("cod_budget", "candidate", "city").distinct()
+    found = near.groupBy("cod_budget").agg(
+        F.sort_array(F.collect_set("candidate")).alias("candidates"),
+        F.when(F.count_distinct("city") == 1, F.min("city")).alias("city"))
+    return unknown.join(found, "cod_budget", "left").select(
+        "cod_budget", F.coalesce("candidates", F.array().cast("array<string>")).alias("candidates"),
+        F.when(F.size("candidates") == 1, F.col("candidates")[0]).alias("repaired_code"), "city", "n_rows")

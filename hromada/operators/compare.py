@@ -278,3 +278,25 @@ def reporting_gaps(fiscal: DataFrame) -> DataFrame:
     present = fiscal.select("city", "rep_period")
     return months.join(present, ["city", "rep_period"], "left_anti")
 
+
+
+def revenue_index(fiscal: DataFrame, base_year: int = 2021) -> DataFrame:
+    """National revenues on a like-for-like basis, 100 in every month of ``base_year``.
+
+    Each month is compared with the same month a year before, over the communities with
+    a row in both, and the yearly growth is chained. A month without growth, or without
+    the month a year before, breaks the chain. The window holds one row per year.
+    """
+    now = fiscal.select("city", "rep_period", F.col("total_revenues").alias("now"))
+    before = fiscal.select("city", F.add_months("rep_period", 12).alias("rep_period"), F.col("total_revenues").alias("before"))
+    both = F.col("before").isNotNull()
+    months = now.join(before, ["city", "rep_period"], "left").groupBy("rep_period").agg(
+        F.count_if(both).alias("n_cities"), F.sum(F.when(both, F.col("now"))).alias("now"), F.sum("before").alias("before")
+    ).where(F.year("rep_period") >= base_year)
+    year = F.year("rep_period")
+    grown = months.withColumn("growth", F.when(F.col("before") != 0, F.col("now") / F.col("before") - 1))
+    later = year > base_year
+    so_far = Window.partitionBy(F.month("rep_period")).orderBy("rep_period")
+    unbroken = F.count_if(~later | F.col("growth").isNotNull()).over(so_far) == year - base_year + 1
+    chained = F.product(F.when(later, 1 + F.col("growth")).otherwise(F.lit(1.0))).over(so_far)
+    return grown.select("rep_period", "n_cities", "growth", F.when(unbroken, 100 * chained).alias("revenue_index"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -77,3 +79,46 @@ def code_history(reported: DataFrame) -> DataFrame:
         F.when(F.col("before").isNull(), none).otherwise(F.array_except("codes", "before")).alias("added"),
         F.when(F.col("before").isNull(), none).otherwise(F.array_except("before", "codes")).alias("dropped"))
     return changes.withColumn("is_switch", (F.size("added") > 0) & (F.size("dropped") > 0))
+
+
+def known_parts(rows: DataFrame, dates: list[date], label: Column) -> DataFrame:
+    """What each load changed in the signed sums by label, by the first date it was known.
+
+    ``rows`` has ``side``, ``cod_budget``, ``rep_period``, ``code``, ``fakt_amt`` and
+    ``loaded_at``; ``dates`` ascend. A version of a line adds its amount at the first date
+    after its load and takes it back at the first one after the next load. So the work grows
+    with the versions, not with lines times dates. ``known`` is the date's place in the list.
+    """
+    line = ["side", "cod_budget", "rep_period", "code"]
+    loads = rows.groupBy(*line, "loaded_at").agg(F.max("fakt_amt").alias("fakt_amt"))
+    after = F.lead("loaded_at").over(Window.partitionBy(*line).orderBy("loaded_at"))
+    starts = F.array(*[F.lit(d).cast("timestamp") for d in dates])
+
+    def place(time: Column) -> Column:
+        return F.size(F.filter(starts, lambda d: d <= time))
+
+    spans = loads.withColumn("after", after).withColumn("first", place(F.col("loaded_at"))).withColumn(
+        "last", F.when(F.col("after").isNull(), len(dates)).otherwise(place(F.col("after")))).where("first < last")
+    signed = F.when(F.col("side") == "EXP", -F.col("fakt_amt")).otherwise(F.col("fakt_amt"))
+    steps = F.array(F.struct(F.col("first").alias("known"), F.lit(1).alias("sign")),
+                    F.struct(F.col("last").alias("known"), F.lit(-1).alias("sign")))
+    changes = spans.select("cod_budget", "rep_period", label.alias("label"), signed.alias("signed"), F.inline(steps))
+    return changes.where(F.col("known") < len(dates)).groupBy("cod_budget", "rep_period", "label", "known").agg(
+        F.sum(F.when(F.col("sign") > 0, F.col("signed")).otherwise(-F.col("signed"))).alias("amt"),
+        F.sum("sign").alias("n"), F.sum(F.when(F.col("signed").isNotNull(), F.col("sign"))).alias("n_amt"))
+
+
+def sums_at_dates(parts_with_city: DataFrame, dates: list[date]) -> DataFrame:
+    """The sums by label at every date, from what changed: ``known_parts`` with a community.
+
+    ``fund_typ`` is the date as text there, so that statements by fund keep them apart.
+    """
+    key = ["city", "rep_period", "label"]
+    changed = parts_with_city.groupBy(*key, "known").agg(*[F.sum(c).alias(c) for c in ("amt", "n", "n_amt")])
+    so_far = Window.partitionBy(*key).orderBy("known")
+    totals = changed.select(*key, "known", F.lead("known", 1, len(dates)).over(so_far).alias("next"), *[
+        F.sum(c).over(so_far).alias(c) for c in ("amt", "n", "n_amt")]).where("n > 0")
+    names = F.array(*[F.lit(d.isoformat()) for d in dates])
+    # All-NULL sums have no amount yet; their counts tell that they are missing.
+    return totals.select(*key, F.explode(F.slice(names, F.col("known") + 1, F.col("next") - F.col("known"))).alias("fund_typ"),
+                         "amt", "n", F.coalesce("n_amt", F.lit(0)).alias("n_amt"))

@@ -178,8 +178,12 @@ def fiscal_table(income_current: DataFrame, expense_current: DataFrame, budget_c
 def fiscal_from_lines(lines: DataFrame, budget_codes: DataFrame, book: RuleBook,
                       funds: tuple[str, ...] = ("T",), spec: IndicatorSpec = DEFAULT_SPEC) -> DataFrame:
     """As :func:`fiscal_table`, from current lines already in ledger shape."""
+    return fiscal_from_parts(city_parts(label_parts(lines, book, 1, funds), budget_codes), book, spec)
+
+
+def fiscal_from_parts(parts: DataFrame, book: RuleBook, spec: IndicatorSpec = DEFAULT_SPEC) -> DataFrame:
+    """As :func:`fiscal_table`, from signed sums by label that have a community."""
     labels = statement_labels(book, 1)
-    parts = city_parts(label_parts(lines, book, 1, funds), budget_codes)
     dec = with_indicators(wide_values(parts, labels), labels, spec)
     value_cols = [snake(lb) for lb in labels] + [UNCLASSIFIED, "total_revenues", "current_surplus"]
     return in_millions(dec, value_cols)

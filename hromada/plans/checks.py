@@ -5,10 +5,11 @@ from __future__ import annotations
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hromada.operators import quality as q
 from hromada.operators.classify import classify_lines, effective_ranges, rules_check
-from hromada.operators.cities import code_registry
+from hromada.operators.cities import code_registry, repair_codes
 from hromada.plans.tables import Tables
 from hromada.sources.feeds import FEEDS
 
@@ -128,3 +129,10 @@ def attach_city(spark: SparkSession, base_dir: str) -> DataFrame:
         "rep_period", "fund_typ", "cod_budget", "cod_cons_ek", "fakt_amt", "loaded_at")
     return attach(rows, t.budget_codes, how="left").select(
         "rep_period", "fund_typ", "cod_budget", "cod_cons_ek", "fakt_amt", "loaded_at", "city")
+
+
+def budget_code_repair(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The known budget code that each unknown code of the feeds was meant to be."""
+    t = Tables(spark, base_dir)
+    counts = _union([t.raw(n).groupBy("cod_budget").agg(F.count(F.lit(1)).alias("n_rows")) for n in FEEDS])
+    return repair_codes(counts.groupBy("cod_budget").agg(F.sum("n_rows").alias("n_rows")), t.budget_codes)

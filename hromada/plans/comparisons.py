@@ -7,9 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hromada.functions.labels import grouped_integer
+from hromada.functions.money import to_millions
 from hromada.operators import compare as cmp
 from hromada.operators import statement as st
 from hromada.operators.classify import snake
+from hromada.operators.level_breaks import level_breaks, monthly_amounts
+from hromada.operators.peer_groups import peer_groups
 from hromada.operators.statement import UNCLASSIFIED
 from hromada.operators.waterfall import surplus_waterfall as build_waterfall
 from hromada.operators.waterfall import with_step_notes
@@ -146,3 +149,26 @@ def waterfall_step_notes(spark: SparkSession, base_dir: str) -> DataFrame:
     return with_step_notes(steps).select(
         "city", "step", "key", grouped_integer(F.col("value")).alias("value_label"),
         grouped_integer(F.col("accu")).alias("total_label"), "note")
+
+
+def revenue_index(spark: SparkSession, base_dir: str, current_dir: str | None = None) -> DataFrame:
+    """National revenue growth over the communities that reported in both years, as an index."""
+    return cmp.revenue_index(_fiscal(spark, base_dir, reused=True, current_dir=current_dir))
+
+
+def spending_peer_groups(spark: SparkSession, base_dir: str, year: int = 2024, k: int = 5,
+                         current_dir: str | None = None) -> DataFrame:
+    """Communities grouped by how they divide their spending at their latest month of ``year``."""
+    shares = spending_benchmark(spark, base_dir, year, current_dir).where("share is not null")
+    labels = [label for side, label in Tables(spark, base_dir, current_dir).rules.labels(1) if side == "EXP"]
+    described = shares.groupBy("city").agg(F.array(*[
+        F.coalesce(F.max(F.when(F.col("label") == label, F.col("share"))), F.lit(0.0)) for label in labels]).alias("shares"))
+    return peer_groups(stored(described, "spending-shares"), k)
+
+
+def spending_level_breaks(spark: SparkSession, base_dir: str, current_dir: str | None = None) -> DataFrame:
+    """Months in which a community's monthly spending on a category moved to a lasting new level."""
+    t = Tables(spark, base_dir, current_dir)
+    long = st.long_values(st.city_parts(st.label_parts(t.lines(), t.rules, 1), t.budget_codes))
+    spent = long.where("categ = 'EXP'").select("city", "label", "rep_period", to_millions(F.col("amount")).alias("value"))
+    return level_breaks(monthly_amounts(spent))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from datetime import date
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +12,8 @@ from hromada.functions.periods import parse_period
 from hromada.operators import history
 from hromada.operators import ingest as ing
 from hromada.operators.cities import attach_city
-from hromada.operators.statement import fiscal_from_lines
+from hromada.operators.statement import fiscal_from_lines, fiscal_from_parts
+from hromada.plans.statements import FISCAL_COLUMNS
 from hromada.plans.tables import Tables
 from hromada.session import new_work_dir
 from hromada.sources.feeds import EXPENSE, FEEDS, INCOME
@@ -57,3 +59,25 @@ def city_code_history(spark: SparkSession, base_dir: str) -> DataFrame:
     rows = reduce(DataFrame.unionByName, [t.raw(name).select("cod_budget", "rep_period") for name in FEEDS])
     reported = attach_city(_dated(rows).distinct(), t.budget_codes, how="inner")
     return history.code_history(reported.where("city is not null"))
+
+
+# The first day of every quarter from 2021 to the start of 2025.
+QUARTERS = tuple(date(2021 + i // 4, 1 + 3 * (i % 4), 1) for i in range(17))
+
+
+def statement_as_of(spark: SparkSession, base_dir: str, dates: tuple[date, ...] = QUARTERS) -> DataFrame:
+    """The indicator table as it was known at the start (UTC) of each date, from the loads before it.
+
+    Lookups are used as they are now. A community-month has a row for every date after
+    its first load. Dates may come in any order and repeatedly.
+    """
+    t = Tables(spark, base_dir)
+    days = sorted(set(dates))
+    rows = reduce(DataFrame.unionByName, [
+        t.raw(feed.table).where("fund_typ = 'T'").select(
+            F.lit(feed.side).alias("side"), "cod_budget", "rep_period", F.col(feed.code).alias("code"),
+            "fakt_amt", "loaded_at")
+        for feed in (INCOME, EXPENSE)])
+    changes = history.known_parts(_dated(rows), days, t.rules.label_for_side(F.col("side"), F.col("code"), 1))
+    sums = history.sums_at_dates(attach_city(changes, t.budget_codes, how="inner"), days)
+    return fiscal_from_parts(sums, t.rules).select(F.col("fund_typ").cast("date").alias("as_of"), *FISCAL_COLUMNS)
