@@ -26,6 +26,12 @@ def fresh_name(df: DataFrame, name: str) -> str:
     return name
 
 
+def text_ids(df: DataFrame, name: str = "doc_id") -> DataFrame:
+    """``df`` with the ids as text. pandas would turn numbers beside a NULL into floating
+    point, which can't tell large ids apart; cast them back afterwards."""
+    return df.withColumn(name, F.col(name).cast("string"))
+
+
 def id_remainder(doc_id: str | Column, n: int) -> Column:
     """crc32 of the id written as text, modulo ``n``: a stable way to hold rows out."""
     return F.crc32(F.col(doc_id).cast("string") if isinstance(doc_id, str) else doc_id) % n

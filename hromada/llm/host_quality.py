@@ -40,30 +40,25 @@ def words(text: Column) -> Column:
 def _with_repeats(docs: DataFrame) -> DataFrame:
     """Add ``n_repeat_words``: words in a three-word sequence found at least twice.
 
-    Each sequence becomes one number, its hash in the high bits and its position
-    in the low bits (as many as the text needs). Sorting the numbers brings
-    equal sequences side by side.
+    Each sequence becomes its 64-bit hash and its position. Sorting these brings
+    equal sequences side by side, however long the text is.
     """
-    bits = F.length(F.bin("n_words"))
     starts_at = [F.slice("words", k + 1, F.greatest(F.col("n_words") - WINDOW + 1, F.lit(0)))
                  for k in range(WINDOW)]
     sequences = F.arrays_zip(*[s.alias(f"w{k}") for k, s in enumerate(starts_at)])
-    packed = F.transform(sequences, lambda s, i: F.call_function(
-        "shiftleft", F.xxhash64(s), F.col("bits")).bitwiseOR(i.cast("long")))
+    hashed = F.transform(sequences, lambda s, i: F.struct(F.xxhash64(s).alias("hash"), i.alias("at")))
 
-    def same(x: Column, y: Column) -> Column:
-        return F.call_function("shiftright", x.bitwiseXOR(y), F.col("bits")) == 0
+    def same(x: Column, i: Column) -> Column:
+        return x["hash"] == F.get("hashed", i)["hash"]
 
-    again = F.filter("packed", lambda x, i: same(x, F.get("packed", i - 1)) | same(x, F.get("packed", i + 1)))
-    place = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("bits")) - 1
+    again = F.filter("hashed", lambda x, i: same(x, i - 1) | same(x, i + 1))
     gaps = F.zip_with("starts", F.slice("starts", 2, F.greatest(F.size("starts"), F.lit(1))),
                       lambda a, b: F.least(F.coalesce(b - a, F.lit(WINDOW)), F.lit(WINDOW)))
     return (
-        docs.withColumn("bits", bits)
-        .withColumn("packed", F.sort_array(packed))
-        .withColumn("starts", F.sort_array(F.transform(again, lambda x: x.bitwiseAND(place))))
+        docs.withColumn("hashed", F.sort_array(hashed))
+        .withColumn("starts", F.sort_array(F.transform(again, lambda x: x["at"])))
         .withColumn("n_repeat_words", F.aggregate(gaps, F.lit(0).cast("long"), lambda s, x: s + x))
-        .drop("bits", "packed", "starts")
+        .drop("hashed", "starts")
     )
 
 

@@ -22,7 +22,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hromada.llm.common import small_batches, sorted_groups
+from hromada.llm.common import small_batches, sorted_groups, text_ids
 from hromada.operators.components import connected_components
 from hromada.operators.dims import bounded_broadcast
 from hromada.session import stored
@@ -118,9 +118,9 @@ def signatures(docs: DataFrame, n: int, banding: Banding) -> DataFrame:
             yield pd.DataFrame({"doc_id": frame["doc_id"], "n_grams": [len(s) for s in sets],
                                 "set_key": keys, "bands": bands})
 
-    id_type = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInPandas(
-        sign, f"doc_id {id_type}, n_grams long, set_key binary, bands array<long>")
+    signed = text_ids(docs.select("doc_id", "text")).mapInPandas(
+        sign, "doc_id string, n_grams long, set_key binary, bands array<long>")
+    return signed.withColumn("doc_id", F.col("doc_id").cast(docs.schema["doc_id"].dataType))
 
 
 def _similar(left: list[np.ndarray], right: list[np.ndarray], similarity: float) -> np.ndarray:

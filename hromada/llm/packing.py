@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hromada.llm.common import small_batches
+from hromada.llm.common import small_batches, text_ids
 from hromada.llm.tokens import Encoder, tokenizer_folder
 from hromada.session import stored
 
@@ -28,7 +28,7 @@ GROUP_PIECES = 50_000
 
 
 def cut_documents(docs: DataFrame, capacity: int, folder: str, with_ids: bool) -> DataFrame:
-    """The pieces of each document: ``doc_id``, ``piece``, ``start``, ``length``,
+    """The pieces of each document: ``doc_id`` as text, ``piece``, ``start``, ``length``,
     ``ids_crc32`` and, if asked for, the token ``ids``. An end id closes each document;
     where a document is cut, its first piece is the short one."""
 
@@ -47,11 +47,10 @@ def cut_documents(docs: DataFrame, capacity: int, folder: str, with_ids: bool) -
                     start = end
             yield pd.DataFrame(rows, columns=names)
 
-    id_type = docs.schema["doc_id"].dataType.simpleString()
-    schema = f"doc_id {id_type}, piece int, start long, length long, ids_crc32 long"
+    schema = "doc_id string, piece int, start long, length long, ids_crc32 long"
     schema += ", ids array<int>" if with_ids else ""
     names = [c.split()[0] for c in schema.split(", ")]
-    return docs.select("doc_id", "text").mapInPandas(cut, schema)
+    return text_ids(docs.select("doc_id", "text")).mapInPandas(cut, schema)
 
 
 class _Stock:
@@ -141,6 +140,10 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
     return dealt.groupBy("packing_group").applyInPandas(fill, schema)
 
 
+def _with_id_type(packed: DataFrame, docs: DataFrame) -> DataFrame:
+    return packed.withColumn("doc_id", F.col("doc_id").cast(docs.schema["doc_id"].dataType))
+
+
 def pack_documents(docs: DataFrame, capacity: int = SEQUENCE_TOKENS, folder: str | None = None) -> DataFrame:
     """Cut and pack all documents; one row per piece, without the token ids.
 
@@ -150,7 +153,7 @@ def pack_documents(docs: DataFrame, capacity: int = SEQUENCE_TOKENS, folder: str
     """
     small_batches(docs.sparkSession)
     pieces = cut_documents(docs, capacity, folder or tokenizer_folder(), with_ids=False)
-    return pack(stored(pieces, "packing-pieces"), capacity)
+    return _with_id_type(pack(stored(pieces, "packing-pieces"), capacity), docs)
 
 
 def pack_sequences(docs: DataFrame, capacity: int = SEQUENCE_TOKENS, folder: str | None = None) -> DataFrame:
@@ -161,7 +164,7 @@ def pack_sequences(docs: DataFrame, capacity: int = SEQUENCE_TOKENS, folder: str
     # Numbered as they are written, so that later reads see the same numbers.
     numbered = stored(pieces.withColumn("row", F.monotonically_increasing_id()), "packing-pieces")
     placed = pack(stored(numbered.select("row", "length"), "packing-lengths"), capacity)
-    return numbered.join(placed.drop("length"), "row").drop("row")
+    return _with_id_type(numbered.join(placed.drop("length"), "row").drop("row"), docs)
 
 
 def packed_documents(spark, folder: str) -> DataFrame:

@@ -8,6 +8,9 @@ import os
 import numpy as np
 
 VOCABULARY = "byte_bpe_50k.tiktoken"
+# The vocabulary as the tokenizers library reads it, for texts whose length the faster one can't take.
+VOCABULARY_FILE = "byte_bpe_50k.json"
+LONG_TEXT = 500_000
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
@@ -28,7 +31,19 @@ class Encoder:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
         self._encoding = tiktoken.Encoding(
             "byte_bpe_50k", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self._folder, self._patient = folder, None
+
+    def _encode_long(self, text: str) -> list[int]:
+        """The same ids, by a library that needs no deeper stack for longer runs of white space."""
+        if self._patient is None:
+            from tokenizers import Tokenizer
+
+            self._patient = Tokenizer.from_file(os.path.join(self._folder, VOCABULARY_FILE))
+            self._patient.encode_special_tokens = True
+        return self._patient.encode(text, add_special_tokens=False).ids
 
     def encode(self, text: str | None) -> np.ndarray:
         """The ids of a text as little-endian unsigned 32-bit integers; NULL has none."""
-        return np.array(self._encoding.encode_ordinary(text or ""), "<u4")
+        text = text or ""
+        encode = self._encode_long if len(text) > LONG_TEXT else self._encoding.encode_ordinary
+        return np.array(encode(text), "<u4")

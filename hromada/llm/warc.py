@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hromada.llm.common import small_batches
+from hromada.llm.common import small_batches, text_ids
 from hromada.operators.dims import bounded_broadcast
 from hromada.session import new_work_dir, stored
 
@@ -146,13 +146,14 @@ def read_records(stream) -> Iterator[Record]:
 
 
 def _repeats(pages: DataFrame, least_bytes: int) -> DataFrame:
-    """``page_id`` and ``refers_to`` of the pages whose payload another page already has."""
+    """``page_id``, ``digest`` and ``refers_to`` of the pages whose payload another page already
+    has. Pages without an id keep their payload."""
     html = F.coalesce("html", F.lit(""))
     keyed = pages.select("page_id", F.sha1(html).alias("digest"), F.octet_length(html).alias("size")).where(
         F.col("size") >= least_bytes)
     shared = keyed.groupBy("digest", "size").agg(
         F.min("page_id").alias("refers_to"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
-    return keyed.join(shared, ["digest", "size"]).where("page_id != refers_to").select("page_id", "refers_to").distinct()
+    return keyed.join(shared, ["digest", "size"]).where("page_id != refers_to").select("page_id", "digest", "refers_to").distinct()
 
 
 def write_archives(pages: DataFrame, folder: str, least_bytes: int = 0, date: datetime | None = None) -> DataFrame:
@@ -177,12 +178,14 @@ def write_archives(pages: DataFrame, folder: str, least_bytes: int = 0, date: da
                 payloads = [(h or "").encode() for h in frame["html"]]
                 archive = archive or ArchiveWriter(stream, payloads[:DICTIONARY_PAGES])
                 for page, url, payload, refers_to in zip(frame["page_id"], frame["url"], payloads, frame["refers_to"]):
-                    archive.write(make_record(page, url, payload, None if pd.isna(refers_to) else int(refers_to), when))
+                    archive.write(make_record(page, url, payload, refers_to, when))
                 records += len(frame)
         yield pd.DataFrame({"path": [f"{folder}/{name}"], "records": [records]})
 
-    rows = pages.select("page_id", "url", "html").join(bounded_broadcast(
-        stored(_repeats(pages, least_bytes), "repeated-pages")), "page_id", "left")
+    keyed = pages.select("page_id", "url", "html", F.sha1(F.coalesce("html", F.lit(""))).alias("digest"))
+    # By payload too: pages that share an id may differ.
+    rows = keyed.join(bounded_broadcast(stored(_repeats(pages, least_bytes), "repeated-pages")), ["page_id", "digest"], "left")
+    rows = text_ids(text_ids(rows.drop("digest"), "page_id"), "refers_to")
     return stored(rows.mapInPandas(write, "path string, records long"), "archive-list")
 
 
@@ -218,7 +221,7 @@ def read_archives(archives: DataFrame) -> DataFrame:
                     yield frame_of(rows)
 
     def frame_of(rows: list[tuple]) -> pd.DataFrame:
-        found = pd.DataFrame(rows, columns=names)
+        found = pd.DataFrame(rows, columns=names, dtype=object)
         return found.astype({"page_id": "Int64", "refers_to": "Int64"})
 
     schema = ("page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long, "

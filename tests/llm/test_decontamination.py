@@ -52,7 +52,7 @@ def test_equals_brute_force(spark, monkeypatch):
         spark.createDataFrame(docs, DOCS), spark.createDataFrame(items, ITEMS)).collect()}
     want = _brute(docs, items)
     assert got == want
-    monkeypatch.setattr("hromada.llm.decontamination.BLOCK_WINDOWS", 40)
+    monkeypatch.setattr("hromada.llm.decontamination.bounded_broadcast", lambda df: df)
     kept = without_benchmark(spark.createDataFrame(docs, DOCS), spark.createDataFrame(items, ITEMS))
     assert {r.doc_id for r in kept.collect()} == {i for i, w in want.items() if not w[-1]}
 

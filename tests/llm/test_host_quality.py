@@ -4,7 +4,9 @@ import random
 import re
 from collections import Counter
 
-from hromada.llm.host_quality import judge_by_host
+from pyspark.sql import functions as F
+
+from hromada.llm.host_quality import judge_by_host, measure
 
 
 def _measures(text):
@@ -47,3 +49,10 @@ def test_bad_host_loses_good_pages_and_small_host_does_not(spark):
         spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()}
     assert not kept[60] and not kept[0] and not kept[400]
     assert kept[401] and kept[402] and all(kept[100 + i] for i in range(200))
+
+
+def test_a_very_long_text_without_repeats_has_none(spark):
+    numbers = F.transform(F.sequence(F.lit(1), F.lit(4_000_000)), lambda x: x.cast("string"))
+    doc = spark.range(1).select(F.col("id").alias("doc_id"), F.array_join(numbers, " ").alias("text"), F.lit("h").alias("source"))
+    row = measure(doc, "source").first()
+    assert (row.n_words, row.n_repeat_words, row.base_failed) == (4_000_000, 0, False)

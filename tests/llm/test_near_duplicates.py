@@ -68,3 +68,11 @@ def test_one_of_each_group_stays(spark):
 def test_banding_reaches_the_recall():
     b = Banding.for_recall(0.8, 0.9999)
     assert 1 - (1 - 0.8**b.rows) ** b.bands >= 0.9999 and b.rows * b.bands <= 128
+
+
+def test_large_ids_beside_a_missing_one_stay_exact(spark):
+    # Two texts made up for the test; the last row repeats the first.
+    texts = {2**60 + 1: "a b c d e f g h", 2**60 + 3: "one two three four five six", None: "", 2**60 + 5: "a b c d e f g h"}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    got = {r.doc_id: r.class_id for r in near_duplicates(docs).collect()}
+    assert got == {2**60 + 1: 2**60 + 1, 2**60 + 3: 2**60 + 3, None: None, 2**60 + 5: 2**60 + 1}

@@ -41,3 +41,11 @@ def test_sequences_hold_every_document_once(spark):
 def test_two_pieces_replace_one_that_fits_worse():
     assert sorted(map(sorted, best_two_fit(np.array([60, 30, 25, 15]), 100))) == [[0, 2, 3], [1]]
     assert best_two_fit(np.array([], int), 10) == []
+
+
+def test_large_ids_beside_a_missing_one_stay_exact(spark):
+    ids = [None, 2**60 + 1, 2**60 + 3, -(2**60) - 1]
+    docs = spark.createDataFrame([(i, "some text") for i in ids], "doc_id long, text string")
+    for packed in (pack_documents(docs, 64), pack_sequences(docs, 64)):
+        assert packed.schema["doc_id"].dataType.simpleString() == "bigint"
+        assert sorted(map(str, (r.doc_id for r in packed.collect()))) == sorted(map(str, ids))

@@ -3,7 +3,7 @@
 import os
 import random
 
-from hromada.llm.tokens import Encoder, tokenizer_folder
+from hromada.llm.tokens import LONG_TEXT, Encoder, tokenizer_folder
 
 
 def test_same_ids_as_the_tokenizer_file():
@@ -20,3 +20,11 @@ def test_same_ids_as_the_tokenizer_file():
     for text in texts:
         assert encoder.encode(text).tolist() == reference.encode(text, add_special_tokens=False).ids, text[:80]
     assert len(encoder.encode(None)) == 0
+
+
+def test_texts_of_any_length_are_encoded():
+    encoder = Encoder(tokenizer_folder())
+    assert len(encoder.encode(" " * 2_000_000)) == 2_000_000
+    text = "two words " * 60_000
+    half = encoder.encode(text[:-10 * 30_000]).tolist()
+    assert len(text) > LONG_TEXT and encoder.encode(text).tolist()[:len(half) - 1] == half[:-1]

@@ -53,3 +53,13 @@ def test_damage_is_reported():
     packed = zstandard.ZstdCompressor().compress(data[8:8 + size])
     again = struct.pack("<II", DICTIONARY_FRAME, len(packed)) + packed + data[8 + size:]
     assert [r.payload for r in read_records(io.BytesIO(again))] == samples
+
+
+def test_missing_and_shared_page_ids(spark, scratch):
+    big = 2**60
+    rows = [(big + 1, "u", "same"), (big + 3, "u", "same"), (big + 3, "u", "other"), (None, "u", "same"), (None, "u", None)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string").coalesce(1)
+    got = [(r.page_id, r.payload_bytes, r.record_type, r.refers_to) for r in read_archives(write_archives(pages, scratch)).collect()]
+    assert sorted(map(str, got)) == sorted(map(str, [
+        (big + 1, 4, "response", None), (big + 3, 4, "revisit", big + 1), (big + 3, 5, "response", None),
+        (None, 4, "response", None), (None, 0, "response", None)]))
