@@ -1,10 +1,8 @@
-"""Find benchmark passages in training documents by winnowing.
+"""Find benchmark passages in training documents by an exact join of word windows.
 
-Of each run of ``span`` words only the smallest hash of the word k-grams inside is kept.
-Neighbouring runs mostly share it, so a text has far fewer fingerprints than words, yet any
-two texts that share ``span`` words in a row share one. Documents that have a fingerprint
-of the benchmark are then compared with it word by word: every run of theirs that
-occurs in an item is a hit, and no other. Built-in DataFrame functions only.
+A window is a run of ``span`` words. All windows of the documents are joined with
+those of the benchmark on their words, so every shared run of at least ``span`` words
+is found. Built-in DataFrame functions only.
 """
 
 from __future__ import annotations
@@ -16,13 +14,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hromada.llm.common import fresh_name
-from hromada.operators.dims import bounded_broadcast
 from hromada.session import stored
 
 # Everything in ASCII but digits and lower-case letters separates words.
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 SPAN = 10
-GRAM = 5
+# Benchmark windows that are sent to every executor at once; a larger benchmark
+# is matched in several passes.
+BLOCK_WINDOWS = 500_000
 
 
 def words(text: Column) -> Column:
@@ -31,26 +30,9 @@ def words(text: Column) -> Column:
     return F.array_remove(F.split(lowered, SEPARATORS), "")
 
 
-def with_fingerprints(rows: DataFrame, span: int) -> DataFrame:
-    """``rows`` with ``fingerprints``, the different smallest k-gram hashes of all runs of
-    ``span`` of their ``words``."""
-    k = min(GRAM, span)
-
-    def runs(column: str, length: int) -> Column:
-        count = F.greatest(F.size(column) - length + 1, F.lit(0))
-        return F.arrays_zip(*[F.slice(column, i + 1, count).alias(f"x{i}") for i in range(length)])
-
-    hashed = rows.withColumn("hashes", F.transform("words", lambda w: F.xxhash64(w)))
-    grams = hashed.withColumn("grams", F.transform(runs("hashes", k), lambda run: F.xxhash64(run)))
-    inside = span - k + 1
-    least = F.col("grams") if inside == 1 else F.transform(
-        runs("grams", inside), lambda run: F.least(*[run[f"x{i}"] for i in range(inside)]))
-    return grams.withColumn("fingerprints", F.array_distinct(least)).drop("hashes", "grams")
-
-
 def windows(rows: DataFrame, span: int) -> DataFrame:
-    """One row per run of ``span`` words: the columns of ``rows`` other than ``words``, with
-    ``at`` (its first word) and ``passage``."""
+    """One row per window of ``span`` words: the columns of ``rows`` other than
+    ``words``, with ``at`` (its first word) and ``passage``."""
     count = F.greatest(F.size("words") - span + 1, F.lit(0))
     shifted = F.arrays_zip(*[F.slice("words", i + 1, count).alias(f"w{i}") for i in range(span)])
     others = [c for c in rows.columns if c != "words"]
@@ -68,20 +50,18 @@ def benchmark_hits(docs: DataFrame, items: DataFrame, span: int = SPAN) -> DataF
     listed = items.select("item_id", words(F.col("text")).alias("words")).withColumn(
         "span", F.least(F.size("words"), F.lit(span))).where("span > 0")
     listed = stored(listed, "benchmark-words")
-    texts = docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text")
+    texts = docs.select("doc_id", F.xxhash64("text").alias("text_key"), words(F.col("text")).alias("words"))
     spans = sorted(r.span for r in listed.select("span").distinct().collect())
     hits = []
     for size in spans or [span]:
-        same = listed.where(F.col("span") == size).select("item_id", "words")
-        marks = stored(with_fingerprints(same, size).select(F.explode("fingerprints").alias("mark")).distinct(), "benchmark-marks")
-        found = with_fingerprints(texts.select("doc_id", "text_key", words(F.col("text")).alias("words")), size).select(
-            "doc_id", "text_key", F.explode("fingerprints").alias("mark")).join(bounded_broadcast(marks), "mark", "left_semi")
-        found = stored(found.select("doc_id", "text_key").distinct(), "marked-documents")
-        marked = texts.alias("l").join(bounded_broadcast(found).alias("r"), _same_row(), "left_semi").select(
-            "doc_id", "text_key", words(F.col("text")).alias("words"))
-        known = stored(windows(same, size).select("passage", "item_id").distinct(), "benchmark-windows")
-        hits.append(windows(marked, size).join(bounded_broadcast(known), "passage").select(
-            "doc_id", "text_key", "at", F.lit(size).alias("span"), "item_id"))
+        known = stored(
+            windows(listed.where(F.col("span") == size).select("item_id", "words"), size)
+            .select("passage", "item_id").distinct(), "benchmark-windows")
+        blocks = max(1, -(-known.count() // BLOCK_WINDOWS))
+        for block in range(blocks):
+            part = known.where(F.pmod(F.xxhash64("passage", "item_id"), F.lit(blocks)) == block)
+            hits.append(windows(texts, size).join(F.broadcast(part), "passage").select(
+                "doc_id", "text_key", "at", F.lit(size).alias("span"), "item_id"))
     return reduce(DataFrame.unionByName, hits)
 
 
