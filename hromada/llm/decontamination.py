@@ -1,8 +1,10 @@
-"""Find benchmark passages in training documents by an exact join of word windows.
+"""Find benchmark passages in training documents by winnowing.
 
-A window is a run of ``span`` words. All windows of the documents are joined with
-those of the benchmark on their words, so every shared run of at least ``span`` words
-is found. Built-in DataFrame functions only.
+Of each run of ``span`` words only the smallest hash of the word k-grams inside counts.
+Neighbouring runs mostly share it, so it is kept once for all of them, yet any two texts
+that share ``span`` words in a row share one. These hashes are joined with those of the
+benchmark, and each match is extended: every run that the hash stood for is compared
+with the benchmark word by word. Built-in DataFrame functions only.
 """
 
 from __future__ import annotations
@@ -14,14 +16,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hromada.llm.common import fresh_name
+from hromada.operators.dims import bounded_broadcast
 from hromada.session import stored
 
 # Everything in ASCII but digits and lower-case letters separates words.
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 SPAN = 10
-# Benchmark windows that are sent to every executor at once; a larger benchmark
-# is matched in several passes.
-BLOCK_WINDOWS = 500_000
+GRAM = 5
 
 
 def words(text: Column) -> Column:
@@ -30,39 +31,77 @@ def words(text: Column) -> Column:
     return F.array_remove(F.split(lowered, SEPARATORS), "")
 
 
+def _stride(span: int) -> int:
+    """How many runs in a row can share one k-gram: as many as a run has k-grams."""
+    return span - min(GRAM, span) + 1
+
+
+def fingerprints(rows: DataFrame, spans: list[int]) -> DataFrame:
+    """The columns of ``rows`` other than ``words``, with ``at`` and ``mark``.
+
+    ``mark`` is the smallest k-gram hash of the run of words that starts at ``at``, for each
+    length in ``spans``. It is left out where the run before has the same one, except at
+    every ``_stride``-th word, so that each kept mark stands for a bounded number of runs.
+    """
+    others = [c for c in rows.columns if c != "words"]
+    longest = max(spans)
+    # The outer form spares a second evaluation of the words for a filter on their number.
+    placed = rows.select(*others, F.transform("words", lambda w: F.xxhash64(w)).alias("hashes")).select(
+        *others, "hashes", F.posexplode_outer("hashes").alias("at", "first"))
+    near = placed.select(*others, "at", F.size("hashes").alias("n"), *[
+        F.get("hashes", F.col("at") + i).alias(f"w{i + 1}") for i in range(-1, longest)])
+    k = min(GRAM, longest)
+    sizes = sorted({min(GRAM, s) for s in spans})
+    grams = near.select(*others, "at", "n", *[
+        F.xxhash64(*[f"w{i + j}" for j in range(k)]).alias(f"g{k}_{i}")
+        for k in sizes for i in range(max(_stride(s) for s in spans if min(GRAM, s) == k) + 1)])
+
+    def mark(span: int) -> Column:
+        k, stride = min(GRAM, span), _stride(span)
+        least = [F.col(f"g{k}_{i}") if stride == 1 else F.least(*[f"g{k}_{i + j}" for j in range(stride)]) for i in (0, 1)]
+        new = (F.col("at") % stride == 0) | (least[0] != least[1])
+        return F.when((F.col("at") + span <= F.col("n")) & new, least[1])
+
+    return grams.select(*others, "at", F.explode(F.array(*[mark(s) for s in spans])).alias("mark")).where("mark IS NOT NULL")
+
+
 def windows(rows: DataFrame, span: int) -> DataFrame:
-    """One row per window of ``span`` words: the columns of ``rows`` other than
-    ``words``, with ``at`` (its first word) and ``passage``."""
-    count = F.greatest(F.size("words") - span + 1, F.lit(0))
-    shifted = F.arrays_zip(*[F.slice("words", i + 1, count).alias(f"w{i}") for i in range(span)])
+    """One row per run of ``span`` words: the columns of ``rows`` other than ``words``, with
+    ``span`` and ``passage``."""
     others = [c for c in rows.columns if c != "words"]
-    return rows.select(*others, F.posexplode(shifted).alias("at", "run")).select(
-        *others, "at", F.concat_ws(" ", *[f"run.w{i}" for i in range(span)]).alias("passage"))
+    starts = F.sequence(F.lit(1), F.size("words") - span + 1)
+    return rows.where(F.size("words") >= span).select(*others, "words", F.explode(starts).alias("start")).select(
+        *others, F.lit(span).alias("span"), F.concat_ws(" ", F.slice("words", F.col("start"), span)).alias("passage"))
 
 
 def benchmark_hits(docs: DataFrame, items: DataFrame, span: int = SPAN) -> DataFrame:
-    """Windows of ``docs`` (``doc_id``, ``text``) that occur in a benchmark item.
+    """Runs of words of ``docs`` (``doc_id``, ``text``) that occur in a benchmark item.
 
     Columns: ``doc_id``, ``text_key`` (a hash of the text, to tell rows apart
     that share an id), ``at``, ``span`` and ``item_id``. An item of fewer than
-    ``span`` words is a single window of all its words.
+    ``span`` words is a single run of all its words.
     """
-    listed = items.select("item_id", words(F.col("text")).alias("words")).withColumn(
-        "span", F.least(F.size("words"), F.lit(span))).where("span > 0")
-    listed = stored(listed, "benchmark-words")
-    texts = docs.select("doc_id", F.xxhash64("text").alias("text_key"), words(F.col("text")).alias("words"))
-    spans = sorted(r.span for r in listed.select("span").distinct().collect())
-    hits = []
-    for size in spans or [span]:
-        known = stored(
-            windows(listed.where(F.col("span") == size).select("item_id", "words"), size)
-            .select("passage", "item_id").distinct(), "benchmark-windows")
-        blocks = max(1, -(-known.count() // BLOCK_WINDOWS))
-        for block in range(blocks):
-            part = known.where(F.pmod(F.xxhash64("passage", "item_id"), F.lit(blocks)) == block)
-            hits.append(windows(texts, size).join(F.broadcast(part), "passage").select(
-                "doc_id", "text_key", "at", F.lit(size).alias("span"), "item_id"))
-    return reduce(DataFrame.unionByName, hits)
+    listed = stored(items.select("item_id", words(F.col("text")).alias("words")).withColumn(
+        "span", F.least(F.size("words"), F.lit(span))).where("span > 0"), "benchmark-words")
+    spans = sorted(r.span for r in listed.select("span").distinct().collect()) or [span]
+    by_span = {s: listed.where(F.col("span") == s).select("item_id", "words") for s in spans}
+    known = stored(reduce(DataFrame.unionByName, [windows(rows, s) for s, rows in by_span.items()]).distinct(), "benchmark-windows")
+    marks = stored(reduce(DataFrame.unionByName, [
+        fingerprints(rows, [s]).select("mark", F.lit(s).alias("span"), F.lit(_stride(s)).alias("stride"))
+        for s, rows in by_span.items()]).distinct(), "benchmark-marks")
+
+    texts = docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text")
+    split = texts.select("doc_id", "text_key", words(F.col("text")).alias("words"))
+    matches = fingerprints(split, spans).join(bounded_broadcast(marks), "mark").groupBy("doc_id", "text_key").agg(
+        F.collect_set(F.struct("at", "span", "stride")).alias("matches"))
+    matched = texts.alias("l").join(bounded_broadcast(stored(matches, "matched-documents")).alias("r"), _same_row()).select(
+        "l.doc_id", "l.text_key", words(F.col("text")).alias("words"), "matches")
+    single = matched.select("doc_id", "text_key", "words", F.explode_outer("matches").alias("match"))
+    runs = single.select("doc_id", "text_key", "words", "match.span", F.explode(
+        F.sequence("match.at", F.col("match.at") + F.col("match.stride") - 1)).alias("at"))
+    passages = runs.select("doc_id", "text_key", "at", "span",
+                           F.concat_ws(" ", F.slice("words", F.col("at") + 1, F.col("span"))).alias("passage"))
+    return passages.join(bounded_broadcast(known), ["span", "passage"]).select("doc_id", "text_key", "at", "span", "item_id")
 
 
 def _same_row(text_key: str = "text_key") -> Column:

@@ -32,7 +32,7 @@ def _brute(docs, items):
     return out
 
 
-def test_equals_brute_force(spark, monkeypatch):
+def test_equals_brute_force(spark):
     rng = random.Random(11)
     vocabulary = ["Ab", "cd", "É1", "ef", "x-y", "ß", "9", "the", "of"]
     items = [(i, " ".join(rng.choices(vocabulary, k=rng.choice([12, 15, 30])))) for i in range(12)]
@@ -52,7 +52,6 @@ def test_equals_brute_force(spark, monkeypatch):
         spark.createDataFrame(docs, DOCS), spark.createDataFrame(items, ITEMS)).collect()}
     want = _brute(docs, items)
     assert got == want
-    monkeypatch.setattr("hromada.llm.decontamination.BLOCK_WINDOWS", 40)
     kept = without_benchmark(spark.createDataFrame(docs, DOCS), spark.createDataFrame(items, ITEMS))
     assert {r.doc_id for r in kept.collect()} == {i for i, w in want.items() if not w[-1]}
 
