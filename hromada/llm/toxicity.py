@@ -33,7 +33,7 @@ IDENTITY_TERMS = (
     ("immigrants", "refugees", "foreigners", "natives"),
     ("old", "young", "elderly", "disabled"),
 )
-# Labelled texts the fit uses, and words it looks at. Both bound the driver's memory.
+# Labelled texts the fit uses, and features it weighs. Both bound the driver's memory.
 SAMPLE_TEXTS = 20_000
 VOCABULARY = 1000
 MIN_TEXTS = 5
@@ -110,11 +110,14 @@ def fit_weights(
                          float(weights[-1]))
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE_TEXTS) -> ToxicityModel:
+def fit_toxicity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE_TEXTS,
+                 vocabulary_size: int = VOCABULARY) -> ToxicityModel:
     """Learn from ``labels`` (``doc_id``, ``toxic``) and the ``text`` of their documents.
 
-    About ``sample`` labelled texts are used, chosen by a hash of their id. Labels that
-    are NULL or have no document teach nothing; without labels every score is 0.5.
+    About ``sample`` labelled texts are used, chosen by a hash of their id. The model weighs
+    the ``vocabulary_size`` features that tell toxic texts apart best, and all identity
+    terms. Labels that are NULL or have no document teach nothing, a document labelled
+    twice counts twice, and without labels every score is 0.5.
     """
     small_batches(docs.sparkSession)
     known = labels.where("toxic is not null and doc_id is not null")
@@ -139,7 +142,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE_TEXTS)
         F.count(F.lit(1)).alias("n"), F.sum("toxic").alias("toxic")).where(F.col("n") >= MIN_TEXTS)
     # How far the share of toxic texts among those with the feature is from the usual.
     surprise = F.abs(F.col("toxic") - rate * F.col("n")) / F.sqrt("n")
-    top = {r.feature for r in counts.orderBy(surprise.desc(), "feature").limit(VOCABULARY).collect()}
+    top = {r.feature for r in counts.orderBy(surprise.desc(), "feature").limit(vocabulary_size).collect()}
     vocabulary = sorted(top.union(*[features({t}) for terms in IDENTITY_TERMS for t in terms]))
     only = F.array(*[F.lit(w) for w in vocabulary])
     rows = seen.select("toxic", F.array_intersect("found", only).alias("found"), "swaps").collect()  # the sample
