@@ -101,13 +101,14 @@ def current_without_name(raw: DataFrame, feed: Feed) -> DataFrame:
     )
 
 
-def current_amounts(raw: DataFrame, feed: Feed) -> DataFrame:
+def current_amounts(raw: DataFrame, feed: Feed, months_together: bool = False) -> DataFrame:
     """Current version of each line, narrowed to what statements need.
 
     Columns: cod_budget, rep_period (date), fund_typ, code, fakt_amt, zat_amt,
     loaded_at. Only these columns are read and shuffled, and the pick orders by
     (loaded_at, fakt_amt, zat_amt), a prefix of :func:`version_order`, so the
-    amounts equal those of the full current row.
+    amounts equal those of the full current row. With ``months_together`` all months of
+    a line are shuffled to one partition, so a window over them needs no second shuffle.
     """
     narrow = raw.select(
         "cod_budget",
@@ -116,6 +117,8 @@ def current_amounts(raw: DataFrame, feed: Feed) -> DataFrame:
         F.col(feed.code).alias("code"),
         "fakt_amt", "zat_amt", "loaded_at",
     ).where(F.col("rep_period").isNotNull())
+    if months_together:
+        narrow = narrow.repartition("cod_budget", "fund_typ", "code")
     w = Window.partitionBy("cod_budget", "rep_period", "fund_typ", "code").orderBy(
         F.col("loaded_at").desc_nulls_last(),
         F.col("fakt_amt").desc_nulls_last(),

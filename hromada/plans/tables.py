@@ -16,6 +16,9 @@ from hromada.operators.statement import fiscal_from_lines
 from hromada.session import apply_job_conf
 from hromada.sources.feeds import FEEDS, read_feed, read_lookup
 
+# The feed that holds each side of the ledger.
+SIDES = {"INC": "income_lines", "EXP": "expense_lines"}
+
 
 class Tables:
     """Tables of one folder (``<base_dir>/<name>.parquet``).
@@ -69,6 +72,22 @@ class Tables:
     def rules(self) -> RuleBook:
         return RuleBook.from_df(self.code_ranges)
 
+    def side_lines(self, side: str, years: tuple[int, ...] | None = None,
+                   months_together: bool = False) -> DataFrame:
+        """Current lines of one side (``INC`` or ``EXP``), as in :meth:`lines`."""
+        feed = FEEDS[SIDES[side]]
+        if self.current_dir:
+            cur = self.stored_current(SIDES[side])
+            if years is not None:
+                cur = cur.where(F.col("year").isin(*years))
+            cur = cur.withColumnRenamed(feed.code, "code")
+        else:
+            cur = ing.current_amounts(self.raw(SIDES[side]), feed, months_together)
+            if years is not None:
+                cur = cur.where(F.year("rep_period").isin(*years))
+        return cur.select(F.lit(side).alias("side"), "cod_budget", "rep_period", "fund_typ",
+                          "code", "fakt_amt", "zat_amt")
+
     def lines(self, years: tuple[int, ...] | None = None) -> DataFrame:
         """Current income and expense lines in one ledger shape: side,
         cod_budget, rep_period, fund_typ, code, fakt_amt, zat_amt.
@@ -76,19 +95,7 @@ class Tables:
         ``years`` keeps only those years. The period is part of the line key,
         so Spark applies the filter before the dedup shuffle.
         """
-        def side(table: str, name: str) -> DataFrame:
-            if self.current_dir:
-                stored = self.stored_current(table)
-                if years is not None:
-                    stored = stored.where(F.col("year").isin(*years))
-                cur = stored.withColumnRenamed(FEEDS[table].code, "code")
-            else:
-                cur = ing.current_amounts(self.raw(table), FEEDS[table])
-                if years is not None:
-                    cur = cur.where(F.year("rep_period").isin(*years))
-            return cur.select(F.lit(name).alias("side"), "cod_budget", "rep_period", "fund_typ",
-                              "code", "fakt_amt", "zat_amt")
-        return side("income_lines", "INC").unionByName(side("expense_lines", "EXP"))
+        return self.side_lines("INC", years).unionByName(self.side_lines("EXP", years))
 
     def reported_months(self, fund: str = "T") -> DataFrame:
         """The community-months that have a statement: ``city`` and ``rep_period``, once each.

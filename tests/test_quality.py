@@ -167,3 +167,8 @@ def test_statement_joins_the_lookup_without_shuffling_the_ledger(spark, sf0001):
     plan = statements.fiscal_indicators(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan
     assert "SortMergeJoin" not in plan and "ShuffledHashJoin" not in plan
+
+
+def test_monthly_flows_shuffle_each_feed_once(spark, sf0001):
+    plan = flows.monthly_flows(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 2
