@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 from hromada.operators.classify import RuleBook
 from hromada.operators.dims import bounded_broadcast
 from hromada.operators.ingest import with_parsed_period
+from hromada.operators.partitions import gathered
 from hromada.operators.statement import fiscal_from_lines
 from hromada.session import stored
 from hromada.sources.feeds import EXPENSE, INCOME, MONEY
@@ -82,9 +83,11 @@ class StatementMaintainer:
         periods = [r.period for r in touched.select("period").distinct().collect()]  # reporting months
         newest = Window.partitionBy(*LINE_KEY).orderBy(
             F.desc("loaded_at"), F.desc_nulls_last("fakt_amt"), F.desc_nulls_last("zat_amt"))
+        months = loads.where(F.col("period").isin(periods))
         lines = (
-            loads.where(F.col("period").isin(periods) & (F.col("fund_typ") == "T"))
-            .join(bounded_broadcast(touched), ["cod_budget", "period"], "left_semi")
+            gathered(months.where("fund_typ = 'T'").join(
+                bounded_broadcast(touched), ["cod_budget", "period"], "left_semi"),
+                "cod_budget", "period", rows=months.count())
             .withColumn("version", F.row_number().over(newest)).where("version = 1")
             .drop("rep_period").withColumnRenamed("period", "rep_period")
         )
