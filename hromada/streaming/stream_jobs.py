@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 
 from hromada.functions.periods import parse_period
 from hromada.operators.classify import RuleBook
+from hromada.operators.partitions import gathered
 from hromada.operators.quality import late_rows
 from hromada.plans.statements import FISCAL_COLUMNS
 from hromada.sources.feeds import EXPENSE, FEEDS, INCOME
@@ -94,7 +95,7 @@ def stream_load_monitor(spark: SparkSession, landing: dict[str, str], state_dir:
             F.count_if(parse_period(F.col("rep_period")).isNull()).alias("n_invalid"))
 
     counts = _summaries(spark, landing, state_dir, files_per_trigger, count, LOAD_COUNTS)
-    per_budget = counts.groupBy("feed", "load_date", "cod_budget").agg(
+    per_budget = gathered(counts, "feed", "load_date", "cod_budget").groupBy("feed", "load_date", "cod_budget").agg(
         F.sum("n_rows").alias("n_rows"), F.sum("n_invalid").alias("n_invalid"))
     return per_budget.groupBy("feed", "load_date").agg(
         F.sum("n_rows").alias("n_rows"), F.count(F.lit(1)).alias("n_budgets"),
@@ -112,4 +113,5 @@ def stream_late_rows(spark: SparkSession, landing: dict[str, str], state_dir: st
         dated = batch.withColumn("rep_period", parse_period(F.col("rep_period"))).where("rep_period is not null")
         return dated.groupBy("feed", "cod_budget", "rep_period", "loaded_at").agg(F.count(F.lit(1)).alias("n"))
 
-    return late_rows(_summaries(spark, landing, state_dir, files_per_trigger, count, MONTH_LOADS))
+    loads = _summaries(spark, landing, state_dir, files_per_trigger, count, MONTH_LOADS)
+    return late_rows(gathered(loads, "feed", "cod_budget"))
