@@ -243,15 +243,13 @@ def late_rows(loads: DataFrame) -> DataFrame:
     ``loads``: feed, cod_budget, rep_period, loaded_at, n (rows of that load).
     A row is late when its budget has a row of a later period with a strictly
     earlier ``loaded_at``, i.e. when its ``loaded_at`` exceeds the earliest
-    load of any later period. The window runs per budget over its periods.
+    load of any later period. The window runs per budget over its loads.
     """
-    per_period = loads.groupBy("feed", "cod_budget", "rep_period").agg(
-        F.min("loaded_at").alias("_first"))
-    later = Window.partitionBy("feed", "cod_budget").orderBy(F.col("rep_period").desc()).rowsBetween(
+    # Days before the epoch: later periods come first, and the frame ends before the row's own.
+    later = Window.partitionBy("feed", "cod_budget").orderBy(-F.unix_date("rep_period")).rangeBetween(
         Window.unboundedPreceding, -1)
-    bounds = per_period.withColumn("_later_min", F.min("_first").over(later))
     return (
-        loads.join(bounds, ["feed", "cod_budget", "rep_period"])
+        loads.withColumn("_later_min", F.min("loaded_at").over(later))
         .where(F.col("loaded_at") > F.col("_later_min"))
         .groupBy("feed", "cod_budget", "rep_period")
         .agg(F.sum("n").cast("long").alias("n_late_rows"), F.min("loaded_at").alias("first_late_at"))
