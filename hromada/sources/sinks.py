@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 
 def write_partitioned(df: DataFrame, path: str, partition_by: str = "year") -> None:
@@ -11,10 +10,11 @@ def write_partitioned(df: DataFrame, path: str, partition_by: str = "year") -> N
 
     Re-running replaces exactly the partitions present in ``df`` (dynamic
     partition overwrite) and leaves the others, so the job is idempotent.
-    Rows are gathered by partition, and a large partition is split over tasks.
+    Each task writes a file per partition it has rows of, so rows should lie together
+    by ``partition_by``.
     """
     (
-        df.hint("rebalance", F.col(partition_by)).write.mode("overwrite")
+        df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition_by)
         .parquet(path)

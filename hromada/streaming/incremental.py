@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hromada.operators.ingest import current_rows, with_parsed_period
+from hromada.operators.partitions import gathered_in_order
 from hromada.plans.statements import FISCAL_COLUMNS
 from hromada.plans.tables import Tables
 from hromada.session import new_work_dir
@@ -43,7 +44,7 @@ def merge_revisions(spark: SparkSession, base_dir: str, table: str, state_dir: s
         new = loads.where(F.col(BATCH) == progress.next_batch)
         months = [r.period for r in new.where("period is not null").select("period").distinct().collect()]
         rows = loads.where(F.col("period").isin(months)).withColumn("rep_period", F.col("period")).select(*feed.columns)
-        write_partitioned(current_rows(rows, feed), f"{state}/current", "rep_period")
+        write_partitioned(current_rows(gathered_in_order(rows, "rep_period", "cod_budget"), feed), f"{state}/current", "rep_period")
         progress.finish(last_loads(new, name))
         done += 1
     return read_stored(spark, f"{state}/current", t.valid(table).schema).select(*feed.columns)

@@ -12,6 +12,19 @@ from hromada.sources.feeds import FEEDS
 from hromada.streaming import incremental
 
 
+@pytest.fixture()
+def small_tasks(monkeypatch):
+    monkeypatch.setattr(partitions, "ROWS_PER_TASK", 500)
+
+
+@pytest.mark.parametrize("store", [incremental.merge_revisions])
+def test_stored_rows_are_written_by_tasks_of_bounded_size(spark, sf0001, small_tasks, store):
+    """A file is what one task wrote of one year or month. Ranges are drawn from a sample, so they vary a little."""
+    rows = store(spark, sf0001, "expense_lines")
+    largest = rows.groupBy(F.input_file_name()).count().agg(F.max("count")).first()[0]
+    assert largest < 1000 < rows.count() / 2
+
+
 def test_code_tree_shuffles_each_feed_once(spark, sf0001):
     plan = flows.code_tree_statement(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning") == 4  # the others: the lookup, and the sums per community
