@@ -9,16 +9,22 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from hromada.operators.partitions import partition_count
+
 # Shares are kept as whole numbers of this size, so sums don't depend on the order of rows.
 UNIT = 10**9
 # Divisions that are started apart from each other; the tightest one wins.
 STARTS = 40
 MAX_ROUNDS = 100
+POINTS_PER_TASK = 20_000
 
 
-def _nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    """The nearest centre of every point, for each start: (points, starts)."""
-    return np.stack([((points[:, None, :] - c[None]) ** 2).sum(axis=2).argmin(axis=1) for c in centres], axis=1)
+def _distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """The squared distance of every point from every centre: (points, starts, groups)."""
+    far = np.zeros((len(points), *centres.shape[:2]))
+    for dim in range(points.shape[1]):
+        far += (points[:, dim, None, None] - centres[None, :, :, dim]) ** 2
+    return far
 
 
 def _first_centres(points: DataFrame, groups: int, starts: int) -> np.ndarray:
@@ -39,7 +45,7 @@ def _first_centres(points: DataFrame, groups: int, starts: int) -> np.ndarray:
                 mixed = frame["draw"].to_numpy(np.uint64)[:, None] * (2 * np.arange(starts, dtype=np.uint64) + 1)
                 mixed = (mixed ^ (mixed >> np.uint64(31))) * np.uint64(0x9E3779B97F4A7C15)
                 draw = -np.log((mixed >> np.uint64(11)).astype(float) / 2**53 + 1e-18)
-                far = np.stack([((x[:, None, :] - c[None]) ** 2).sum(axis=2).min(axis=1) for c in held], axis=1)
+                far = _distances(x, held).min(axis=2)
                 key = np.where(far > 0, draw / np.maximum(far, 1e-300), np.inf)
                 at = key.argmin(axis=0)
                 yield pd.DataFrame({"start": np.arange(starts), "key": key[at, np.arange(starts)],
@@ -64,11 +70,12 @@ def _means(points: DataFrame, centres: np.ndarray) -> tuple[np.ndarray, np.ndarr
         for frame in frames:
             x = np.array(frame["shares"].tolist(), np.int64).reshape(-1, dims)
             count = frame["copies"].to_numpy()
-            near = _nearest(x.astype(float), centres)
+            far = _distances(x.astype(float), centres)
+            near = far.argmin(axis=2)
             weighted = np.concatenate([x, np.ones((len(x), 1), np.int64)], axis=1) * count[:, None]
-            for s in range(starts):
-                np.add.at(total[s], near[:, s], weighted)
-                spread[s] += (((x - centres[s][near[:, s]]) ** 2).sum(axis=1) * count).sum()
+            for g in range(groups):
+                total[:, g] += (near == g).T.astype(np.int64) @ weighted
+            spread += (far.min(axis=2) * count[:, None]).sum(axis=0)
         at = np.indices(total.shape).reshape(3, -1)
         yield pd.DataFrame({"start": at[0], "grp": at[1], "dim": at[2], "total": total.ravel(), "spread": spread[at[0]]})
 
@@ -92,17 +99,22 @@ def peer_groups(described: DataFrame, k: int = 5) -> DataFrame:
     ``group_id``, ``n_cities`` and ``distance`` from the group's mean.
     """
     whole = described.select("city", F.transform("shares", lambda s: F.round(s * UNIT).cast("long")).alias("shares"))
-    points = whole.groupBy("shares").agg(F.count(F.lit(1)).alias("copies")).persist()
+    # Every round reads all points, so they lie in no more partitions than pay off.
+    parts = partition_count(described.sparkSession, described.count(), POINTS_PER_TASK)
+    points = whole.groupBy("shares").agg(F.count(F.lit(1)).alias("copies")).repartition(parts).persist()
     try:
         groups = min(k, points.count())
         if not groups:
             return described.sparkSession.createDataFrame([], "city string, group_id int, n_cities long, distance double")
         centres = _first_centres(points, groups, STARTS)
+        spread, moving = np.full(len(centres), np.inf), np.arange(len(centres))
         for _ in range(MAX_ROUNDS):
-            moved, spread = _means(points, centres)
-            if np.abs(moved - centres).max() < 1:
+            moved, spread[moving] = _means(points, centres[moving])
+            steps = np.abs(moved - centres[moving]).max(axis=(1, 2))
+            if steps.max() < 1:
                 break
-            centres = moved
+            centres[moving] = moved
+            moving = moving[steps > 0]  # a start that stands still stays as it is
         best = centres[spread.argmin()]
     finally:
         points.unpersist()

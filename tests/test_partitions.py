@@ -28,3 +28,11 @@ def test_stored_rows_are_written_by_tasks_of_bounded_size(spark, sf0001, small_t
 def test_code_tree_shuffles_each_feed_once(spark, sf0001):
     plan = flows.code_tree_statement(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning") == 4  # the others: the lookup, and the sums per community
+
+
+def test_starts_that_stand_still_are_left_alone(spark, monkeypatch):
+    moved, real = [], peer_groups._means
+    monkeypatch.setattr(peer_groups, "_means", lambda points, centres: moved.append(len(centres)) or real(points, centres))
+    rows = [(f"c{i:03}", [(i * i % 97) / 97, (i * 31 % 89) / 89]) for i in range(200)]
+    peer_groups.peer_groups(spark.createDataFrame(rows, "city string, shares array<double>"), 4).count()
+    assert moved[0] == peer_groups.STARTS > moved[-1] and moved == sorted(moved, reverse=True)
