@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from hromada.operators import ingest as ing
 from hromada.operators.cities import lineage_groups
+from hromada.operators.partitions import gathered_in_order
 from hromada.plans.tables import Tables
 from hromada.session import new_work_dir
 from hromada.sources import dictionary as dic
@@ -32,7 +33,8 @@ def ingest_feed(spark: SparkSession, base_dir: str, table: str, out_dir: str | N
     raw = Tables(spark, base_dir).raw(table)
     ing.quarantine(raw).write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(
         f"{out}/quarantine")
-    current = ing.ingest(raw, feed).withColumn("year", F.year("rep_period"))
+    valid = gathered_in_order(ing.valid_rows(raw, feed), "rep_period", "cod_budget", rows=raw.count())
+    current = ing.current_rows(valid, feed).withColumn("year", F.year("rep_period"))
     write_partitioned(current, f"{out}/current")
     return spark.read.parquet(f"{out}/current").select(*feed.columns)
 
@@ -66,7 +68,7 @@ def publish_indicators(spark: SparkSession, base_dir: str, out_dir: str | None =
 
     out = out_dir or new_work_dir(spark, "publish-indicators")
     rows = fiscal_indicators(spark, base_dir).withColumn("year", F.year("rep_period").cast("int"))
-    write_partitioned(rows, f"{out}/indicators")
+    write_partitioned(rows.hint("rebalance", F.col("year")), f"{out}/indicators")
     stored = spark.read.parquet(f"{out}/indicators")
     write_json(stored, f"{out}/indicators_json")
     return stored.select(*rows.columns)

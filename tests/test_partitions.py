@@ -17,7 +17,7 @@ def small_tasks(monkeypatch):
     monkeypatch.setattr(partitions, "ROWS_PER_TASK", 500)
 
 
-@pytest.mark.parametrize("store", [incremental.merge_revisions])
+@pytest.mark.parametrize("store", [storage.ingest_feed, incremental.merge_revisions])
 def test_stored_rows_are_written_by_tasks_of_bounded_size(spark, sf0001, small_tasks, store):
     """A file is what one task wrote of one year or month. Ranges are drawn from a sample, so they vary a little."""
     rows = store(spark, sf0001, "expense_lines")
