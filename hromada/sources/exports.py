@@ -11,39 +11,46 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from hromada.operators.partitions import partition_count
+
 WHOLE = r"^-?[0-9]+\z"
 NUMBER = r"^-?[0-9]+(\.[0-9]+)?\z"
 CSV_OPTIONS = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 # A cell put behind each record: its place tells how many cells the record has.
 CLOSE = "\u0003end\u0003"
+FILES_PER_TASK = 100
 
 
-def split_cells(record: Column, width: int) -> Column:
-    """The cells of one CSV record of up to ``width`` cells; NULL if it has more.
+def with_cells(rows: DataFrame, record: str, width: int, name: str) -> DataFrame:
+    """Add ``name``: the cells of the CSV record in column ``record``, NULL if there are
+    more than ``width``.
 
-    Spark's own CSV parser does the splitting. Empty cells are NULL.
+    Spark's own CSV parser does the splitting, once per record: its cells are generated
+    columns, so no later step that uses them repeats it. Empty cells are NULL.
     """
-    names = [f"c{i}" for i in range(width + 1)]
-    parsed = F.from_csv(F.concat(record, F.lit("," + CLOSE)), ", ".join(f"{n} string" for n in names), CSV_OPTIONS)
-    cells = F.array(*[parsed[n] for n in names])
-    count = F.array_position(cells, CLOSE).cast("int") - 1
-    return F.when(count > 0, F.slice(cells, 1, count))
+    cells = [f"_c{i}" for i in range(width + 1)]
+    parsed = F.from_csv(F.concat(record, F.lit("," + CLOSE)), ", ".join(f"{c} string" for c in cells), CSV_OPTIONS)
+    count = F.array_position(F.array(*cells), CLOSE).cast("int") - 1
+    return rows.select("*", F.inline_outer(F.array(parsed))).select(
+        *rows.columns, F.when(count > 0, F.slice(F.array(*cells), 1, count)).alias(name))
 
 
 def export_records(exports: DataFrame) -> DataFrame:
     """One row per record after the header: ``export_id``, ``file_name``, ``record_no``
     (from 1), ``record`` (its text), ``header`` (upper-case names) and ``cells``, NULL
     for a record with more cells than any header."""
+    first_line = F.regexp_extract("csv_text", r"\A(?:\r?\n)*([^\n]*)", 1)
+    count, width = exports.agg(F.count(F.lit(1)), F.max(F.size(F.split(first_line, ",")))).first()
     lines = F.filter(F.split("csv_text", r"\r?\n"), lambda line: line != "")
-    files = exports.select("export_id", "file_name", lines.alias("lines")).where(F.size("lines") > 1)
-    width = files.agg(F.max(F.size(F.split(F.col("lines")[0], ",")))).first()[0] or 1
-    return (
-        files.select("export_id", "file_name",
-                     F.transform(split_cells(F.col("lines")[0], width), F.upper).alias("header"),
-                     F.posexplode(F.slice("lines", 2, F.size("lines"))).alias("at", "record"))
-        .select("export_id", "file_name", (F.col("at") + 1).alias("record_no"), "record", "header",
-                split_cells(F.col("record"), width).alias("cells"))
-    )
+    # A stored table may hold all files in one piece, which a single task would read.
+    files = exports.repartition(partition_count(exports.sparkSession, count, FILES_PER_TASK)).select(
+        "export_id", "file_name", lines.alias("lines")).where(F.size("lines") > 1)
+    headed = with_cells(files.withColumn("first", F.col("lines")[0]), "first", width or 1, "names")
+    records = headed.select(
+        "export_id", "file_name", F.transform("names", F.upper).alias("header"),
+        F.posexplode(F.slice("lines", 2, F.size("lines"))).alias("at", "record"))
+    return with_cells(records, "record", width or 1, "cells").select(
+        "export_id", "file_name", (F.col("at") + 1).alias("record_no"), "record", "header", "cells")
 
 
 def _typed(cell: Column, kind: T.DataType) -> Column:
@@ -65,16 +72,17 @@ def typed_records(records: DataFrame, schema: T.StructType) -> DataFrame:
     or one that their type can't hold, are NULL too and listed in ``bad``, an array
     of ``column`` and ``cell``. Records with a wrong number of cells drop out.
     """
-    cells = {f.name: F.get("cells", F.array_position("header", f.name.upper()).cast("int") - 1) for f in schema}
-    values = {f.name: _typed(cells[f.name], f.dataType) for f in schema}
+    place = ["export_id", "file_name", "record_no"]
+    # Found, typed and checked in three steps, so that each cell is found and typed once.
+    found = records.where(_well_shaped()).select(*place, *[
+        F.get("cells", F.array_position("header", f.name.upper()).cast("int") - 1).alias(f"_{f.name}") for f in schema])
+    typed = found.select("*", *[_typed(F.col(f"_{f.name}"), f.dataType).alias(f.name) for f in schema])
     bad = [
-        F.when(~F.trim(cells[f.name]).isin("", "NA") & values[f.name].isNull(),
-               F.struct(F.lit(f.name).alias("column"), cells[f.name].alias("cell")))
+        F.when(~F.trim(f"_{f.name}").isin("", "NA") & F.col(f.name).isNull(),
+               F.struct(F.lit(f.name).alias("column"), F.col(f"_{f.name}").alias("cell")))
         for f in schema if not isinstance(f.dataType, T.StringType)
     ]
-    return records.where(_well_shaped()).select(
-        "export_id", "file_name", "record_no", *[v.alias(name) for name, v in values.items()],
-        F.array_compact(F.array(*bad)).alias("bad"))
+    return typed.select(*place, *schema.fieldNames(), F.array_compact(F.array(*bad)).alias("bad"))
 
 
 def misshapen_records(records: DataFrame) -> DataFrame:

@@ -30,6 +30,17 @@ def test_code_tree_shuffles_each_feed_once(spark, sf0001):
     assert plan.count("Exchange hashpartitioning") == 4  # the others: the lookup, and the sums per community
 
 
+def test_csv_records_are_parsed_once_and_by_many_tasks(spark, sf0001, monkeypatch):
+    monkeypatch.setattr(ex, "FILES_PER_TASK", 1)
+    table = spark.read.parquet(f"{sf0001}/income_exports.parquet").coalesce(1)
+    many = table.withColumn("n", F.explode(F.sequence(F.lit(1), F.lit(9)))).drop("n")
+    schema = FEEDS["income_lines"].schema
+    typed = ex.typed_records(ex.export_records(many), schema)
+    assert typed.rdd.getNumPartitions() == many.count() > 8
+    assert typed._jdf.queryExecution().optimizedPlan().toString().count("from_csv") <= 2  # headers and records
+    assert exports.typed_csv_ingest(spark, sf0001).count() > 0
+
+
 def test_starts_that_stand_still_are_left_alone(spark, monkeypatch):
     moved, real = [], peer_groups._means
     monkeypatch.setattr(peer_groups, "_means", lambda points, centres: moved.append(len(centres)) or real(points, centres))
