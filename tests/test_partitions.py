@@ -17,6 +17,12 @@ def small_tasks(monkeypatch):
     monkeypatch.setattr(partitions, "ROWS_PER_TASK", 500)
 
 
+@pytest.mark.parametrize("current", [ing.ingest, ing.current_without_name, ing.current_amounts])
+def test_current_rows_are_picked_in_more_tasks_from_more_rows(spark, sf0001, small_tasks, current):
+    raw = Tables(spark, sf0001).raw("expense_lines")
+    assert current(raw, FEEDS["expense_lines"]).rdd.getNumPartitions() >= raw.count() / 500 > 5
+
+
 @pytest.mark.parametrize("store", [storage.ingest_feed, incremental.merge_revisions])
 def test_stored_rows_are_written_by_tasks_of_bounded_size(spark, sf0001, small_tasks, store):
     """A file is what one task wrote of one year or month. Ranges are drawn from a sample, so they vary a little."""
